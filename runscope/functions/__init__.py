@@ -6,7 +6,7 @@ code generation and never call back into Python.
 
 from runscope.functions.text import basename, blank_to_null, lower_contains, strip_ws
 from runscope.functions.timestamps import (
-    EPOCH,
+    epoch,
     epoch_seconds,
     from_epoch_seconds,
     monday_of,
@@ -18,7 +18,7 @@ from runscope.functions.timestamps import (
 )
 
 __all__ = [
-    "EPOCH",
+    "epoch",
     "basename",
     "blank_to_null",
     "epoch_seconds",

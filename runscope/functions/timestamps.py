@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 from runscope.functions.text import strip_ws
 
 # Origin for converting TIMESTAMP_NTZ to and from whole seconds.
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+EPOCH_TEXT = "1970-01-01 00:00:00"
+
+
+def epoch() -> Column:
+    return F.lit(EPOCH_TEXT).cast("timestamp_ntz")
 
 # Spark patterns; single letters accept one or two digits, and month names
 # and AM/PM are matched without regard to case.
@@ -72,12 +76,12 @@ def parse_session_ts(col: Column | str) -> Column:
 
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ (BIGINT)."""
-    return F.timestamp_diff("SECOND", EPOCH, F.col(ts) if isinstance(ts, str) else ts)
+    return F.timestamp_diff("SECOND", epoch(), F.col(ts) if isinstance(ts, str) else ts)
 
 
 def from_epoch_seconds(seconds: Column | str) -> Column:
     """TIMESTAMP_NTZ that lies the given whole seconds after 1970-01-01 00:00:00."""
-    return F.timestamp_add("SECOND", F.col(seconds) if isinstance(seconds, str) else seconds, EPOCH)
+    return F.timestamp_add("SECOND", F.col(seconds) if isinstance(seconds, str) else seconds, epoch())
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
