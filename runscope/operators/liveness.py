@@ -30,8 +30,12 @@ def _stem(path: Column) -> Column:
     return F.regexp_replace(basename(path), r"\.[^.]*$", "")
 
 
-def detect_scripts(processes: DataFrame, ignore=IGNORE_KEYWORDS) -> DataFrame:
-    """Python scripts per host and poll, with pid, start and runtime; highest pid wins."""
+def script_candidates(processes: DataFrame, ignore=IGNORE_KEYWORDS) -> DataFrame:
+    """Processes that run a monitored Python script: host, poll_ts, pid, create_time, script.
+
+    A row-by-row filter and projection (usable on a stream); several rows
+    can name the same script at one poll.
+    """
     cmd = F.col("cmdline")
     joined = F.lower(F.array_join(cmd, " "))
     ignored = F.lit(False)
@@ -44,8 +48,13 @@ def detect_scripts(processes: DataFrame, ignore=IGNORE_KEYWORDS) -> DataFrame:
         & F.lower(basename(F.get(cmd, 0))).contains("python")
         & ~ignored
     ).select("host", "poll_ts", "pid", "create_time", _stem(F.get(args, 0)).alias("script"))
+    return candidates.where(F.col("script").isNotNull())
+
+
+def detect_scripts(processes: DataFrame, ignore=IGNORE_KEYWORDS) -> DataFrame:
+    """Python scripts per host and poll, with pid, start and runtime; highest pid wins."""
     best = (
-        candidates.where(F.col("script").isNotNull())
+        script_candidates(processes, ignore)
         .groupBy("host", "poll_ts", "script")
         .agg(F.max_by(F.struct("pid", "create_time"), F.struct("pid", "create_time")).alias("p"))
     )

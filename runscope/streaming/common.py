@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
 def file_stream(spark: SparkSession, source: str, schema, max_files: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``source`` as a stream (one file or folder of files)."""
+    """Parquet files arriving at ``source`` as a stream.
+
+    ``source`` is a folder of files, or a single file, which is then watched
+    through its folder with a name filter (a file source must be a folder).
+    """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    local = source[len("file:") :] if source.startswith("file:") else source
+    if os.path.isfile(local):
+        folder, name = os.path.split(local.rstrip("/"))
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
 

@@ -45,7 +45,8 @@ def _advance(host: str, events: pd.DataFrame, state: dict) -> tuple[list[dict],
         here = by_poll.get(ts)
         present = {}
         if here is not None:
-            for _, r in here.iterrows():
+            # Several processes of one script: the highest pid wins.
+            for _, r in here.sort_values("pid").iterrows():
                 present[r["script"]] = (int(r["pid"]), r["create_time"])
         for name, (pid, created) in present.items():
             if name not in scripts:
@@ -93,7 +94,7 @@ def _events(spark: SparkSession, tables_dir: str, max_files: int | None) -> Data
     procs = file_stream(
         spark, f"{tables_dir.rstrip('/')}/processes.parquet", read_table(spark, tables_dir, "processes").schema, max_files
     )
-    detected = lv.detect_scripts(procs).select("host", "poll_ts", "script", "pid", "create_time")
+    detected = lv.script_candidates(procs).select("host", "poll_ts", "script", "pid", "create_time")
     empty = polls.select(
         "host",
         "poll_ts",
