@@ -47,15 +47,20 @@ def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _one_space(col: Column) -> Column:
+    """Runs of white space between date and time read as one space."""
+    return F.regexp_replace(col, r"\s+", " ")
+
+
 def parse_iso_datetime(col: Column | str) -> Column:
     """Read ``yyyy-M-d H:m:s`` (four-digit year, 1-2 digit fields); anything else is NULL."""
-    c = _col(col)
+    c = _one_space(_col(col))
     return F.when(c.rlike(r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$"), _parse(c, ISO_DATETIME))
 
 
 def parse_dmy_hm(col: Column | str) -> Column:
     """Read ``d/M/yyyy H:m`` (day first, no seconds); anything else is NULL."""
-    c = _col(col)
+    c = _one_space(_col(col))
     return F.when(c.rlike(r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}$"), _parse(c, DMY_HM))
 
 
@@ -70,7 +75,7 @@ def parse_session_ts(col: Column | str) -> Column:
 
     The input is stripped of surrounding white space first.
     """
-    c = strip_ws(_col(col))
+    c = _one_space(strip_ws(_col(col)))
     return F.coalesce(*[_parse(c, fmt) for fmt in SESSION_FORMATS])
 
 

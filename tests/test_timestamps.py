@@ -35,3 +35,8 @@ def test_session_formats_in_order(spark):
     assert _one(spark, parse_session_ts, "20-apr-25 12:05:01 AM") == dt.datetime(2025, 4, 20, 0, 5, 1)
     assert _one(spark, parse_session_ts, "20-4-25 1:05:01 pm") == dt.datetime(2025, 4, 20, 13, 5, 1)
     assert _one(spark, parse_session_ts, "Loading protocol") is None
+
+
+def test_runs_of_white_space_between_date_and_time(spark):
+    assert _one(spark, parse_iso_datetime, "2025-03-05  07:04:09") == dt.datetime(2025, 3, 5, 7, 4, 9)
+    assert _one(spark, parse_session_ts, "20/4/2025  9:00:00") == dt.datetime(2025, 4, 20, 9, 0, 0)
