@@ -23,8 +23,10 @@ SIMULATOR_SERIAL = "0000"
 # Largest fleet dimension joined by broadcast.
 FLEET_BROADCAST_ROWS = 1_000_000
 
-# One CSV field: a double-quoted field (quotes doubled inside) or plain text without commas.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its leading comma: a double-quoted field (quotes doubled
+# inside) or plain text without commas.  The record gets a comma in front, so
+# every field match is non-empty and empty fields are never skipped.
+_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 _CARD_SCHEMA = T.StructType(
     [
@@ -54,7 +56,7 @@ def read_status_updates(files: DataFrame) -> DataFrame:
     """
     record = F.get(F.split(F.col("content"), r"\r?\n", -1), 1)
     fields = F.when(
-        record.isNotNull() & (record != ""), F.regexp_extract_all(record, F.lit(_CSV_FIELD), 1)
+        record.isNotNull() & (record != ""), F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CSV_FIELD), 1)
     ).otherwise(F.array().cast("array<string>"))
     staged = files.select("path", "modified_at", fields.alias("f"))
     cols = [
