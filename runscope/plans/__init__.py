@@ -10,11 +10,28 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Jobs whose result is, by design, another query's result (a published
+# snapshot, a stream's final state); they share that query's SQL.
+SAME_RESULT = {
+    "export_snapshot": "hourly_utilisation",
+    "refresh_utilisation_report": "exclude_weekends",
+    "stale_instrument_report": "stale_instruments",
+    "live_status_board": "enrich_status",
+    "stream_latest_status": "enrich_status",
+    "stream_response_summary": "response_summary",
+    "liveness_dashboard": "status_history",
+    "stream_liveness": "status_history",
+    "stream_outage_alerts": "outage_alerts",
+}
+
+
 def reference_sql(name: str) -> str:
     """SQL (DuckDB dialect) over the tables, registered as views, that states a job's result."""
-    return resources.files("runscope.plans").joinpath("sql", f"{name}.sql").read_text()
+    own = SAME_RESULT.get(name, name)
+    return resources.files("runscope.plans").joinpath("sql", f"{own}.sql").read_text()
 
 
 def reference_sql_names() -> list[str]:
     folder = resources.files("runscope.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    names = {p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql")}
+    return sorted(names | {k for k, v in SAME_RESULT.items() if v in names})
