@@ -12,6 +12,8 @@ taken for later batches.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,72 +51,125 @@ def _split(name: str) -> tuple[str, str]:
     return (name, "") if i < 0 else (name[:i], name[i:])
 
 
-def assign_family(rows: pd.DataFrame) -> pd.DataFrame:
-    """Fold one name family's batches in order; rows with batch_id NULL are catalogue names."""
-    taken = set(rows.loc[rows["batch_id"].isna(), "filename"])
-    files = rows[rows["batch_id"].notna()].sort_values(["batch_id", "path"], kind="stable")
-    out_batch, out_path, out_name, out_dest = [], [], [], []
-    for batch_id, group in files.groupby("batch_id", sort=True):
-        in_batch: set[str] = set()
-        dest: dict[int, str] = {}
-        names = group["filename"].tolist()
-        for i, name in enumerate(names):
-            if name not in taken and name not in in_batch:
-                dest[i] = name
-                in_batch.add(name)
-        next_k: dict[tuple[str, str], int] = {}
-        for i, name in enumerate(names):
-            if i in dest:
-                continue
+# Row kinds of the ordered name stream of one family.
+CATALOGUE, CLAIM, FILE = 0, 1, 2
+_NAMES_SCHEMA = "batch_id bigint, path string, filename string, dest_name string"
+
+
+class FamilyNames:
+    """Destination names of one name family, fed its rows in order.
+
+    Rows arrive sorted as catalogue names first, then by (batch_id, kind, path):
+    catalogue names, then per batch one CLAIM row per distinct file name,
+    then the batch's FILE rows in path order.  A claim keeps its literal name
+    when that name is not taken; the first file (in path order) of a claimed
+    name gets it, every other file takes ``stem_(k).ext`` with the smallest
+    free k.  Names of copied files stay taken for later batches.  State is
+    the family's taken names plus the names of the current batch.
+    """
+
+    def __init__(self) -> None:
+        self.taken: set[str] = set()
+        self.batch = None
+        self.claimed: set[str] = set()
+        self.in_batch: set[str] = set()
+        self.next_k: dict[tuple[str, str], int] = {}
+
+    def _start(self, batch_id) -> None:
+        if batch_id != self.batch:
+            self.batch = batch_id
+            self.claimed = set()
+            self.in_batch = set()
+            self.next_k = {}
+
+    def catalogue(self, name: str) -> None:
+        self.taken.add(name)
+
+    def claim(self, batch_id, name: str) -> None:
+        self._start(batch_id)
+        if name not in self.taken:
+            self.claimed.add(name)
+            self.in_batch.add(name)
+
+    def file(self, batch_id, name: str, copied: bool) -> str:
+        self._start(batch_id)
+        if name in self.claimed:
+            self.claimed.discard(name)
+            dest = name
+        else:
             stem, ext = _split(name)
-            k = next_k.get((stem, ext), 1)
-            while f"{stem}_({k}){ext}" in taken or f"{stem}_({k}){ext}" in in_batch:
+            k = self.next_k.get((stem, ext), 1)
+            while f"{stem}_({k}){ext}" in self.taken or f"{stem}_({k}){ext}" in self.in_batch:
                 k += 1
-            dest[i] = f"{stem}_({k}){ext}"
-            in_batch.add(dest[i])
-            next_k[(stem, ext)] = k + 1
-        copied = [c is not None and c == c and bool(c) for c in group["copied"].tolist()]
-        for i, name in enumerate(names):
-            out_batch.append(int(batch_id))
-            out_path.append(group["path"].iloc[i])
-            out_name.append(name)
-            out_dest.append(dest[i])
-            if copied[i]:
-                taken.add(dest[i])
-    return pd.DataFrame(
-        {
-            "batch_id": pd.Series(out_batch, dtype="int64"),
-            "path": pd.Series(out_path, dtype="object"),
-            "filename": pd.Series(out_name, dtype="object"),
-            "dest_name": pd.Series(out_dest, dtype="object"),
-        }
-    )
+            dest = f"{stem}_({k}){ext}"
+            self.in_batch.add(dest)
+            self.next_k[(stem, ext)] = k + 1
+        if copied:
+            # Taken from now on; within this batch in_batch already holds it.
+            self.taken.add(dest)
+        return dest
+
+
+def _names_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Destination names from rows sorted by family, catalogue names first, then (batch_id, kind, path)."""
+    family = None
+    names = None
+    for pdf in batches:
+        out = []
+        cols = [pdf[c].tolist() for c in ("_family", "batch_id", "kind", "path", "filename", "copied")]
+        for fam, batch_id, kind, path, name, copied in zip(*cols):
+            if fam != family:
+                family = fam
+                names = FamilyNames()
+            if kind == CATALOGUE:
+                names.catalogue(name)
+            elif kind == CLAIM:
+                names.claim(batch_id, name)
+            else:
+                ok = copied is not None and copied == copied and bool(copied)
+                out.append((int(batch_id), path, name, names.file(batch_id, name, ok)))
+        if out:
+            yield pd.DataFrame(out, columns=["batch_id", "path", "filename", "dest_name"])
 
 
 def assign_unique_names(eligible: DataFrame, catalogue: DataFrame, folder_id: str = DEFAULT_FOLDER) -> DataFrame:
     """Destination name per eligible file, free of catalogue names and earlier copied names.
 
-    ``eligible`` carries batch_id, path, filename and copied.
+    ``eligible`` carries batch_id, path, filename and copied.  Batches must be
+    folded in order within a name family, because only names given to files
+    that were actually copied stay taken.  Families are hash-partitioned and
+    each partition is sorted, so Arrow batches stream through
+    :class:`FamilyNames` and a family's files are never held together.
     """
     files = eligible.select(
-        F.col("batch_id").cast("bigint").alias("batch_id"), "path", "filename", F.col("copied").cast("boolean").alias("copied")
+        F.col("batch_id").cast("bigint").alias("batch_id"),
+        "path",
+        "filename",
+        F.col("copied").cast("boolean").alias("copied"),
+    )
+    none_str = F.lit(None).cast("string")
+    file_rows = files.select("batch_id", F.lit(FILE).alias("kind"), "path", "filename", "copied")
+    claim_rows = files.select("batch_id", "filename").distinct().select(
+        "batch_id", F.lit(CLAIM).alias("kind"), none_str.alias("path"), "filename", F.lit(None).cast("boolean").alias("copied")
     )
     taken = (
         catalogue.where(F.col("folder_id") == folder_id)
-        .select("name")
+        .select(F.col("name").alias("filename"))
         .distinct()
         .select(
-            F.lit(None).cast("bigint").alias("batch_id"),
-            F.lit(None).cast("string").alias("path"),
-            F.col("name").alias("filename"),
+            F.lit(0).cast("bigint").alias("batch_id"),
+            F.lit(CATALOGUE).alias("kind"),
+            none_str.alias("path"),
+            "filename",
             F.lit(None).cast("boolean").alias("copied"),
         )
     )
-    rows = files.unionByName(taken).withColumn("_family", name_family(F.col("filename")))
-    return rows.groupBy("_family").applyInPandas(
-        lambda pdf: assign_family(pdf.drop(columns=["_family"])),
-        "batch_id bigint, path string, filename string, dest_name string",
+    rows = file_rows.unionByName(claim_rows).unionByName(taken).withColumn("_family", name_family(F.col("filename")))
+    # Catalogue names first, then batches in order; claims before files, files by path.
+    ordered = rows.repartition("_family").sortWithinPartitions(
+        "_family", F.col("kind") != CATALOGUE, "batch_id", "kind", "path"
     )
+    return ordered.mapInPandas(_names_sorted, _NAMES_SCHEMA)
 
 
 def transfer_summary(eligible: DataFrame) -> DataFrame:

@@ -9,6 +9,9 @@ per outage and build the status bars shown on the dashboard.
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -157,39 +160,79 @@ def script_uptime(heartbeat: DataFrame) -> DataFrame:
     )
 
 
-def fold_status_blocks(times, present, length: int = HISTORY_LENGTH, cycle: float = CYCLE_SECONDS) -> list[str]:
-    """Status bar of one script from its polls in time order (times in seconds).
+class StatusBar:
+    """The throttled status bar of one script, advanced one poll at a time.
 
-    At each poll, in order: (a) present and the list empty or ``cycle``
+    At each poll, in order: (a) present and the bar empty or ``cycle``
     seconds passed since the timer: append green; (b) absent and the last
     block not red: append red; (c) present and the last block red: make it
-    orange.  Every change resets the timer to the poll time.  The last
-    ``length`` blocks are returned oldest first, padded on the left with grey.
+    orange.  Every change resets the timer to the poll time.  Only the last
+    ``length`` blocks are kept: the rules look at the last block alone, and
+    the bar is never empty again once a block was added.
     """
-    blocks: list[str] = []
-    timer = None
-    for t, p in zip(times, present):
-        if p and (not blocks or (timer is not None and t - timer >= cycle)):
+
+    def __init__(self, length: int = HISTORY_LENGTH, cycle: float = CYCLE_SECONDS):
+        self.blocks: deque[str] = deque(maxlen=length)
+        self.length = length
+        self.cycle = cycle
+        self.timer = None
+
+    def step(self, t: float, p: bool) -> None:
+        blocks = self.blocks
+        if p and (not blocks or (self.timer is not None and t - self.timer >= self.cycle)):
             blocks.append("green")
-            timer = t
+            self.timer = t
         if not p and (not blocks or blocks[-1] != "red"):
             blocks.append("red")
-            timer = t
+            self.timer = t
         if p and blocks and blocks[-1] == "red":
             blocks[-1] = "orange"
-            timer = t
-    tail = blocks[-length:]
-    return [PAD_COLOUR] * (length - len(tail)) + tail
+            self.timer = t
+
+    def bar(self) -> list[str]:
+        """The last ``length`` blocks, oldest first, padded on the left with grey."""
+        return [PAD_COLOUR] * (self.length - len(self.blocks)) + list(self.blocks)
+
+
+def fold_status_blocks(times, present, length: int = HISTORY_LENGTH, cycle: float = CYCLE_SECONDS) -> list[str]:
+    """Status bar of one script from its polls in time order (times in seconds)."""
+    bar = StatusBar(length, cycle)
+    for t, p in zip(times, present):
+        bar.step(t, bool(p))
+    return bar.bar()
+
+
+def _fold_sorted(batches: Iterator[pd.DataFrame], length: int, cycle: float) -> Iterator[pd.DataFrame]:
+    """Status bars from rows sorted by (host, script, t); one key at a time, bounded state."""
+    key = None
+    bar = None
+    for pdf in batches:
+        done: list[tuple[str, str, str]] = []
+        for h, s, t, p in zip(pdf["host"].tolist(), pdf["script"].tolist(), pdf["t"].tolist(), pdf["present"].tolist()):
+            if (h, s) != key:
+                if key is not None:
+                    done.append((key[0], key[1], ",".join(bar.bar())))
+                key = (h, s)
+                bar = StatusBar(length, cycle)
+            bar.step(t, bool(p))
+        if done:
+            yield pd.DataFrame(done, columns=["host", "script", "blocks"])
+    if key is not None:
+        yield pd.DataFrame([(key[0], key[1], ",".join(bar.bar()))], columns=["host", "script", "blocks"])
 
 
 def throttled_history(heartbeat: DataFrame, length: int = HISTORY_LENGTH, cycle: float = CYCLE_SECONDS) -> DataFrame:
-    """Per script, the throttled status bar (``fold_status_blocks``) joined by ','.
+    """Per script, the throttled status bar (:class:`StatusBar`) joined by ','.
 
-    The bar is a fold whose timer depends on its own earlier output, so it
-    runs per script in ``applyInPandas``.  Each outage and each recovery
+    The bar is a fold whose timer depends on its own earlier output, so each
+    script's polls are folded in time order.  Each outage and each recovery
     adds at most one block, so only polls from the script's last
     ``2 * length + 2`` presence changes can reach the last ``length`` blocks;
-    older polls are cut off with Spark before any rows reach Python.
+    older polls are cut off with Spark before any rows reach Python.  The
+    remaining rows are hash-partitioned by script and sorted within each
+    partition, and Arrow batches stream through the fold with one script's
+    bar as the only state, so no script's polls are ever held in memory
+    together.
     """
     changes = heartbeat.where(F.col("prev_present").isNull() | (F.col("present") != F.col("prev_present"))).select(
         "host", "script", "poll_ts"
@@ -201,15 +244,11 @@ def throttled_history(heartbeat: DataFrame, length: int = HISTORY_LENGTH, cycle:
         .agg(F.min("poll_ts").alias("cut_ts"), F.count(F.lit(1)).alias("n_changes"))
     )
     rows = heartbeat.select("host", "script", "poll_ts", "present").join(cut, ["host", "script"])
-    # A script with fewer changes than the cut-off is read from its first poll.
+    # A script with fewer changes than the cut-off is read from its first poll;
+    # otherwise the fold starts at a change, where the bar's state is fixed by that poll.
     rows = rows.where((F.col("n_changes") < keep) | (F.col("poll_ts") >= F.col("cut_ts")))
     rows = rows.select("host", "script", F.col("poll_ts").cast("timestamp").cast("double").alias("t"), "present")
-    # With fewer changes than the cut-off the fold starts from an empty bar;
-    # otherwise it starts at a change, where the bar's state is fixed by that poll.
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("t", kind="stable")
-        bar = fold_status_blocks(pdf["t"].tolist(), pdf["present"].tolist(), length, cycle)
-        return pd.DataFrame({"host": [pdf["host"].iloc[0]], "script": [pdf["script"].iloc[0]], "blocks": [",".join(bar)]})
-
-    return rows.groupBy("host", "script").applyInPandas(fold, "host string, script string, blocks string")
+    ordered = rows.repartition("host", "script").sortWithinPartitions("host", "script", "t")
+    return ordered.mapInPandas(
+        lambda batches: _fold_sorted(batches, length, cycle), "host string, script string, blocks string"
+    )
