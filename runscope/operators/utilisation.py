@@ -6,7 +6,8 @@ dense instrument x hour grid -> minutes used per hour capped at 60.
 
 Scale notes
 -----------
-* The window bound is a scalar subquery (one global max), not a join.
+* The window bound comes from one global max, computed once and used as a
+  constant, not a join.
 * Runs are clipped to the window *before* they are split into hours, so a
   run contributes at most ``days * 24`` hour rows.
 * Hour rows are summed with a partial (map-side) aggregate, so a busy
@@ -18,7 +19,9 @@ Scale notes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runscope.functions import epoch_seconds, from_epoch_seconds
@@ -51,21 +54,32 @@ def valid_intervals(typed_runs: DataFrame) -> DataFrame:
     ).select("instrument", "start_time", "end_time")
 
 
-def window_bounds(intervals: DataFrame, days: int = 40) -> tuple:
-    """(window_start, window_end) as scalar-subquery columns.
+def window_bounds(intervals: DataFrame, days: int = 40) -> tuple[Column, Column]:
+    """(window_start, window_end) as timestamp literals.
 
     D is the date of the greatest end time; the window is
-    [D - (days - 1) 00:00, D + 1 day 00:00).
+    [D - (days - 1) 00:00, D + 1 day 00:00).  D comes from one global max,
+    computed once here (a partial aggregate per task, one row to the
+    driver), so the plans that use the window carry constants instead of
+    re-running the aggregate wherever the bounds appear.  No rows give NULL
+    bounds, which select nothing.
     """
-    last_day = F.to_date(intervals.select(F.max("end_time")).scalar())
-    start = F.date_sub(last_day, days - 1).cast("timestamp_ntz")
-    end = F.date_add(last_day, 1).cast("timestamp_ntz")
-    return start, end
+    last = intervals.agg(F.max("end_time").alias("m")).first()["m"]
+    if last is None:
+        none = F.lit(None).cast("timestamp_ntz")
+        return none, none
+    day = last.date()
+    start = dt.datetime.combine(day - dt.timedelta(days=days - 1), dt.time())
+    end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+    return (
+        F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"),
+        F.lit(end.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"),
+    )
 
 
-def trailing_window(intervals: DataFrame, days: int = 40) -> DataFrame:
+def trailing_window(intervals: DataFrame, days: int = 40, bounds: tuple[Column, Column] | None = None) -> DataFrame:
     """Clip intervals to the ``days`` calendar days ending on the day of the latest end."""
-    w_start, w_end = window_bounds(intervals, days)
+    w_start, w_end = bounds or window_bounds(intervals, days)
     return (
         intervals.where((F.col("end_time") > w_start) & (F.col("start_time") < w_end))
         .select(
@@ -109,11 +123,11 @@ def densify_hours(intervals: DataFrame, days: int = 40, include_idle: bool = Fal
     Reported instruments are those with a run inside the window, or with
     ``include_idle`` every instrument that has a valid interval at all.
     """
-    clipped = trailing_window(intervals, days)
+    bounds = window_bounds(intervals, days)
+    clipped = trailing_window(intervals, days, bounds)
     used = split_by_hour(clipped).groupBy("instrument", "hour_start").agg(F.sum("overlap_seconds").alias("used_seconds"))
     reported = (intervals if include_idle else clipped).select("instrument").distinct()
-    w_start, _ = window_bounds(intervals, days)
-    first = epoch_seconds(w_start)
+    first = epoch_seconds(bounds[0])
     grid = reported.select(
         "instrument",
         F.explode(F.sequence(first, first + (days * 24 - 1) * HOUR, F.lit(HOUR).cast("bigint"))).alias("_h"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runscope.operators import liveness as lv
-from runscope.sources.tables import prepare_session, read_table
+from runscope.sources.tables import materialize, prepare_session, read_table
 
 
 def detect_scripts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -14,8 +14,15 @@ def detect_scripts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def heartbeat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Heartbeat rows with their previous-poll links, shared by the liveness reports."""
-    return lv.heartbeat_status(read_table(spark, tables_dir, "polls"), detect_scripts(spark, tables_dir))
+    """Heartbeat rows with their previous-poll links, shared by the liveness reports.
+
+    The detected scripts feed both the known-script list and the presence
+    marks, and the reports read the heartbeat several times (day links,
+    latest-n cuts), so both are computed once into the checkpoint folder
+    instead of rescanning the process snapshots for every use.
+    """
+    detected = materialize(detect_scripts(spark, tables_dir))
+    return materialize(lv.heartbeat_status(read_table(spark, tables_dir, "polls"), detected))
 
 
 def heartbeat_status(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runscope.operators import intervals as iv
 from runscope.operators import utilisation as ut
-from runscope.sources.ledgers import read_typed_csv
+from runscope.sources.ledgers import read_typed_csv, typed_columns
 from runscope.sources.tables import prepare_session, read_table
 
 DEFAULT_DAYS = 40
@@ -22,7 +22,10 @@ def typed_tidy_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def valid_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ut.valid_intervals(typed_tidy_runs(spark, tables_dir))
+    # Valid intervals have non-NULL cells, so only these columns need reading.
+    prepare_session(spark)
+    ledger = read_table(spark, tables_dir, "tidy_ledger")
+    return ut.valid_intervals(typed_columns(ledger, ["instrument", "start_time", "end_time"]))
 
 
 def trailing_window(spark: SparkSession, tables_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
@@ -59,7 +62,10 @@ def peak_hour_profile(spark: SparkSession, tables_dir: str, days: int = DEFAULT_
 
 
 def utilisation_by_process_type(spark: SparkSession, tables_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
-    return ut.utilisation_by_process_type(typed_tidy_runs(spark, tables_dir), days)
+    prepare_session(spark)
+    ledger = read_table(spark, tables_dir, "tidy_ledger")
+    runs = typed_columns(ledger, ["instrument", "start_time", "end_time", "process_type"])
+    return ut.utilisation_by_process_type(runs, days)
 
 
 def busy_time_union(spark: SparkSession, tables_dir: str) -> DataFrame:

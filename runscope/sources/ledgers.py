@@ -68,6 +68,18 @@ def _all_blank(columns: list[str]) -> Column:
     return strip_ws(F.concat_ws("", *[F.col(c) for c in columns])) == ""
 
 
+def typed_columns(ledger: DataFrame, names: list[str]) -> DataFrame:
+    """Only the named tidy ledger columns, typed as in :func:`read_typed_csv`.
+
+    All-blank rows are not removed, so only the named columns are read from
+    storage.  For callers that keep rows with a non-NULL cell (valid
+    intervals, for one) the result equals the same columns of
+    :func:`read_typed_csv`, because such rows are never all blank.
+    """
+    kinds = dict(TIDY_TYPES)
+    return ledger.select(*[_typed(blank_to_null(F.col(n)), kinds[n]).alias(n) for n in names])
+
+
 def read_typed_csv(ledger: DataFrame) -> DataFrame:
     """Tidy ledger text -> typed tidy runs.
 

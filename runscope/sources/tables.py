@@ -32,14 +32,13 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one job's durable intermediate output.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder (``spark.checkpoint.dir``).
 
-    It lives below the cluster's shared checkpoint folder
-    (``spark.checkpoint.dir``).  Only a local-mode session without that
-    setting gets a new folder of its own, which then becomes its checkpoint
-    folder; a cluster session without it is an error, because a machine-local
-    folder would not survive a lost executor.
+    Only a local-mode session without that setting gets a new folder of its
+    own, which then becomes its checkpoint folder; a cluster session without
+    it is an error, because a machine-local folder would not survive a lost
+    executor.
     """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -47,10 +46,29 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running ledger jobs")
         base = tempfile.mkdtemp(prefix="runscope-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
         base = spark.sparkContext.getCheckpointDir() or base
-    base = base.rstrip("/")
+    return base.rstrip("/")
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one job's durable intermediate output, below the checkpoint folder."""
+    base = checkpoint_dir(spark)
     if base.startswith("file:"):
         local = base[len("file:") :]
         os.makedirs(local, exist_ok=True)
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and continue from the stored rows.
+
+    For intermediate results that a plan reads several times (previous/next
+    links, latest-n cuts, per-day summaries): without it every use would
+    recompute the result from the base table scans.  The checkpoint is
+    written to the shared checkpoint folder, so losing an executor does not
+    lose it, and the plan after it starts from those files.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
