@@ -128,3 +128,50 @@ def abort_rate_by_instrument(tidy: DataFrame) -> DataFrame:
 def sim_vs_live_runs(tidy: DataFrame) -> DataFrame:
     """Runs per instrument and simulation mode (NULL kept as its own value)."""
     return tidy.groupBy("instrument", "sim_mode").agg(F.count(F.lit(1)).alias("runs"))
+
+
+def instrument_daily_runs(tidy: DataFrame) -> DataFrame:
+    """Per instrument and day of start: runs started, completed and aborted.
+
+    Throughput to read next to utilisation: a busy instrument with many
+    aborts shows here while its hours look well used.
+    """
+    status = F.col("status")
+    return (
+        tidy.where(F.col("start_time").isNotNull())
+        .groupBy("instrument", "run_date")
+        .agg(
+            F.count(F.lit(1)).alias("runs"),
+            F.count_if(status == "complete").alias("complete"),
+            F.count_if(status == "aborted").alias("aborted"),
+        )
+    )
+
+
+def method_duration_drift(tidy: DataFrame) -> DataFrame:
+    """Per simplified method and week: median minutes of completed runs and the change
+    from the calendar week before (NULL when that week had no completed run).
+
+    Weekly medians are one row per method and week; the previous week is
+    joined on ``week - 7 days``, so a gap in a method's weeks is not
+    mistaken for the week before.
+    """
+    done = tidy.where(
+        (F.col("status") == "complete") & F.col("start_time").isNotNull() & F.col("run_duration_minutes").isNotNull()
+    )
+    weekly = done.groupBy("method_simplified", monday_of("start_time").alias("week")).agg(
+        F.count(F.lit(1)).alias("complete_runs"), F.median("run_duration_minutes").alias("median_minutes")
+    )
+    before = weekly.select(
+        "method_simplified",
+        F.date_add("week", 7).alias("week"),
+        F.col("median_minutes").alias("previous_median_minutes"),
+    )
+    return weekly.join(before, ["method_simplified", "week"], "left").select(
+        "method_simplified",
+        "week",
+        "complete_runs",
+        "median_minutes",
+        "previous_median_minutes",
+        (F.col("median_minutes") - F.col("previous_median_minutes")).alias("change_minutes"),
+    )

@@ -197,6 +197,22 @@ def status_change_log(updates: DataFrame) -> DataFrame:
     )
 
 
+def state_time_by_instrument(change_log: DataFrame) -> DataFrame:
+    """Per instrument and state: spells entered, spells closed by a later change, and
+    total and longest seconds of the closed spells.
+
+    Shows how long instruments sit in states such as Error or Paused.  The
+    newest spell of an instrument is still open and adds no time.
+    """
+    seconds = F.col("duration_to_next_seconds")
+    return change_log.groupBy("instrument", "state").agg(
+        F.count(F.lit(1)).alias("spells"),
+        F.count(seconds).alias("closed_spells"),
+        F.coalesce(F.sum(seconds), F.lit(0)).cast("bigint").alias("total_seconds"),
+        F.max(seconds).alias("longest_seconds"),
+    )
+
+
 def unknown_status_sources(updates: DataFrame, instruments: DataFrame) -> DataFrame:
     """Updates whose instrument serial is not in the fleet dimension, per instrument value."""
     fleet = broadcast_if_small(instruments.select(F.col("serial").alias("instrument")), FLEET_BROADCAST_ROWS)

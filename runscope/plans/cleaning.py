@@ -77,6 +77,14 @@ def sim_vs_live_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rr.sim_vs_live_runs(tidy_over_raw(spark, tables_dir))
 
 
+def instrument_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rr.instrument_daily_runs(tidy_over_raw(spark, tables_dir))
+
+
+def method_duration_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rr.method_duration_drift(tidy_over_raw(spark, tables_dir))
+
+
 def last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
     return st.last_seen(read_table(spark, tables_dir, "tidy_ledger"))
