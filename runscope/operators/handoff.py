@@ -12,6 +12,8 @@ taken for later batches.
 
 from __future__ import annotations
 
+import bisect
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -51,6 +53,70 @@ def _split(name: str) -> tuple[str, str]:
     return (name, "") if i < 0 else (name[:i], name[i:])
 
 
+# A canonical trailing suffix: "_(k)" with k >= 1 written without leading zeros.
+_SUFFIX = re.compile(r"^(.*)_\(([1-9][0-9]*)\)$")
+
+
+def _key(name: str) -> tuple[tuple[str, str], int]:
+    """Name as ((stem, ext), k): ``stem_(k).ext`` for k >= 1, or ``stem.ext`` with k = 0.
+
+    Every name has exactly one such form, and ``stem_(k).ext`` generated for a
+    file whose own stem is ``stem`` has it too, so a set of names is a set of
+    k values per (stem, ext).
+    """
+    stem, ext = _split(name)
+    m = _SUFFIX.match(stem)
+    if m:
+        return (m.group(1), ext), int(m.group(2))
+    return (stem, ext), 0
+
+
+class SuffixRuns:
+    """A set of names held as sorted, disjoint runs ``[lo, hi]`` of k per (stem, ext).
+
+    Names given out in order (``r_(1).csv``, ``r_(2).csv``, ...) collapse into
+    one run, so the state of a family grows with its gaps, not its names, and
+    the smallest free k at or above a start is one binary search.
+    """
+
+    def __init__(self) -> None:
+        self.lo: dict[tuple[str, str], list[int]] = {}
+        self.hi: dict[tuple[str, str], list[int]] = {}
+
+    def _run(self, stem: tuple[str, str], k: int) -> int:
+        los = self.lo.get(stem)
+        if not los:
+            return -1
+        i = bisect.bisect_right(los, k) - 1
+        return i if i >= 0 and self.hi[stem][i] >= k else -1
+
+    def contains(self, stem: tuple[str, str], k: int) -> bool:
+        return self._run(stem, k) >= 0
+
+    def first_free(self, stem: tuple[str, str], k: int) -> int:
+        i = self._run(stem, k)
+        return k if i < 0 else self.hi[stem][i] + 1
+
+    def add(self, stem: tuple[str, str], k: int) -> None:
+        los = self.lo.setdefault(stem, [])
+        his = self.hi.setdefault(stem, [])
+        i = bisect.bisect_right(los, k) - 1
+        if i >= 0 and his[i] >= k:
+            return
+        left = i >= 0 and his[i] == k - 1
+        right = i + 1 < len(los) and los[i + 1] == k + 1
+        if left and right:
+            his[i] = his[i + 1]
+            del los[i + 1], his[i + 1]
+        elif left:
+            his[i] = k
+        elif right:
+            los[i + 1] = k
+        else:
+            los.insert(i + 1, k)
+            his.insert(i + 1, k)
+
+
 # Row kinds of the ordered name stream of one family.
 CATALOGUE, CLAIM, FILE = 0, 1, 2
 _NAMES_SCHEMA = "batch_id bigint, path string, filename string, dest_name string"
@@ -61,53 +127,61 @@ class FamilyNames:
 
     Rows arrive sorted as catalogue names first, then by (batch_id, kind, path):
     catalogue names, then per batch one CLAIM row per distinct file name,
-    then the batch's FILE rows in path order.  A claim keeps its literal name
-    when that name is not taken; the first file (in path order) of a claimed
-    name gets it, every other file takes ``stem_(k).ext`` with the smallest
-    free k.  Names of copied files stay taken for later batches.  State is
-    the family's taken names plus the names of the current batch.
+    then the batch's FILE rows in path order.  A claim reserves its literal
+    name for the batch when that name is not taken; the first file (in path
+    order) of a claimed name gets it, every other file takes
+    ``stem_(k).ext`` with the smallest free k.  Names of copied files stay
+    taken for later batches.  All name sets are :class:`SuffixRuns`.
     """
 
     def __init__(self) -> None:
-        self.taken: set[str] = set()
+        self.taken = SuffixRuns()
         self.batch = None
-        self.claimed: set[str] = set()
-        self.in_batch: set[str] = set()
+        self.in_batch = SuffixRuns()
+        self.seen = SuffixRuns()
         self.next_k: dict[tuple[str, str], int] = {}
 
     def _start(self, batch_id) -> None:
         if batch_id != self.batch:
             self.batch = batch_id
-            self.claimed = set()
-            self.in_batch = set()
+            self.in_batch = SuffixRuns()
+            self.seen = SuffixRuns()
             self.next_k = {}
 
     def catalogue(self, name: str) -> None:
-        self.taken.add(name)
+        self.taken.add(*_key(name))
 
     def claim(self, batch_id, name: str) -> None:
         self._start(batch_id)
-        if name not in self.taken:
-            self.claimed.add(name)
-            self.in_batch.add(name)
+        key = _key(name)
+        if not self.taken.contains(*key):
+            self.in_batch.add(*key)
 
     def file(self, batch_id, name: str, copied: bool) -> str:
         self._start(batch_id)
-        if name in self.claimed:
-            self.claimed.discard(name)
-            dest = name
-        else:
-            stem, ext = _split(name)
-            k = self.next_k.get((stem, ext), 1)
-            while f"{stem}_({k}){ext}" in self.taken or f"{stem}_({k}){ext}" in self.in_batch:
-                k += 1
-            dest = f"{stem}_({k}){ext}"
-            self.in_batch.add(dest)
-            self.next_k[(stem, ext)] = k + 1
+        key = _key(name)
+        if not self.seen.contains(*key):
+            self.seen.add(*key)
+            # Nothing given out earlier in this batch equals a claimed name,
+            # so "not taken" still means the claim succeeded.
+            if not self.taken.contains(*key):
+                if copied:
+                    self.taken.add(*key)
+                return name
+        stem, ext = _split(name)
+        own = (stem, ext)
+        k = self.next_k.get(own, 1)
+        while True:
+            k = self.taken.first_free(own, k)
+            free = self.in_batch.first_free(own, k)
+            if free == k:
+                break
+            k = free
+        self.in_batch.add(own, k)
+        self.next_k[own] = k + 1
         if copied:
-            # Taken from now on; within this batch in_batch already holds it.
-            self.taken.add(dest)
-        return dest
+            self.taken.add(own, k)
+        return f"{stem}_({k}){ext}"
 
 
 def _names_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -98,3 +98,38 @@ def test_other_folders_do_not_take_names(spark):
     files = spark.createDataFrame([(1, "/d/r.csv", "r.csv", True)], FILES)
     got = ho.assign_unique_names(files, _catalogue(spark, ["r.csv"], folder="OTHER")).collect()
     assert [r["dest_name"] for r in got] == ["r.csv"]
+
+
+def test_hot_family_matches_a_sequential_allocation(spark):
+    # One name dominates: most files of every batch are r.csv, with a few
+    # literal r_(k).csv files and catalogue names scattered among them.
+    rng = random.Random(11)
+    files = []
+    for batch in range(1, 121):
+        for i in range(rng.randint(5, 30)):
+            name = "r.csv" if rng.random() < 0.85 else f"r_({rng.randint(1, 400)}).csv"
+            files.append((batch, f"/drop/{batch}/{i:03d}/{name}", name, rng.random() < 0.9))
+    catalogue = ["r.csv"] + [f"r_({k}).csv" for k in rng.sample(range(1, 600), 60)]
+    got = _assign(spark, files, catalogue)
+    assert got == sequential_names(files, catalogue)
+
+
+def test_suffix_runs_match_a_set():
+    rng = random.Random(3)
+    runs, plain = ho.SuffixRuns(), set()
+    stems = [("a", ".csv"), ("a_(1)", ".csv"), ("b", "")]
+    for _ in range(3000):
+        stem, k = rng.choice(stems), rng.randint(0, 60)
+        if rng.random() < 0.5:
+            runs.add(stem, k)
+            plain.add((stem, k))
+        assert runs.contains(stem, k) == ((stem, k) in plain)
+        free = k
+        while (stem, free) in plain:
+            free += 1
+        assert runs.first_free(stem, k) == free
+    for stem in stems:
+        los, his = runs.lo.get(stem, []), runs.hi.get(stem, [])
+        # Runs stay sorted, disjoint and never touch (touching runs are merged).
+        assert all(h + 1 < lo for h, lo in zip(his, los[1:]))
+        assert sum(h - lo + 1 for lo, h in zip(los, his)) == len([1 for s, _ in plain if s == stem])
