@@ -203,17 +203,24 @@ def fold_status_blocks(times, present, length: int = HISTORY_LENGTH, cycle: floa
 
 
 def _fold_sorted(batches: Iterator[pd.DataFrame], length: int, cycle: float) -> Iterator[pd.DataFrame]:
-    """Status bars from rows sorted by (host, script, t); one key at a time, bounded state."""
+    """Status bars from rows sorted by (host, script, t); one key at a time, bounded state.
+
+    A key whose ``full`` flag is set starts from a bar of ``length`` greens:
+    its rows begin just after a run of presence long enough to fill the bar.
+    """
     key = None
     bar = None
     for pdf in batches:
         done: list[tuple[str, str, str]] = []
-        for h, s, t, p in zip(pdf["host"].tolist(), pdf["script"].tolist(), pdf["t"].tolist(), pdf["present"].tolist()):
+        cols = [pdf[c].tolist() for c in ("host", "script", "t", "present", "full")]
+        for h, s, t, p, full in zip(*cols):
             if (h, s) != key:
                 if key is not None:
                     done.append((key[0], key[1], ",".join(bar.bar())))
                 key = (h, s)
                 bar = StatusBar(length, cycle)
+                if full:
+                    bar.blocks.extend(["green"] * length)
             bar.step(t, bool(p))
         if done:
             yield pd.DataFrame(done, columns=["host", "script", "blocks"])
@@ -225,30 +232,96 @@ def throttled_history(heartbeat: DataFrame, length: int = HISTORY_LENGTH, cycle:
     """Per script, the throttled status bar (:class:`StatusBar`) joined by ','.
 
     The bar is a fold whose timer depends on its own earlier output, so each
-    script's polls are folded in time order.  Each outage and each recovery
-    adds at most one block, so only polls from the script's last
-    ``2 * length + 2`` presence changes can reach the last ``length`` blocks;
-    older polls are cut off with Spark before any rows reach Python.  The
-    remaining rows are hash-partitioned by script and sorted within each
-    partition, and Arrow batches stream through the fold with one script's
-    bar as the only state, so no script's polls are ever held in memory
-    together.
+    script's polls are folded in time order, but Spark first removes every
+    poll that cannot change the result:
+
+    * Each outage and each recovery adds at most one block, so only polls
+      from the script's last ``2 * length + 2`` presence changes can reach
+      the last ``length`` blocks.
+    * Within an outage only its first poll acts (it adds the red block); the
+      later absent polls change nothing and are dropped.
+    * A *stretch* of presence runs from a change to the next change.  The
+      timer is reset at its first poll, and with polls at most G seconds
+      apart a green follows the timer within ``cycle + G`` seconds, so a
+      stretch lasting at least ``(length + 1) * (cycle + G)`` seconds, over
+      more than ``length`` polls, ends with a bar of ``length`` greens
+      whatever came before.  The fold starts after the newest such stretch
+      from a full green bar; when that stretch is the last one, the bar is
+      written by Spark and no rows reach Python.
+
+    A script that has run, or been down, for months thus sends Python at
+    most a few stretches of polls.  The rows left are hash-partitioned by
+    script and sorted within each partition, and Arrow batches stream
+    through the fold with one script's bar as the only state.
     """
-    changes = heartbeat.where(F.col("prev_present").isNull() | (F.col("present") != F.col("prev_present"))).select(
-        "host", "script", "poll_ts"
+    hb = heartbeat.select(
+        "host",
+        "script",
+        "poll_ts",
+        "present",
+        "prev_present",
+        F.col("poll_ts").cast("timestamp").cast("double").alias("t"),
+        F.col("prev_poll_ts").cast("timestamp").cast("double").alias("prev_t"),
     )
+    changes = hb.where(F.col("prev_present").isNull() | (F.col("present") != F.col("prev_present")))
     keep = 2 * length + 2
-    cut = (
-        latest_n(changes, ["host", "script"], "poll_ts", keep)
+    recent = (
+        latest_n(changes.select("host", "script", "poll_ts", "t", "present"), ["host", "script"], "poll_ts", keep)
+        .groupBy("host", "script")
+        .agg(
+            # At most ``keep`` changes per script, oldest first.
+            F.array_sort(F.collect_list(F.struct("t", "present"))).alias("chg"),
+            F.count(F.lit(1)).alias("n_changes"),
+        )
+    )
+    # Stretch of each poll: the index of the newest kept change at or before
+    # it (-1 for polls older than every kept change).
+    staged = hb.join(recent, ["host", "script"]).select(
+        "host",
+        "script",
+        "t",
+        "prev_t",
+        "present",
+        "prev_present",
+        "n_changes",
+        (F.size(F.filter("chg", lambda c: c["t"] <= F.col("t"))) - 1).alias("stretch"),
+        "chg",
+    )
+    start_t = F.get(F.col("chg"), F.col("stretch"))["t"]
+    stretches = (
+        staged.where(F.col("stretch") >= 0)
+        .groupBy("host", "script", "stretch")
+        .agg(
+            F.first(start_t).alias("t0"),
+            F.first(F.get(F.col("chg"), F.col("stretch"))["present"]).alias("present"),
+            F.max("t").alias("t_last"),
+            F.count(F.lit(1)).alias("polls"),
+            F.max(F.when(F.col("t") > start_t, F.col("t") - F.col("prev_t"))).alias("max_gap"),
+            F.first("n_changes").alias("n_changes"),
+        )
+    )
+    fills = (
+        F.col("present")
+        & (F.col("polls") > length)
+        & (F.col("t_last") - F.col("t0") >= F.lit(float(length + 1)) * (F.lit(float(cycle)) + F.col("max_gap")))
+    )
+    newest_full = (
+        stretches.where(fills)
         .groupBy("host", "script")
-        .agg(F.min("poll_ts").alias("cut_ts"), F.count(F.lit(1)).alias("n_changes"))
+        .agg(F.max("stretch").alias("full_stretch"), F.first("n_changes").alias("n_changes"))
+    )
+    green_bar = ",".join(["green"] * length)
+    saturated = newest_full.where(F.col("full_stretch") == F.col("n_changes") - 1).select(
+        "host", "script", F.lit(green_bar).alias("blocks")
+    )
+    rows = (
+        staged.join(newest_full.select("host", "script", "full_stretch"), ["host", "script"], "left")
+        .where(F.col("stretch") > F.coalesce(F.col("full_stretch"), F.lit(-1)))
+        .where(F.col("present") | F.col("prev_present").isNull() | F.col("prev_present"))
+        .select("host", "script", "t", "present", F.col("full_stretch").isNotNull().alias("full"))
     )
-    rows = heartbeat.select("host", "script", "poll_ts", "present").join(cut, ["host", "script"])
-    # A script with fewer changes than the cut-off is read from its first poll;
-    # otherwise the fold starts at a change, where the bar's state is fixed by that poll.
-    rows = rows.where((F.col("n_changes") < keep) | (F.col("poll_ts") >= F.col("cut_ts")))
-    rows = rows.select("host", "script", F.col("poll_ts").cast("timestamp").cast("double").alias("t"), "present")
     ordered = rows.repartition("host", "script").sortWithinPartitions("host", "script", "t")
-    return ordered.mapInPandas(
+    folded = ordered.mapInPandas(
         lambda batches: _fold_sorted(batches, length, cycle), "host string, script string, blocks string"
     )
+    return folded.unionByName(saturated)

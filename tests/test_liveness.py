@@ -72,6 +72,40 @@ def test_throttled_history_matches_a_fold_over_every_poll(spark):
     assert any(b.count("red") + b.count("orange") > 3 for b in want.values())
 
 
+def test_throttled_history_skips_polls_that_cannot_change_the_bar(spark):
+    rng = random.Random(13)
+    polls, seen = [], []
+    t = 0
+    for i in range(900):
+        t += rng.choice([15, 20, 20, 25])
+        polls.append(("h1", t))
+        # Up for hours, then down for a few polls, then back briefly.
+        if i < 600 or 610 <= i < 615:
+            seen.append(("h1", t, "recovered"))
+        # Up from the start to the end.
+        seen.append(("h1", t, "steady"))
+        # Seen at the start, then down for good.
+        if i < 3:
+            seen.append(("h1", t, "gone"))
+        # Flapping with short stretches only.
+        if (i // 7) % 2 == 0:
+            seen.append(("h1", t, "flappy"))
+    t = 0
+    for i in range(300):
+        t += 20 if i != 150 else 20000  # one long gap between two polls of host h2
+        polls.append(("h2", t))
+        seen.append(("h2", t, "steady"))
+    beats = _heartbeat(spark, polls, seen)
+    want = {
+        k: lv.fold_status_blocks([(r["poll_ts"] - T0).total_seconds() for r in rs], [r["present"] for r in rs])
+        for k, rs in _by_script(beats).items()
+    }
+    assert _bars(lv.throttled_history(beats)) == want
+    assert want[("h1", "steady")] == ["green"] * 15
+    assert want[("h1", "recovered")][-3:] == ["green", "green", "orange"] or "red" in want[("h1", "recovered")]
+    assert want[("h1", "gone")][-1] == "red"
+
+
 def test_status_history_and_colours_match_a_direct_reading(spark):
     beats = _heartbeat(spark, *_random_polls(11))
     per_script = _by_script(beats)
