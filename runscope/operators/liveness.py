@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from runscope.functions import basename, seconds_between
 from runscope.operators.joins import broadcast_if_small
 from runscope.operators.sequences import latest_n, neighbours
+from runscope.sources.tables import materialize
 
 # Command-line words that mark a Python process as tooling rather than a monitored script.
 IGNORE_KEYWORDS = ("launcher", "debugpy", "pythonw.exe")
@@ -246,8 +247,8 @@ def throttled_history(heartbeat: DataFrame, length: int = HISTORY_LENGTH, cycle:
       stretch lasting at least ``(length + 1) * (cycle + G)`` seconds, over
       more than ``length`` polls, ends with a bar of ``length`` greens
       whatever came before.  The fold starts after the newest such stretch
-      from a full green bar; when that stretch is the last one, the bar is
-      written by Spark and no rows reach Python.
+      at that stretch's last poll from a full green bar, so when that
+      stretch is the last one a single row reaches Python.
 
     A script that has run, or been down, for months thus sends Python at
     most a few stretches of polls.  The rows left are hash-partitioned by
@@ -265,7 +266,8 @@ def throttled_history(heartbeat: DataFrame, length: int = HISTORY_LENGTH, cycle:
     )
     changes = hb.where(F.col("prev_present").isNull() | (F.col("present") != F.col("prev_present")))
     keep = 2 * length + 2
-    recent = (
+    # One row per script, read by both passes over the polls below.
+    recent = materialize(
         latest_n(changes.select("host", "script", "poll_ts", "t", "present"), ["host", "script"], "poll_ts", keep)
         .groupBy("host", "script")
         .agg(
@@ -308,20 +310,21 @@ def throttled_history(heartbeat: DataFrame, length: int = HISTORY_LENGTH, cycle:
     newest_full = (
         stretches.where(fills)
         .groupBy("host", "script")
-        .agg(F.max("stretch").alias("full_stretch"), F.first("n_changes").alias("n_changes"))
-    )
-    green_bar = ",".join(["green"] * length)
-    saturated = newest_full.where(F.col("full_stretch") == F.col("n_changes") - 1).select(
-        "host", "script", F.lit(green_bar).alias("blocks")
+        .agg(F.max_by(F.struct("stretch", "t_last"), "stretch").alias("full"))
+        .select("host", "script", F.col("full.stretch").alias("full_stretch"), F.col("full.t_last").alias("full_t"))
     )
+    # After a full stretch the fold starts at its last poll: a present poll
+    # on a bar that is already green adds nothing, so a script whose last
+    # stretch fills the bar sends one row.
+    after_full = (F.col("stretch") > F.col("full_stretch")) | (F.col("t") == F.col("full_t"))
     rows = (
-        staged.join(newest_full.select("host", "script", "full_stretch"), ["host", "script"], "left")
-        .where(F.col("stretch") > F.coalesce(F.col("full_stretch"), F.lit(-1)))
+        staged.join(newest_full, ["host", "script"], "left")
+        .where(F.col("full_stretch").isNull() | after_full)
+        .where(F.col("stretch") >= 0)
         .where(F.col("present") | F.col("prev_present").isNull() | F.col("prev_present"))
         .select("host", "script", "t", "present", F.col("full_stretch").isNotNull().alias("full"))
     )
     ordered = rows.repartition("host", "script").sortWithinPartitions("host", "script", "t")
-    folded = ordered.mapInPandas(
+    return ordered.mapInPandas(
         lambda batches: _fold_sorted(batches, length, cycle), "host string, script string, blocks string"
     )
-    return folded.unionByName(saturated)

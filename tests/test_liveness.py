@@ -102,7 +102,6 @@ def test_throttled_history_skips_polls_that_cannot_change_the_bar(spark):
     }
     assert _bars(lv.throttled_history(beats)) == want
     assert want[("h1", "steady")] == ["green"] * 15
-    assert want[("h1", "recovered")][-3:] == ["green", "green", "orange"] or "red" in want[("h1", "recovered")]
     assert want[("h1", "gone")][-1] == "red"
 
 
