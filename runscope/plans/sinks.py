@@ -11,6 +11,8 @@ retried or an executor is lost.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,10 +28,25 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything (a dataset, or the leftovers of a failed write) is at ``path``."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once to a new folder and return it read back."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` once to a new folder and return it read back.
+
+    When ``path`` is already there -- left by an earlier attempt of the same
+    step, such as a stream batch replayed after a restart or a job run again
+    on its workspace -- that folder is left alone and the rows go to a fresh
+    folder beside it, so a retried step never fails on its own leftovers.
+    """
+    spark = df.sparkSession
+    target = path if not path_exists(spark, path) else f"{path}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 def append_new_keys(batch: DataFrame, ledger_path: str, staging_path: str, key: str = "filename") -> DataFrame:
