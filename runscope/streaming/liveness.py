@@ -106,13 +106,13 @@ def _events(spark: SparkSession, tables_dir: str, max_files: int | None) -> Data
 
 
 def _sink(spark: SparkSession, root: str, out: DataFrame, bid: int) -> None:
-    marker = f"{root}/batches/batch={bid}"
-    if sinks.exists(spark, marker):
-        return
-    staged = sinks.stage(out, marker)
+    # A replayed batch brings the same rows (the state is read back from the
+    # checkpoint of the batch before), so each output is keyed by batch id
+    # and overwritten: a replay rewrites what a failed attempt left.
+    staged = sinks.stage(out, f"{root}/batches/batch={bid}")
     staged.where(F.col("kind") == "alert").select(
         "host", "script", F.col("poll_ts").alias("offline_at"), "last_seen_at", "last_pid"
-    ).write.mode("append").parquet(f"{root}/alerts")
+    ).write.mode("overwrite").parquet(f"{root}/alerts/batch={bid}")
     history = staged.where(F.col("kind") == "history").select("host", "script", "history", "first_start", "poll_ts")
     current = sinks.read_snapshot(spark, f"{root}/dashboard") if sinks.latest_version(spark, f"{root}/dashboard") else None
     merged = history if current is None else current.unionByName(history)
@@ -151,4 +151,4 @@ def stream_outage_alerts(spark: SparkSession, tables_dir: str, max_files: int |
         return spark.createDataFrame(
             [], "host string, script string, offline_at timestamp_ntz, last_seen_at timestamp_ntz, last_pid bigint"
         )
-    return spark.read.parquet(f"{root}/alerts")
+    return spark.read.parquet(f"{root}/alerts").drop("batch")

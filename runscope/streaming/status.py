@@ -20,7 +20,8 @@ from runscope.streaming.common import file_stream, run_available
 
 def _board_batch(spark: SparkSession, root: str, files: DataFrame, batch_id: int) -> None:
     updates = sinks.stage(stt.read_status_updates(files), f"{root}/updates/batch={batch_id}")
-    stt.status_run_log(updates).write.mode("append").parquet(f"{root}/status_run_log")
+    # Keyed by batch id, so a replayed batch rewrites its rows instead of adding them again.
+    stt.status_run_log(updates).write.mode("overwrite").parquet(f"{root}/status_run_log/batch={batch_id}")
     board_path = f"{root}/board"
     current = sinks.read_snapshot(spark, board_path) if sinks.latest_version(spark, board_path) else None
     merged = updates if current is None else current.unionByName(updates)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -188,3 +189,27 @@ def test_scans_read_only_the_columns_they_use(spark, small):
     plan = utilisation.hourly_utilisation(spark, small)._jdf.queryExecution().executedPlan().toString()
     schemas = set(re.findall(r"ReadSchema: (struct<[^>]*>)", plan))
     assert schemas == {"struct<instrument:string,start_time:string,end_time:string>"}
+
+
+def _split_by_time(spark, src_dir, dst_dir, tables, column, parts):
+    """Copy ``tables`` cut into ``parts`` time ranges of ``column``, one file per range, written oldest first."""
+    frames = {t: spark.read.parquet(os.path.join(src_dir, f"{t}.parquet")) for t in tables}
+    lo, hi = frames[tables[0]].agg(F.min(column), F.max(column)).first()
+    step = (hi - lo) / parts
+    for i in range(parts):
+        start, end = lo + step * i, (lo + step * (i + 1) if i < parts - 1 else None)
+        for t, df in frames.items():
+            cut = df.where(F.col(column) >= start) if i else df
+            if end is not None:
+                cut = cut.where(F.col(column) < end)
+            cut.coalesce(1).write.mode("append").parquet(os.path.join(dst_dir, f"{t}.parquet"))
+            time.sleep(0.05)
+
+
+def test_liveness_stream_over_several_batches_equals_the_batch_job(spark, small, tmp_path):
+    tables = str(tmp_path)
+    _split_by_time(spark, small, tables, ["polls", "processes"], "poll_ts", 3)
+    streamed = streaming.liveness.stream_liveness(spark, tables, max_files=1)
+    assert _rows(streamed) == _rows(liveness.status_history(spark, tables))
+    alerts = streaming.liveness.stream_outage_alerts(spark, tables, max_files=1)
+    assert _rows(alerts) == _rows(liveness.outage_alerts(spark, tables))
