@@ -66,19 +66,33 @@ def append_new_keys(batch: DataFrame, ledger_path: str, staging_path: str, key:
     return staged
 
 
-def _versions(spark: SparkSession, path: str) -> DataFrame | None:
-    if not exists(spark, path):
-        return None
-    return spark.read.parquet(path)
+def _version_folders(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
+    """(version, committed) for every ``snapshot_version=N`` folder at ``path``.
+
+    Versions come from the folder listing, not from the rows, so finding the
+    newest one reads no data and an empty version still counts.  A version is
+    committed once its write left the ``_SUCCESS`` marker.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    prefix = f"{VERSION_COLUMN}="
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(prefix) and name[len(prefix) :].isdigit()):
+            continue
+        committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+        found.append((int(name[len(prefix) :]), committed))
+    return found
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Newest snapshot version number at ``path`` (None when there is none)."""
-    versions = _versions(spark, path)
-    if versions is None:
-        return None
-    row = versions.select(F.max(VERSION_COLUMN)).first()
-    return None if row is None or row[0] is None else int(row[0])
+    """Newest committed snapshot version number at ``path`` (None when there is none)."""
+    committed = [v for v, ok in _version_folders(spark, path) if ok]
+    return max(committed) if committed else None
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -100,10 +114,11 @@ def export_snapshot(df: DataFrame, path: str, mode: str = "replace", order_by: l
     if mode not in ("create", "replace"):
         raise ValueError("mode must be 'create' or 'replace'")
     spark = df.sparkSession
-    current = latest_version(spark, path)
-    if mode == "create" and current is not None:
+    folders = _version_folders(spark, path)
+    if mode == "create" and any(ok for _, ok in folders):
         raise FileExistsError(f"dataset already exists at {path}")
-    version = 1 if current is None else current + 1
+    # Past every folder, committed or left by a failed write, so the write never meets one.
+    version = max((v for v, _ in folders), default=0) + 1
     out = df.orderBy(*order_by) if order_by else df
     out.write.mode("errorifexists").parquet(f"{path}/{VERSION_COLUMN}={version}")
     return read_snapshot(spark, path)

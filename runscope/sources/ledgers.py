@@ -12,6 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runscope.functions import blank_to_null, parse_iso_date, parse_iso_datetime, strip_ws
+from runscope.operators.joins import broadcast_if_small
+from runscope.sources.tables import materialize
+
+# Per-file offsets are broadcast only up to this many files; a ledger split
+# into more files joins its offsets with a shuffle instead.
+OFFSETS_BROADCAST_ROWS = 1_000_000
 
 # Raw run ledger columns, in file order.
 RAW_COLUMNS = ["instrument", "filename", "start_time", "end_time", "status", "sim_mode", "method"]
@@ -100,7 +106,8 @@ def _file_order_numbers(ledger: DataFrame) -> DataFrame:
     Rows are numbered by (file name, position in file) from Parquet's row-index
     metadata.  Only one row per file travels to a small window that turns
     per-file row counts into offsets, so the numbering is exact without
-    gathering the table.
+    gathering the table.  The offsets are stored once in the checkpoint
+    folder, then broadcast if the file count allows it.
     """
     located = ledger.select(
         "*",
@@ -108,12 +115,14 @@ def _file_order_numbers(ledger: DataFrame) -> DataFrame:
         F.col("_metadata.row_index").alias("_pos"),
     )
     per_file = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_file.select(
-        "_file",
-        (F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, subset=["_off"])
+    offsets = materialize(
+        per_file.select(
+            "_file",
+            (F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
+        ).fillna(0, subset=["_off"])
+    )
     return (
-        located.join(F.broadcast(offsets), "_file")
+        located.join(broadcast_if_small(offsets, OFFSETS_BROADCAST_ROWS), "_file")
         .withColumn("row_number", (F.col("_off") + F.col("_pos") + 2).cast("bigint"))
         .drop("_file", "_pos", "_off")
     )

@@ -7,6 +7,7 @@ import re
 import time
 from collections import Counter
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from runscope import streaming
@@ -36,6 +37,21 @@ def test_appending_a_batch_again_adds_nothing(spark, odd):
     assert first > 0 and second == 0
 
 
+def test_snapshot_versions_come_from_folders_so_empty_versions_still_count(spark, tmp_path):
+    path = str(tmp_path / "snap")
+    empty = spark.createDataFrame([], "k string, v bigint")
+    assert sinks.export_snapshot(empty, path, "replace").count() == 0
+    assert sinks.latest_version(spark, path) == 1
+    # A folder left by a failed write (no commit marker) is neither read nor overwritten.
+    os.makedirs(os.path.join(path, "snapshot_version=2"))
+    assert sinks.latest_version(spark, path) == 1
+    rows = spark.createDataFrame([("a", 1)], "k string, v bigint")
+    assert sinks.export_snapshot(rows, path, "replace").collect() == [("a", 1)]
+    assert sinks.latest_version(spark, path) == 3
+    assert sinks.export_snapshot(empty, path, "replace").count() == 0
+    assert sinks.read_snapshot(spark, path).columns == ["k", "v"]
+
+
 def test_cleaning_twice_cleans_each_raw_row_once(spark, odd):
     ws = jobs.open_workspace(spark, odd, "test-clean")
     pending = cleaning.pending_runs(spark, odd).count()
@@ -180,8 +196,10 @@ def test_batch_plans_run_no_row_udfs_and_no_unpartitioned_windows(spark, small):
 
 
 def test_the_plan_check_sees_an_unpartitioned_window(spark, small):
-    # File-order numbering windows over one row per file, without partitions.
-    nodes = _plan_nodes(jobs.validate_table(spark, small))
+    # A running number over the whole table: one window without partitions.
+    runs = spark.read.parquet(os.path.join(small, "tidy_ledger.parquet"))
+    numbered = runs.select("filename", F.row_number().over(Window.orderBy("filename")).alias("n"))
+    nodes = _plan_nodes(numbered)
     assert any(n.nodeName() == "Window" and n.partitionSpec().isEmpty() for n in nodes)
 
 
