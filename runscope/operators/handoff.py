@@ -262,3 +262,22 @@ def failed_transfers(eligible: DataFrame) -> DataFrame:
     return eligible.where(~copied | ~archived).select(
         "batch_id", "path", "filename", F.when(~copied, "copy").otherwise("archive").alias("stage")
     )
+
+
+def transfer_outcomes(eligible: DataFrame) -> DataFrame:
+    """Per batch: eligible files, and how many were copied, moved (copied and archived),
+    failed to copy, or were copied but not archived.
+
+    A plain grouped count, combined map-side, so a batch holding a large
+    share of the files still spreads over every task.  A missing outcome
+    counts as not done, as in :func:`failed_transfers`.
+    """
+    copied = F.coalesce(F.col("copied"), F.lit(False))
+    archived = F.coalesce(F.col("archived"), F.lit(False))
+    return eligible.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(copied).alias("copied"),
+        F.count_if(copied & archived).alias("moved"),
+        F.count_if(~copied).alias("copy_failed"),
+        F.count_if(copied & ~archived).alias("archive_failed"),
+    )

@@ -29,3 +29,7 @@ def transfer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def failed_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ho.failed_transfers(_eligible(spark, tables_dir, True))
+
+
+def transfer_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ho.transfer_outcomes(_eligible(spark, tables_dir, True))

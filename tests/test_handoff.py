@@ -133,3 +133,22 @@ def test_suffix_runs_match_a_set():
         # Runs stay sorted, disjoint and never touch (touching runs are merged).
         assert all(h + 1 < lo for h, lo in zip(his, los[1:]))
         assert sum(h - lo + 1 for lo, h in zip(los, his)) == len([1 for s, _ in plain if s == stem])
+
+
+def test_transfer_outcomes_count_each_batch_file_once(spark):
+    rows = [
+        (1, "/drop/a.csv", "a.csv", T, 10, True, True),
+        (1, "/drop/a.csv", "a.csv", T, 10, True, True),  # the same poll row twice
+        (1, "/drop/b.PDF", "b.PDF", T, 20, True, False),
+        (1, "/drop/c.csv", "c.csv", T, 30, False, None),
+        (1, "/drop/d.txt", "d.txt", T, 40, False, False),  # not eligible
+        (2, "/drop/e.csv", "e.csv", T, 50, None, None),
+        (2, "/drop/f.pdf", "f.pdf", T, 60, True, None),
+    ]
+    dropped = spark.createDataFrame(
+        rows,
+        "batch_id bigint, path string, filename string, modified_at timestamp_ntz, length bigint, copied boolean, archived boolean",
+    )
+    got = {r["batch_id"]: tuple(r)[1:] for r in ho.transfer_outcomes(ho.scan_drop_folder(dropped, keep_outcome=True)).collect()}
+    # files, copied, moved, copy_failed, archive_failed
+    assert got == {1: (3, 2, 1, 1, 1), 2: (2, 1, 0, 1, 1)}
