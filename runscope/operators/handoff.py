@@ -26,13 +26,22 @@ DROP_COLUMNS = ["batch_id", "path", "filename", "modified_at", "length"]
 
 
 def scan_drop_folder(dropped: DataFrame, keep_outcome: bool = False) -> DataFrame:
-    """Eligible drop-folder files (CSV or PDF in any case), one row per (batch, path)."""
+    """Eligible drop-folder files (CSV or PDF in any case), one row per (batch, path).
+
+    Repeated rows of a (batch, path) count once.  Should repeats disagree,
+    the greatest row wins (outcomes first, a recorded outcome over a missing
+    one), so a retried task always keeps the same row.
+    """
     low = F.lower(F.col("filename"))
     eligible = F.lit(False)
     for ext in ELIGIBLE_EXTENSIONS:
         eligible = eligible | low.endswith(ext)
-    cols = DROP_COLUMNS + (["copied", "archived"] if keep_outcome else [])
-    return dropped.where(eligible).select(*cols).dropDuplicates(["batch_id", "path"])
+    key = ["batch_id", "path"]
+    rest = (["copied", "archived"] if keep_outcome else []) + [c for c in DROP_COLUMNS if c not in key]
+    picked = dropped.where(eligible).groupBy(*key).agg(F.max(F.struct(*rest)).alias("_row"))
+    return picked.select(*key, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(
+        *DROP_COLUMNS, *(["copied", "archived"] if keep_outcome else [])
+    )
 
 
 def split_name(name: Column) -> tuple[Column, Column]:

@@ -152,3 +152,18 @@ def test_transfer_outcomes_count_each_batch_file_once(spark):
     got = {r["batch_id"]: tuple(r)[1:] for r in ho.transfer_outcomes(ho.scan_drop_folder(dropped, keep_outcome=True)).collect()}
     # files, copied, moved, copy_failed, archive_failed
     assert got == {1: (3, 2, 1, 1, 1), 2: (2, 1, 0, 1, 1)}
+
+
+def test_disagreeing_repeats_keep_the_row_with_an_outcome(spark):
+    rows = [
+        (1, "/drop/a.csv", "a.csv", T, 10, None, None),
+        (1, "/drop/a.csv", "a.csv", T, 10, True, False),
+        (1, "/drop/a.csv", "a.csv", T, 10, True, True),
+    ]
+    dropped = spark.createDataFrame(
+        rows,
+        "batch_id bigint, path string, filename string, modified_at timestamp_ntz, length bigint, copied boolean, archived boolean",
+    )
+    got = ho.scan_drop_folder(dropped.repartition(3), keep_outcome=True).collect()
+    assert [(r["copied"], r["archived"]) for r in got] == [(True, True)]
+    assert ho.scan_drop_folder(dropped).columns == ho.DROP_COLUMNS
