@@ -15,7 +15,7 @@ from runscope.llm.text_bytes import letters_and_blanks, text_slices
 UNDETERMINED = "und"
 
 #: Texts that training reads at most.
-TRAINING_TEXTS = 6_000
+TRAINING_TEXTS = 4_000
 
 _BITS = 15
 _WIDTH = 16
@@ -108,7 +108,7 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(buckets), pa.array(shares)], ["lang", "buckets", "shares"])
 
 
-def train_language_id(docs: DataFrame, max_texts: int = TRAINING_TEXTS, epochs: int = 4, seed: int = 7) -> LanguageModel:
+def train_language_id(docs: DataFrame, max_texts: int = TRAINING_TEXTS, epochs: int = 3, seed: int = 7) -> LanguageModel:
     """Learn the languages named in ``docs`` (``doc_id, text, lang``) from up to ``max_texts`` of its texts.
 
     Texts are chosen by a hash of their id.  A text's vector is the average of
@@ -142,9 +142,11 @@ def train_language_id(docs: DataFrame, max_texts: int = TRAINING_TEXTS, epochs:
             chosen = used[at : at + 32]
             bucket = np.concatenate([rows[i][0] for i in chosen])
             share = np.concatenate([rows[i][1] for i in chosen])[:, None]
-            text = np.repeat(np.arange(len(chosen)), [len(rows[i][0]) for i in chosen])
+            sizes = np.array([len(rows[i][0]) for i in chosen])
+            text = np.repeat(np.arange(len(chosen)), sizes)
             vectors = np.zeros((len(chosen), _WIDTH), np.float32)
-            np.add.at(vectors, text, embeddings[bucket] * share)
+            if len(bucket):
+                vectors[sizes > 0] = np.add.reduceat(embeddings[bucket] * share, (np.cumsum(sizes) - sizes)[sizes > 0])
             error = _softmax(vectors @ softmax + bias)
             error[np.arange(len(chosen)), target[chosen]] -= 1
             error = (error / len(chosen)).astype(np.float32)
