@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runscope.llm.components import connected_components
@@ -23,8 +23,11 @@ LEAST_PERCENT = 80
 BINS = 128
 BAND_ROWS = 4
 
-#: Documents of a bucket that its other documents are compared with in one round.
-HUBS = 16
+#: Documents of a family that one task compares with those outside its main group.
+BLOCK = 1024
+
+#: Shingles that a comparison holds as a matrix at a time.
+MATRIX_SHINGLES = 4096
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -98,6 +101,49 @@ def _confirm(words: int, least_percent: int):
     return confirm
 
 
+def _shingle_rows(words: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(1), words)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["id", "shingles"])
+
+    return rows
+
+
+def shared_counts(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of ``a`` shares with each of ``b``."""
+    values, column = np.unique(np.concatenate([*a, *b]), return_inverse=True)
+    row = np.repeat(np.arange(len(a) + len(b)), [len(x) for x in (*a, *b)])
+    out = np.zeros((len(a), len(b)), np.float32)
+    for start in range(0, len(values), MATRIX_SHINGLES):
+        here = (column >= start) & (column < start + MATRIX_SHINGLES)
+        has = np.zeros((len(a) + len(b), MATRIX_SHINGLES), np.float32)
+        has[row[here], column[here] - start] = 1
+        out += has[: len(a)] @ has[len(a) :].T
+    return out
+
+
+def _link_askers(least_percent: int):
+    """One link from each asking document to each group that it belongs with."""
+
+    def link(table: pa.Table) -> pa.Table:
+        asks = table["asks"].to_numpy()
+        ids, groups = table["id"].to_numpy(), table["group"].to_numpy()
+        sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+        asking, asked = np.flatnonzero(asks), np.flatnonzero(~asks)
+        if not len(asking) or not len(asked):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        shared = shared_counts([sets[i] for i in asking], [sets[i] for i in asked])
+        size = np.array([len(s) for s in sets])
+        a, b = np.nonzero(100 * shared >= least_percent * (size[asking][:, None] + size[asked] - shared))
+        a, b = asking[a], asked[b]
+        a, b = a[groups[a] != groups[b]], b[groups[a] != groups[b]]
+        _, first = np.unique(np.column_stack([a, groups[b]]), axis=0, return_index=True)
+        return pa.table({"a": ids[a[first]], "b": ids[b[first]]})
+
+    return link
+
+
 def near_documents(
     docs: DataFrame, words: int = SHINGLE_WORDS, least_percent: int = LEAST_PERCENT, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -105,11 +151,12 @@ def near_documents(
 
     Documents with equal sets collapse into the one of lowest id before any
     comparison.  The others meet in buckets of equal MinHash bands.  At first
-    each is compared only with the lowest id it meets, which joins large groups
-    of near copies by a star of links.  Buckets that still hold several groups
-    are then compared in rounds, a bounded number of their documents against the
-    rest at a time, until none is left that could join two groups.  Every link
-    is confirmed on the full sets.
+    each is compared only with the lowest id it meets, so links form stars and
+    their number stays below that of documents.  That joins most families of
+    near copies whole.  In a family that falls into several groups, every
+    document outside the largest group is then compared with all others of the
+    family, block by block, so no link between two documents that met is lost.
+    All links are decided on the full sets.
 
     Returns ``id_col, n_shingles, component_id`` (smallest id reachable by
     links, itself included) and ``kept`` (whether that is the document itself).
@@ -123,49 +170,32 @@ def near_documents(
     met = materialize(members.join(buckets, "bucket"))
     compared_texts = materialize(texts.join(broadcast_if_small(met.select("id").distinct(), 2_000_000), "id", "left_semi"))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return (
-            pairs.join(compared_texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(compared_texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b")
-            .mapInArrow(_confirm(words, least_percent), "a long, b long")
-        )
-
-    tried = materialize(met.groupBy(F.col("id").alias("a")).agg(F.min("hub").alias("b")).where("a <> b"))
-    links = materialize(confirmed(tried))
-    groups = connected_components(links)
-    first_hub = 0
-    while True:
-        placed = met.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-        open_buckets = (
-            placed.groupBy("bucket")
-            .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-            .where((F.col("low") < F.col("high")) & (F.col("n") > first_hub + 1))
-            .select("bucket")
-        )
-        ranked = materialize(
-            placed.join(open_buckets, "bucket").withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("id")) - 1)
-        )
-        hubs = ranked.where(F.col("rank").between(first_hub, first_hub + HUBS - 1)).select(
-            "bucket", F.col("id").alias("b"), F.col("component").alias("group_b")
-        )
-        pairs = (
-            ranked.join(hubs, "bucket")
-            .where((F.col("id") > F.col("b")) & (F.col("component") != F.col("group_b")))
-            .select(F.col("id").alias("a"), "b")
-            .distinct()
-            .join(tried, ["a", "b"], "left_anti")
-        )
-        pairs = materialize(pairs)
-        first_hub += HUBS
-        if pairs.limit(1).count():
-            tried = tried.union(pairs)
-            more = materialize(confirmed(pairs))
-            if more.limit(1).count():
-                links = links.union(more)
-                groups = connected_components(links)
-        if not ranked.where(F.col("rank") >= first_hub + 1).limit(1).count():
-            break
+    stars = met.groupBy(F.col("id").alias("a")).agg(F.min("hub").alias("b")).where("a <> b")
+    links = materialize(
+        stars.join(compared_texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(compared_texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+        .select("a", "b", "text_a", "text_b")
+        .mapInArrow(_confirm(words, least_percent), "a long, b long")
+    )
+    families = connected_components(met.select(F.col("id").alias("a"), F.col("hub").alias("b"))).withColumnRenamed("component", "family")
+    placed = materialize(families.join(connected_components(links), "id", "left").select("id", "family", F.coalesce("component", "id").alias("group")))
+    split = (
+        placed.groupBy("family", "group").count().groupBy("family")
+        .agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.sum("count").alias("n"), F.count("*").alias("groups"))
+        .where("groups > 1")
+        .select("family", "main", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    )
+    unsettled = materialize(placed.join(split, "family"))
+    shingles = compared_texts.join(unsettled.select("id"), "id").select("id", "text").mapInArrow(_shingle_rows(words), "id long, shingles binary")
+    own = F.struct(F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), F.lit(False).alias("asks"))
+    every = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(b.alias("block"), F.lit(True).alias("asks")))
+    more = (
+        unsettled.select("id", "family", "group", F.inline(F.when(F.col("group") == F.col("main"), F.array(own)).otherwise(F.concat(F.array(own), every))))
+        .join(shingles, "id")
+        .groupBy("family", "block")
+        .applyInArrow(_link_askers(least_percent), "a long, b long")
+    )
+    groups = connected_components(links.union(more))
     of_set = sets.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
     return signed.select("id", "size", "digest").join(of_set, "digest", "left").select(
