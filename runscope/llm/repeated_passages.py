@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runscope.llm.suffix_merge import repeated_suffixes
@@ -21,7 +21,7 @@ ANCHOR_BYTES = 32
 BLOCKS = (16, 1)
 
 #: Rows of positions that may be sent to every executor, in bytes; more are joined by a shuffle.
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 16 << 20
 
 _SEGMENTS = "id long, first int, last int, anchor int, core long, whole long"
 
@@ -125,16 +125,37 @@ def _sort_out(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     kinds = materialize(runs.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("id", "first", "last", "anchor")).alias("one")))
     cores = kinds.groupBy("core").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low < high").select("core")
-    settled = runs.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"]).select("id", "first", "last")
-    return settled, kinds.join(cores, "core", "left_semi").select("one.*")
+    return _repeated(runs, kinds.where("n > 1")), kinds.join(cores, "core", "left_semi").select("one.*")
 
 
-def _with_positions(texts: DataFrame, positions: DataFrame, how: str) -> DataFrame:
-    """Join positions, gathered by document, to its text; only positions of checked size are broadcast."""
-    fields = [c for c in positions.columns if c != "id"]
-    by_text = materialize(positions.groupBy("id").agg(F.collect_list(F.struct(*fields)).alias("positions")))
-    size = by_text.agg(F.sum(F.size("positions") * 4 * len(fields) + 40)).first()[0] or 0
-    return texts.join(F.broadcast(by_text) if size <= BROADCAST_BYTES else by_text, "id", how)
+def _repeated(runs: DataFrame, kinds: DataFrame) -> DataFrame:
+    return runs.join(kinds.select("core", "whole"), ["core", "whole"]).select("id", "first", "last")
+
+
+def _merge_spans(passage: int):
+    """One span for each stretch of text that a document's overlapping spans cover."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts, ends = [], []
+            for spans in batch.column(1):
+                first, last = (spans.values.field(k).to_numpy() for k in range(2))
+                order = np.argsort(first, kind="stable")
+                first, end = first[order], np.maximum.accumulate(last[order] + passage)
+                new = np.flatnonzero(np.append(True, first[1:] > end[:-1]))
+                starts.append(first[new])
+                ends.append(end[np.append(new[1:], len(end)) - 1])
+            lists = pa.list_(pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(starts, lists), pa.array(ends, lists)], ["id", "starts", "ends"])
+
+    return merge
+
+
+def _with_positions(texts: DataFrame, positions: DataFrame, size: Column, how: str) -> DataFrame:
+    """Join rows of positions, one for each document, to its text; only rows of checked size are broadcast."""
+    positions = materialize(positions)
+    n_bytes = positions.agg(F.sum(size * 4 + 40)).first()[0] or 0
+    return texts.join(F.broadcast(positions) if n_bytes <= BROADCAST_BYTES else positions, "id", how)
 
 
 def repeated_spans(docs: DataFrame, passage: int = PASSAGE_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -152,35 +173,29 @@ def repeated_spans(docs: DataFrame, passage: int = PASSAGE_BYTES, id_col: str =
     runs = materialize(anchored.join(F.broadcast(repeated) if size <= BROADCAST_BYTES else repeated, "suffix").drop("suffix"))
     spans, open_runs = _sort_out(runs)
     for block in BLOCKS:
-        with_text = _with_positions(texts, open_runs, "inner").select("id", "text", "positions")
-        settled, open_runs = _sort_out(materialize(with_text.mapInArrow(_cut_runs(passage, block), _SEGMENTS)))
+        by_text = open_runs.groupBy("id").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("runs"))
+        with_text = _with_positions(texts, by_text, 3 * F.size("runs"), "inner").select("id", "text", "runs")
+        runs = materialize(with_text.mapInArrow(_cut_runs(passage, block), _SEGMENTS))
+        if block > 1:
+            settled, open_runs = _sort_out(runs)
+        else:  # a single window is its own core, so none stays open
+            settled = _repeated(runs, runs.groupBy("core", "whole").count().where("count > 1"))
         spans = spans.union(settled)
     return spans
 
 
-def _remove(passage: int):
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text, positions in zip(batch.column(1), batch.column(2)):
-                data = (text.as_py() or "").encode()
-                kept, removed, spans, at = [], 0, 0, 0
-                if positions.is_valid:
-                    first, last = (positions.values.field(k).to_numpy() for k in range(2))
-                    order = np.argsort(first, kind="stable")
-                    first, end = first[order], np.maximum.accumulate(last[order] + passage)
-                    new = np.flatnonzero(np.append(True, first[1:] > end[:-1]))
-                    for a, b in zip(first[new].tolist(), end[np.append(new[1:], len(end)) - 1].tolist()):
-                        kept.append(data[at:a])
-                        removed, spans, at = removed + b - a, spans + 1, b
-                kept.append(data[at:])
-                rest = b"".join(kept)
-                rows.append((len(data), removed, spans, rest.decode("utf-8", "ignore"), hashlib.sha256(rest).hexdigest()))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
-            columns = zip(*rows) if rows else [()] * 5
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))], ["id", "n_bytes", "n_removed", "n_spans", "kept_text", "kept_sha256"])
-
-    return remove
+def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for text, starts, ends in zip(batch.column(1), batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+            data = text.as_py().encode()
+            starts, ends = starts or [], ends or []
+            rest = b"".join(data[a:b] for a, b in zip([0, *ends], [*starts, len(data)]))
+            rows.append((len(data), len(data) - len(rest), len(starts), rest.decode("utf-8", "ignore"), hashlib.sha256(rest).hexdigest()))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
+        columns = zip(*rows) if rows else [()] * 5
+        names = ["id", "n_bytes", "n_removed", "n_spans", "kept_text", "kept_sha256"]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))], names)
 
 
 def remove_repeated_passages(docs: DataFrame, passage: int = PASSAGE_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -197,5 +212,7 @@ def remove_repeated_passages(docs: DataFrame, passage: int = PASSAGE_BYTES, id_c
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     spans = repeated_spans(docs, passage, id_col, text_col)
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept_text string, kept_sha256 string"
-    cut = _with_positions(texts, spans, "left").select("id", "text", "positions").mapInArrow(_remove(passage), schema)
-    return cut.withColumnRenamed("id", id_col)
+    by_text = spans.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    merged = by_text.mapInArrow(_merge_spans(passage), "id long, starts array<int>, ends array<int>")
+    with_spans = _with_positions(texts, merged, 2 * F.size("starts"), "left").select("id", "text", "starts", "ends")
+    return with_spans.mapInArrow(_remove, schema).withColumnRenamed("id", id_col)
