@@ -42,6 +42,11 @@ _CARD_SCHEMA = T.StructType(
 )
 
 
+_FIELD = r'(?:"(?:[^"]++|"")*+"[^,\r\n]*+|[^,\r\n]*+)'
+#: The record after the header; a quoted field may hold line breaks.
+_SECOND_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\r?\n({_FIELD}(?:,{_FIELD})*+)"
+
+
 def _unquote(field: Column) -> Column:
     """Strip the surrounding quotes of a quoted CSV field and undouble inner quotes."""
     quoted = F.regexp_extract(field, r'(?s)^"(.*)"$', 1)
@@ -54,7 +59,7 @@ def read_status_updates(files: DataFrame) -> DataFrame:
     The header record is skipped unread; an absent field becomes 'Unknown',
     a present empty field stays ''.  Extra fields and records are ignored.
     """
-    record = F.get(F.split(F.col("content"), r"\r?\n", -1), 1)
+    record = F.regexp_extract("content", _SECOND_RECORD, 1)
     fields = F.when(
         record.isNotNull() & (record != ""), F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CSV_FIELD), 1)
     ).otherwise(F.array().cast("array<string>"))

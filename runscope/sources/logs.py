@@ -79,11 +79,15 @@ def scan_log_files(corpus: DataFrame, dialect, root: str) -> DataFrame:
 def text_lines(content: Column) -> Column:
     """File bytes -> array of lines.
 
-    Bytes are decoded as UTF-8 with invalid sequences dropped; the text is
+    Bytes are decoded as UTF-8 with invalid sequences dropped.  A replacement
+    character that the file itself holds is kept: it is set aside as a code
+    point that no text uses until the invalid ones are gone.  The text is
     split at CRLF, CR or LF, and an empty piece after a final line break is
     dropped (so an empty file has no lines).
     """
-    text = F.regexp_replace(F.make_valid_utf8(content.cast("string")), "\ufffd", "")
+    set_aside = F.replace(content.cast("string"), F.lit("\ufffd"), F.lit("\ufdd0"))
+    valid = F.replace(F.make_valid_utf8(set_aside), F.lit("\ufffd"), F.lit(""))
+    text = F.replace(valid, F.lit("\ufdd0"), F.lit("\ufffd"))
     pieces = F.split(text, LINE_BREAK, -1)
     return F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
 

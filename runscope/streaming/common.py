@@ -24,8 +24,12 @@ def file_stream(spark: SparkSession, source: str, schema, max_files: int | None
     return reader.parquet(source)
 
 
-def run_available(query: StreamingQuery, timeout_s: int = 3600) -> None:
-    """Wait for an ``availableNow`` stream to finish and surface its failure, if any."""
+def run_available(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait for an ``availableNow`` stream to finish and surface its failure, if any.
+
+    A backlog of any size may take as long as it needs; with ``timeout_s`` a
+    stream still running then is stopped.
+    """
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()

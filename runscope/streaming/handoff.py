@@ -1,7 +1,7 @@
 """Streaming hand-off: each arriving drop-folder batch gets clash-free names and a summary.
 
-Names given to copied files are kept in a reservation table, so later
-micro-batches (and a restarted stream) never reuse them.  Within a
+Names given to copied files stay taken for later micro-batches, which read them
+from the names written so far.  Within a
 micro-batch the family fold handles several batch ids in ascending order.
 """
 
@@ -17,19 +17,21 @@ from runscope.streaming.common import file_stream, run_available
 
 
 def _handoff_batch(spark: SparkSession, root: str, catalogue: DataFrame, folder_id: str, rows: DataFrame, bid: int) -> None:
-    out = f"{root}/names/batch={bid}"
-    if sinks.exists(spark, out):
-        return
+    """Name one micro-batch's files; a replay rewrites the same names.
+
+    The names taken so far are those that earlier micro-batches gave to copied
+    files, so a batch has no record besides its own names that could be lost.
+    """
     eligible = ho.scan_drop_folder(rows, keep_outcome=True)
-    taken = catalogue
-    reserved_path = f"{root}/reserved"
-    if sinks.exists(spark, reserved_path):
-        reserved = spark.read.parquet(reserved_path).select(F.lit(folder_id).alias("folder_id"), F.col("dest_name").alias("name"))
-        taken = catalogue.select("folder_id", "name").unionByName(reserved)
-    names = sinks.stage(ho.assign_unique_names(eligible, taken, folder_id), out)
-    sinks.stage(ho.transfer_summary(eligible), f"{root}/summaries/batch={bid}")
-    copied = names.join(eligible.where(F.col("copied")).select("batch_id", "path"), ["batch_id", "path"], "left_semi")
-    copied.select("dest_name").write.mode("append").parquet(reserved_path)
+    taken = catalogue.select("folder_id", "name")
+    if sinks.exists(spark, f"{root}/names"):
+        earlier = spark.read.parquet(f"{root}/names").where((F.col("batch") < bid) & F.col("copied"))
+        taken = taken.unionByName(earlier.select(F.lit(folder_id).alias("folder_id"), F.col("dest_name").alias("name")))
+    copied = eligible.where("copied").select("batch_id", "path").distinct().withColumn("copied", F.lit(True))
+    names = ho.assign_unique_names(eligible, taken, folder_id).join(copied, ["batch_id", "path"], "left")
+    names = names.withColumn("copied", F.coalesce("copied", F.lit(False)))
+    names.write.mode("overwrite").parquet(f"{root}/names/batch={bid}")
+    ho.transfer_summary(eligible).write.mode("overwrite").parquet(f"{root}/summaries/batch={bid}")
 
 
 def stream_file_handoff(

@@ -75,3 +75,13 @@ def test_response_summary_first_claim_is_final(spark):
     responses = spark.createDataFrame(rows, "message_id string, user_id string, action string, responded_at timestamp_ntz")
     got = {r["message_id"]: (r["claimed_by"], r["claimed_at"], r["declined_count"]) for r in stt.response_summary(responses).collect()}
     assert got == {"m1": ("u1", T(2025, 5, 1, 10, 5), 1), "m3": (None, None, 1)}
+
+
+def test_quoted_field_may_hold_a_line_break(spark):
+    # made-up status files
+    rows = [("a", "h1,h2\n1,\"two\nlines, \"\"x\"\"\",m,t,u\nignored", None), ("b", "h1,h2\r\n1,5\" tube,m\r\nmore", None), ("c", "only", None)]
+    files = spark.createDataFrame(rows, "path string, content string, modified_at timestamp")
+    found = {r.path: list(r)[1:6] for r in stt.read_status_updates(files).collect()}
+    assert found["a"] == ["1", 'two\nlines, "x"', "m", "t", "u"]
+    assert found["b"] == ["1", '5" tube', "m", "Unknown", "Unknown"]
+    assert found["c"] == ["Unknown"] * 5
