@@ -18,6 +18,9 @@ from runscope.llm.distinct_words import DistinctWords, PairMerges, copy_runs
 #: Split pattern published with the vocabulary: contractions, letters, digits, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Tokens whose bytes are copied in one step; copying takes some 24 bytes of memory for each byte.
+DECODED_AT_ONCE = 1 << 18
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The rank map of a ``.tiktoken`` file: base64 byte sequence and rank on each line."""
@@ -79,12 +82,12 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     if [ranks[t] for t in tokens] != list(range(len(tokens))):
         raise ValueError("ranks must number the tokens from 0 without gaps")
     pieces = b"".join(tokens)
-    lengths = np.array(list(map(len, tokens)))
+    lengths = np.array(list(map(len, tokens)), np.int32)
 
     @F.arrow_udf("binary")
     def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         source = np.frombuffer(pieces, np.uint8)
-        starts = np.cumsum(lengths) - lengths
+        starts = np.cumsum(lengths, dtype=np.int64) - lengths
         for rows in batches:
             sizes = rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             flat = rows.flatten()
@@ -93,10 +96,15 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
             if len(flat) and not 0 <= flat.min() <= flat.max() < len(lengths):
                 raise ValueError("a token id is outside the vocabulary")
             width = lengths[flat] * known
-            upto = np.concatenate([[0], np.cumsum(width)])[np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)]
-            if upto[-1] >= 1 << 31:
+            ends = np.zeros(len(flat) + 1, np.int64)
+            np.cumsum(width, out=ends[1:])
+            if ends[-1] >= 1 << 31:
                 raise ValueError("a batch decodes to 2 GB or more; lower spark.sql.execution.arrow.maxRecordsPerBatch")
-            body = copy_runs(source, starts[flat], width)
+            body = np.empty(ends[-1], np.uint8)
+            for a in range(0, len(flat), DECODED_AT_ONCE):
+                b = min(a + DECODED_AT_ONCE, len(flat))
+                body[ends[a] : ends[b]] = copy_runs(source, starts[flat[a:b]], width[a:b])
+            upto = ends[np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)]
             yield pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(upto.astype(np.int32)), pa.py_buffer(body)])
 
     return joined(ids)
