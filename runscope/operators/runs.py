@@ -138,34 +138,23 @@ def sessionise_runs(files: DataFrame, dialect=SESSION) -> DataFrame:
     def run_of(s: Column, k: Column) -> Column:
         nxt = F.coalesce(F.get(F.col("starts"), k + 1), F.col("n") + 1)
         close_off = F.array_position(F.slice(F.col("term"), s, nxt - s), True).cast("int")
-        return F.struct(
-            s.alias("s"),
-            nxt.alias("next"),
-            F.when(close_off > 0, s + close_off - 1).alias("close"),
-        )
+        # Only a run's own lines go on, so a file with many runs is copied once, not once a run.
+        own = F.slice(F.col("lines"), s, F.when(close_off > 0, close_off).otherwise(nxt - s))
+        return F.struct((close_off > 0).alias("closed"), (nxt == F.col("n") + 1).alias("last"), own.alias("lines"))
 
     runs = staged.select(
-        "path", "instrument", "lines", "n", F.posexplode(F.transform("starts", run_of)).alias("k", "r")
-    ).where(F.col("r.close").isNotNull() | (F.col("r.next") == F.col("n") + 1))
-    upto = F.coalesce(F.col("r.close"), F.col("n"))
-    start_ts = d.ts(F.get("lines", F.col("r.s") - 1))
-    closing = F.get("lines", F.col("r.close") - 1)
-    method = _first_non_null(
-        F.transform(F.slice("lines", F.col("r.s"), upto - F.col("r.s") + 1), lambda l: method_of(l, d))
-    )
+        "path", "instrument", F.posexplode(F.transform("starts", run_of)).alias("k", "r")
+    ).where(F.col("r.closed") | F.col("r.last"))
+    final = F.element_at("r.lines", -1)
     runs = _settle(
         runs,
         F.col("path"),
         (F.col("k") + 1).cast("int").alias("run_no"),
         F.col("instrument"),
-        start_ts.alias("start_time"),
-        F.when(F.col("r.close").isNotNull(), d.ts(closing)).otherwise(d.ts(F.get("lines", F.col("n") - 1))).alias(
-            "end_time"
-        ),
-        F.when(F.col("r.close").isNull(), "Incomplete").when(is_end(closing, d), "Complete").otherwise("Aborted").alias(
-            "status"
-        ),
-        method.alias("method"),
+        d.ts(F.get("r.lines", F.lit(0))).alias("start_time"),
+        d.ts(final).alias("end_time"),
+        F.when(~F.col("r.closed"), "Incomplete").when(is_end(final, d), "Complete").otherwise("Aborted").alias("status"),
+        _first_non_null(F.transform("r.lines", lambda l: method_of(l, d))).alias("method"),
     )
     return runs.select(
         "path",
