@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runscope.llm.text_bytes import letters_and_blanks, text_slices
+from runscope.llm.text_bytes import letters_and_blanks, limit_batches, text_slices
 
 UNDETERMINED = "und"
 
@@ -118,6 +118,7 @@ def train_language_id(docs: DataFrame, max_texts: int = TRAINING_TEXTS, epochs:
     answers misses, which becomes ``least_score`` (0.5 at most).  Rows without
     text or language are left out; without any the model knows no language.
     """
+    limit_batches(docs.sparkSession)
     table = (
         docs.where("text is not null and lang is not null")
         .select("lang", "text", F.xxhash64("doc_id").alias("h"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runscope.llm.components import connected_components
-from runscope.llm.text_bytes import PrefixHashes, lower_ascii, mix, text_slices, word_bounds
+from runscope.llm.text_bytes import PrefixHashes, limit_batches, lower_ascii, mix, text_slices, word_bounds
 from runscope.operators.joins import broadcast_if_small
 from runscope.sources.tables import materialize
 
@@ -162,6 +162,7 @@ def near_documents(
     links, itself included) and ``kept`` (whether that is the document itself).
     A null text or one without words has no shingles and links with nothing.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     signed = materialize(texts.mapInArrow(_signatures(words), "id long, size long, digest binary, bands array<long>"))
     sets = materialize(signed.where("size > 0").groupBy("digest").agg(F.min_by(F.struct("id", "bands"), "id").alias("first")).select("digest", "first.*"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runscope.llm.distinct_words import DistinctWords, PairMerges, copy_runs
-from runscope.llm.text_bytes import text_slices
+from runscope.llm.text_bytes import limit_batches, text_slices
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -155,6 +155,7 @@ def pack_documents(
     at least some thousand documents.  ``tokenizer_json`` must be a tokenizer
     that drops white space and never joins across it.
     """
+    limit_batches(docs.sparkSession)
     tokenizer = WordTokenizer(Path(tokenizer_json).read_text())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

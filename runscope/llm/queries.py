@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runscope.llm import byte_bpe, fingerprints, language_id, near_embeddings, near_texts, packing, repeated_passages, sharding, toxicity
+from runscope.llm.text_bytes import limit_batches
 from runscope.sources.tables import read_table
 
 
@@ -18,6 +19,7 @@ def tokenizer_file(name: str) -> str:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's byte-level BPE ids, as count and digest, with the digest of what they decode to."""
+    limit_batches(spark)
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
     ids = read_table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
     return ids.select(

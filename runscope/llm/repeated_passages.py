@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runscope.llm.suffix_merge import repeated_suffixes
-from runscope.llm.text_bytes import PrefixHashes, mix, text_slices
+from runscope.llm.text_bytes import PrefixHashes, limit_batches, mix, text_slices
 from runscope.sources.tables import materialize
 
 PASSAGE_BYTES = 400
@@ -166,6 +166,7 @@ def repeated_spans(docs: DataFrame, passage: int = PASSAGE_BYTES, id_col: str =
     then in blocks of 16 windows, then window by window, going on each time
     only with those still open.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     anchored = materialize(texts.mapInArrow(_anchored_runs(passage), _SEGMENTS + ", suffix binary"))
     repeated = materialize(repeated_suffixes(anchored, ANCHOR_BYTES))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runscope.llm.text_bytes import PrefixHashes, lower_ascii, text_slices, word_bounds
+from runscope.llm.text_bytes import PrefixHashes, limit_batches, lower_ascii, text_slices, word_bounds
 
 #: Labelled texts that training reads at most.
 TRAINING_TEXTS = 12_000
@@ -115,6 +115,7 @@ def train_toxicity(
     text and its swapped copy.  Null labels and null texts are left out.
     Without any labelled text every score is 0.5.
     """
+    limit_batches(docs.sparkSession)
     chosen = (
         labels.select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic"))
         .where("toxic in (0, 1) and id is not null")
