@@ -1,15 +1,19 @@
 """Whole jobs with their sinks: loads, cleaning, reports, exports and the nightly run.
 
-Every job reads the tables of ``tables_dir`` and writes only below a fresh
-workspace folder under the session's checkpoint folder (see
-``runscope.sources.tables.work_dir``).  The raw and tidy ledgers of the
-tables are seeded into that workspace once, and the job appends to the
-copies, so the input tables are never changed.  Each job returns what its
-sink received, read back from storage.
+Every job reads the tables of ``tables_dir`` and writes only below its
+workspace.  With ``workspace``, a shared folder that lasts between calls, a
+job goes on from what earlier calls left there: loads append only what is new,
+snapshots are replaced, and a dataset to be created must not exist yet.
+Without it a job gets a fresh folder below the session's checkpoint folder.
+
+A ledger is the table of ``tables_dir`` together with the rows that jobs added
+in the workspace, so no job copies or changes the tables.  Each job returns
+what its sink received, read back from storage.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,31 +45,38 @@ UTILISATION_DISPLAY = {
 TEXT_TIME = "yyyy-MM-dd HH:mm:ss"
 
 
+LEDGERS = {"run_ledger": lgr.RAW_COLUMNS, "tidy_ledger": lgr.TIDY_COLUMNS}
+
+
 @dataclass
 class Workspace:
-    """Folders of one job run: ledgers, staged batches and published datasets."""
+    """What jobs keep: rows added to the ledgers of ``tables_dir``, staged batches and published datasets."""
 
+    spark: SparkSession
     root: str
+    tables_dir: str
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    @property
-    def raw_ledger(self) -> str:
-        return self.path("raw_ledger")
-
-    @property
-    def tidy_ledger(self) -> str:
-        return self.path("tidy_ledger")
+    def ledger(self, name: str) -> DataFrame:
+        """The ledger table, where there is one, with the rows added in this workspace."""
+        table = f"{self.tables_dir.rstrip('/')}/{name}.parquet"
+        folders = [table] if sinks.path_exists(self.spark, table) else []
+        folders += sinks.finished_parts(self.spark, self.path(name)).values()
+        if not folders:
+            return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in LEDGERS[name]))
+        return self.spark.read.parquet(*folders)
 
 
-def open_workspace(spark: SparkSession, tables_dir: str, purpose: str) -> Workspace:
-    """A fresh workspace whose ledgers start as copies of the tables' ledgers."""
+def open_workspace(spark: SparkSession, tables_dir: str, purpose: str, workspace: str | None = None) -> Workspace:
+    """The lasting folder ``workspace``, or a fresh one named for ``purpose``."""
     prepare_session(spark)
-    ws = Workspace(work_dir(spark, purpose))
-    read_table(spark, tables_dir, "run_ledger").write.parquet(ws.raw_ledger)
-    read_table(spark, tables_dir, "tidy_ledger").write.parquet(ws.tidy_ledger)
-    return ws
+    return Workspace(spark, workspace.rstrip("/") if workspace else work_dir(spark, purpose), tables_dir)
+
+
+def _new_part() -> str:
+    return uuid.uuid4().hex[:12]
 
 
 def runs_as_ledger_text(runs: DataFrame) -> DataFrame:
@@ -122,13 +133,25 @@ def _parsed(spark: SparkSession, tables_dir: str, dialect) -> DataFrame:
     return rn.sessionise_runs(files, SESSION)
 
 
-def _load(spark: SparkSession, ws: Workspace, parsed: DataFrame, tag: str) -> DataFrame:
-    """Append parsed runs with new keys to the raw ledger; NULL keys go to rejects."""
+def load_runs(ws: Workspace, parsed: DataFrame, part: str) -> DataFrame:
+    """Append parsed runs with new keys to the raw ledger; NULL keys go to rejects.
+
+    ``part`` names the load: a load of the same name that finished is not repeated.
+    """
     rejects = parsed.where(F.col("filename").isNull())
-    sinks.stage(rejects.select(*rn.RUN_COLUMNS, F.lit("no run id").alias("reason")), ws.path(f"rejects_{tag}"))
+    sinks.write_part(rejects.select(*rn.RUN_COLUMNS, F.lit("no run id").alias("reason")), ws.path("run_rejects"), part)
     batch = runs_as_ledger_text(parsed.select(*rn.RUN_COLUMNS))
-    appended = sinks.append_new_keys(batch, ws.raw_ledger, ws.path(f"appended_{tag}"))
-    return ledger_text_as_runs(appended)
+    return ledger_text_as_runs(sinks.append_new_keys(batch, ws.ledger("run_ledger"), ws.path("run_ledger"), part))
+
+
+def _load_dialect(spark: SparkSession, tables_dir: str, dialect, ws: Workspace, archive: str | None) -> DataFrame:
+    part = _new_part()
+    appended = load_runs(ws, _parsed(spark, tables_dir, dialect), part)
+    if archive:
+        corpus = read_table(spark, tables_dir, "log_files")
+        parsed_files = lg.scan_log_files(corpus, dialect, LOG_ROOT).select("path").distinct()
+        sinks.write_part(corpus.join(parsed_files, "path", "left_semi"), archive.rstrip("/"), part)
+    return appended
 
 
 def new_runs(spark: SparkSession, tables_dir: str, dialect: str = "trace") -> DataFrame:
@@ -137,44 +160,59 @@ def new_runs(spark: SparkSession, tables_dir: str, dialect: str = "trace") -> Da
     return cl.new_runs(_parsed(spark, tables_dir, d), read_table(spark, tables_dir, "run_ledger"))
 
 
-def load_trace_runs(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
-    """Scan traces, summarise one run per file and append runs with new keys to the raw ledger."""
-    ws = ws or open_workspace(spark, tables_dir, "trace-load")
-    return _load(spark, ws, _parsed(spark, tables_dir, TRACE), "trace")
+def load_trace_runs(
+    spark: SparkSession, tables_dir: str, workspace: str | None = None, archive: str | None = None
+) -> DataFrame:
+    """Scan traces, summarise one run per file and append runs with new keys to the raw ledger.
+
+    With ``archive``, a folder outside the tables, the parsed files are kept there too.
+    """
+    ws = open_workspace(spark, tables_dir, "trace-load", workspace)
+    return _load_dialect(spark, tables_dir, TRACE, ws, archive)
+
 
+def load_session_runs(
+    spark: SparkSession, tables_dir: str, workspace: str | None = None, archive: str | None = None
+) -> DataFrame:
+    """Cut session logs into runs and append runs with new ids to the raw ledger.
 
-def load_session_runs(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
-    """Cut session logs into runs and append runs with new ids to the raw ledger."""
-    ws = ws or open_workspace(spark, tables_dir, "session-load")
-    return _load(spark, ws, _parsed(spark, tables_dir, SESSION), "session")
+    With ``archive``, a folder outside the tables, the parsed files are kept there too.
+    """
+    ws = open_workspace(spark, tables_dir, "session-load", workspace)
+    return _load_dialect(spark, tables_dir, SESSION, ws, archive)
 
 
-def append_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+def append_ledger(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """The raw ledger after appending the parsed traces with new keys (all existing rows kept)."""
-    ws = open_workspace(spark, tables_dir, "append")
-    _load(spark, ws, _parsed(spark, tables_dir, TRACE), "trace")
-    return spark.read.parquet(ws.raw_ledger)
+    ws = open_workspace(spark, tables_dir, "append", workspace)
+    load_runs(ws, _parsed(spark, tables_dir, TRACE), _new_part())
+    return ws.ledger("run_ledger")
 
 
 # ---------------------------------------------------------------- cleaning
 
 
-def _clean(spark: SparkSession, tables_dir: str, ws: Workspace, tag: str = "clean") -> dict[str, DataFrame]:
-    raw = spark.read.parquet(ws.raw_ledger)
-    tidy_text = spark.read.parquet(ws.tidy_ledger)
-    pending = sinks.stage(cl.pending_runs(raw, tidy_text), ws.path(f"pending_{tag}"))
-    rejects = sinks.stage(cl.tidy_rejects(pending), ws.path(f"tidy_rejects_{tag}"))
+def clean_runs(ws: Workspace, part: str) -> dict[str, DataFrame]:
+    """Clean the raw rows not yet in the tidy ledger and append them as ``part``.
+
+    Blank-status rows go to ``tidy_rejects`` with a reason, and ``clean_counts``
+    gets one row: how many rows were appended, dropped and rejected.
+    """
+    pending = sinks.write_part(cl.pending_runs(ws.ledger("run_ledger"), ws.ledger("tidy_ledger")), ws.path("pending"), part)
+    rejects = sinks.write_part(cl.tidy_rejects(pending), ws.path("tidy_rejects"), part)
     dropped = cl.dropped_rows(pending)
-    tidy = cl.tidy_runs(pending, read_table(spark, tables_dir, "method_taxonomy"))
-    staged = sinks.stage(tidy, ws.path(f"tidy_batch_{tag}"))
-    tidy_as_ledger_text(staged).write.mode("append").parquet(ws.tidy_ledger)
-    return {"appended": staged, "rejects": rejects, "dropped": dropped, "pending": pending}
+    tidy = cl.tidy_runs(pending, read_table(ws.spark, ws.tables_dir, "method_taxonomy"))
+    tidy = sinks.write_part(tidy, ws.path("tidy_batches"), part)
+    counts = {f"rows_{k}": v.select(F.count(F.lit(1))).scalar() for k, v in [("appended", tidy), ("dropped", dropped), ("rejected", rejects)]}
+    sinks.write_part(_single_row(ws.spark, **counts), ws.path("clean_counts"), part)
+    # Last, as these rows mark the raw ones as cleaned.
+    sinks.write_part(tidy_as_ledger_text(tidy), ws.path("tidy_ledger"), part)
+    return {"appended": tidy, "rejects": rejects, "dropped": dropped}
 
 
-def clean_run_ledger(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
+def clean_run_ledger(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Clean raw rows not yet in the tidy ledger and append them; returns the appended rows."""
-    ws = ws or open_workspace(spark, tables_dir, "clean")
-    return _clean(spark, tables_dir, ws)["appended"]
+    return clean_runs(open_workspace(spark, tables_dir, "clean", workspace), _new_part())["appended"]
 
 
 def read_typed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,47 +232,54 @@ def _utilisation_report(tidy_text: DataFrame, days: int = 40) -> DataFrame:
     return ut.exclude_weekends(ut.hourly_utilisation(ut.valid_intervals(lgr.read_typed_csv(tidy_text)), days))
 
 
-def _refresh(spark: SparkSession, ws: Workspace, csv: bool = False) -> DataFrame:
-    report = _utilisation_report(spark.read.parquet(ws.tidy_ledger))
+def refresh_report(ws: Workspace, csv: bool = False) -> DataFrame:
+    """Publish the utilisation report of the workspace's tidy ledger, as CSV with display headers too if asked."""
+    report = _utilisation_report(ws.ledger("tidy_ledger"))
     published = sinks.export_snapshot(report, ws.path("utilisation"), "replace", order_by=["instrument", "hour_start"])
     if csv:
-        sinks.write_display_csv(published, ws.path("utilisation_csv"), UTILISATION_DISPLAY)
+        version = sinks.latest_version(ws.spark, ws.path("utilisation"))
+        sinks.write_display_csv(published, ws.path(f"utilisation_csv/{version}"), UTILISATION_DISPLAY)
     return published
 
 
-def refresh_utilisation_report(spark: SparkSession, tables_dir: str, csv: bool = True) -> DataFrame:
+def refresh_utilisation_report(
+    spark: SparkSession, tables_dir: str, csv: bool = True, workspace: str | None = None
+) -> DataFrame:
     """Weekday hourly utilisation over the last 40 days, published as a replaced snapshot."""
-    ws = Workspace(work_dir(prepare_session(spark), "utilisation"))
-    report = _utilisation_report(read_table(spark, tables_dir, "tidy_ledger"))
-    published = sinks.export_snapshot(report, ws.path("utilisation"), "replace", order_by=["instrument", "hour_start"])
-    if csv:
-        sinks.write_display_csv(published, ws.path("utilisation_csv"), UTILISATION_DISPLAY)
-    return published
+    return refresh_report(open_workspace(spark, tables_dir, "utilisation", workspace), csv)
 
 
-def export_snapshot(spark: SparkSession, tables_dir: str, mode: str = "replace") -> DataFrame:
-    """Hourly utilisation published as a typed dataset and read back."""
-    ws = Workspace(work_dir(prepare_session(spark), "snapshot"))
-    tidy = lgr.read_typed_csv(read_table(spark, tables_dir, "tidy_ledger"))
+def export_snapshot(
+    spark: SparkSession, tables_dir: str, mode: str = "replace", workspace: str | None = None
+) -> DataFrame:
+    """Hourly utilisation published as a typed dataset and read back; mode 'create' refuses to replace one."""
+    ws = open_workspace(spark, tables_dir, "snapshot", workspace)
+    tidy = lgr.read_typed_csv(ws.ledger("tidy_ledger"))
     return sinks.export_snapshot(ut.hourly_utilisation(ut.valid_intervals(tidy)), ws.path("hourly_utilisation"), mode)
 
 
-def _stale(spark: SparkSession, tables_dir: str, tidy_text: DataFrame, ws: Workspace, as_of: str, stale_days: int):
-    members = st.roster(read_table(spark, tables_dir, "instruments"), read_table(spark, tables_dir, "log_files"), LOG_ROOT)
-    stale = sinks.stage(st.stale_instruments(members, st.last_seen(tidy_text), as_of, stale_days), ws.path("stale"))
+def report_stale(ws: Workspace, as_of: str = DEFAULT_AS_OF, stale_days: int = st.DEFAULT_STALE_DAYS) -> DataFrame:
+    """Publish the roster instruments silent for over ``stale_days`` days and their warning report."""
+    logs = read_table(ws.spark, ws.tables_dir, "log_files")
+    members = st.roster(read_table(ws.spark, ws.tables_dir, "instruments"), logs, LOG_ROOT)
+    last = st.last_seen(ws.ledger("tidy_ledger"))
+    stale = sinks.export_snapshot(st.stale_instruments(members, last, as_of, stale_days), ws.path("stale"))
     sinks.write_report(stale, ws.path("stale_report"), st.REPORT_TITLE.format(days=stale_days), "instrument")
     return stale
 
 
 def stale_instrument_report(
-    spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, stale_days: int = st.DEFAULT_STALE_DAYS
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: str = DEFAULT_AS_OF,
+    stale_days: int = st.DEFAULT_STALE_DAYS,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Roster instruments silent for over ``stale_days`` days, with the warning report written."""
-    ws = Workspace(work_dir(prepare_session(spark), "stale"))
-    return _stale(spark, tables_dir, read_table(spark, tables_dir, "tidy_ledger"), ws, as_of, stale_days)
+    return report_stale(open_workspace(spark, tables_dir, "stale", workspace), as_of, stale_days)
 
 
-def _export_tidy(spark: SparkSession, tidy_text: DataFrame, ws: Workspace, strict: bool, mode: str) -> DataFrame:
+def _export_tidy(tidy_text: DataFrame, ws: Workspace, strict: bool, mode: str) -> DataFrame:
     violations = sinks.stage(lgr.validate_table(tidy_text), ws.path("violations"))
     if strict and violations.limit(1).count() > 0:
         raise ValueError(f"tidy ledger has type violations; see {ws.path('violations')}")
@@ -243,10 +288,12 @@ def _export_tidy(spark: SparkSession, tidy_text: DataFrame, ws: Workspace, stric
     return sinks.export_snapshot(lgr.read_typed_csv(clean), ws.path("tidy_runs_export"), mode)
 
 
-def export_tidy_runs(spark: SparkSession, tables_dir: str, strict: bool = False, mode: str = "replace") -> DataFrame:
+def export_tidy_runs(
+    spark: SparkSession, tables_dir: str, strict: bool = False, mode: str = "replace", workspace: str | None = None
+) -> DataFrame:
     """Validate the tidy ledger and publish its valid rows as a typed dataset."""
-    ws = Workspace(work_dir(prepare_session(spark), "export"))
-    return _export_tidy(spark, read_table(spark, tables_dir, "tidy_ledger"), ws, strict, mode)
+    ws = open_workspace(spark, tables_dir, "export", workspace)
+    return _export_tidy(ws.ledger("tidy_ledger"), ws, strict, mode)
 
 
 # ---------------------------------------------------------------- nightly run
@@ -261,11 +308,11 @@ def _run_loads(spark: SparkSession, tables_dir: str, ws: Workspace) -> dict:
     traces = sinks.stage(_parsed(spark, tables_dir, TRACE).select("path", *rn.RUN_COLUMNS), ws.path("parsed_trace"))
     sessions = sinks.stage(_parsed(spark, tables_dir, SESSION).select("path", *rn.RUN_COLUMNS), ws.path("parsed_session"))
     parsed = traces.unionByName(sessions)
-    trace_new = _load(spark, ws, traces, "trace")
-    session_new = _load(spark, ws, sessions, "session")
+    trace_new = load_runs(ws, traces, _new_part())
+    session_new = load_runs(ws, sessions, _new_part())
     appended = trace_new.unionByName(session_new)
-    cleaned = _clean(spark, tables_dir, ws)
-    report = _refresh(spark, ws)
+    cleaned = clean_runs(ws, _new_part())
+    report = refresh_report(ws)
     low = F.lower(F.col("path"))
     found = corpus.where(low.endswith(".trc") | low.endswith(".log"))
     parsed_files = lg.scan_log_files(corpus, TRACE, LOG_ROOT).unionByName(lg.scan_log_files(corpus, SESSION, LOG_ROOT))
@@ -286,63 +333,99 @@ def _run_loads(spark: SparkSession, tables_dir: str, ws: Workspace) -> dict:
     return counts
 
 
-def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_audit(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Counters of one load of both dialects, followed by cleaning and the utilisation refresh."""
-    ws = open_workspace(spark, tables_dir, "audit")
+    ws = open_workspace(spark, tables_dir, "audit", workspace)
     audit = _single_row(spark, **_run_loads(spark, tables_dir, ws))
     return sinks.stage(audit, ws.path("audit"))
 
 
 def nightly_log_analysis(
-    spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, strict_export: bool = False
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: str = DEFAULT_AS_OF,
+    strict_export: bool = False,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Load both dialects, clean, refresh utilisation, export the tidy runs, check staleness.
 
     Steps run in order on the ledgers left by the step before; a failing step
     raises and stops the run.  Returns the load counters.
     """
-    ws = open_workspace(spark, tables_dir, "nightly")
+    ws = open_workspace(spark, tables_dir, "nightly", workspace)
     counts = _run_loads(spark, tables_dir, ws)
     audit = sinks.stage(_single_row(spark, **counts), ws.path("audit"))
-    tidy_text = spark.read.parquet(ws.tidy_ledger)
-    _export_tidy(spark, tidy_text, ws, strict_export, "replace")
-    _stale(spark, tables_dir, tidy_text, ws, as_of, st.DEFAULT_STALE_DAYS)
+    _export_tidy(ws.ledger("tidy_ledger"), ws, strict_export, "replace")
+    report_stale(ws, as_of)
     return audit
 
 
 # ---------------------------------------------------------------- status, liveness, hand-off jobs
 
 
-def live_status_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+def log_status_runs(ws: Workspace, updates: DataFrame, part: str) -> None:
+    """Append the run log of updates that it does not hold yet, once each."""
+    logged = sinks.read_parts(ws.spark, ws.path("status_run_log"), "path string").select("path")
+    sinks.write_part(stt.status_run_log(updates).distinct().join(logged, "path", "left_anti"), ws.path("status_run_log"), part)
+
+
+def live_status_board(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Newest enriched status per instrument (published), superseded cards and the run log."""
-    ws = Workspace(work_dir(prepare_session(spark), "status-board"))
+    ws = open_workspace(spark, tables_dir, "status-board", workspace)
     updates = sinks.stage(stt.read_status_updates(read_table(spark, tables_dir, "status_files")), ws.path("updates"))
     board = stt.enrich_status(stt.latest_status(updates), read_table(spark, tables_dir, "instruments"))
     published = sinks.export_snapshot(board, ws.path("latest_status"), "replace")
-    sinks.stage(stt.superseded_messages(read_table(spark, tables_dir, "chat_messages"), published), ws.path("superseded"))
-    stt.status_run_log(updates).write.mode("append").parquet(ws.path("status_run_log"))
+    cards = stt.superseded_messages(read_table(spark, tables_dir, "chat_messages"), published)
+    sinks.export_snapshot(cards, ws.path("superseded"), "replace")
+    # Last, as these rows mark the updates as consumed.
+    log_status_runs(ws, updates, _new_part())
     return published
 
 
-def liveness_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def liveness_dashboard(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Each script's colour history and first start (published), with outage alerts and status bars."""
-    ws = Workspace(work_dir(prepare_session(spark), "liveness"))
+    ws = open_workspace(spark, tables_dir, "liveness", workspace)
     detected = lv.detect_scripts(read_table(spark, tables_dir, "processes"))
     beats = sinks.stage(lv.heartbeat_status(read_table(spark, tables_dir, "polls"), detected), ws.path("heartbeat"))
-    sinks.stage(lv.outage_alerts(beats), ws.path("outage_alerts"))
+    sinks.export_snapshot(lv.outage_alerts(beats), ws.path("outage_alerts"), "replace")
     sinks.export_snapshot(lv.throttled_history(beats), ws.path("status_bars"), "replace")
     return sinks.export_snapshot(lv.status_history(beats), ws.path("dashboard"), "replace")
 
 
-def drop_folder_handoff(spark: SparkSession, tables_dir: str, folder_id: str = ho.DEFAULT_FOLDER) -> DataFrame:
-    """Destination names for every batch, the copy manifest and per-batch summaries."""
-    ws = Workspace(work_dir(prepare_session(spark), "handoff"))
-    eligible = ho.scan_drop_folder(read_table(spark, tables_dir, "dropped_files"), keep_outcome=True)
-    names = sinks.stage(
-        ho.assign_unique_names(eligible, read_table(spark, tables_dir, "drive_catalogue"), folder_id), ws.path("names")
+NAMED_FILES = "batch_id bigint, path string, filename string, dest_name string, copied boolean"
+
+
+def hand_off(ws: Workspace, dropped: DataFrame, folder_id: str, part: str) -> None:
+    """Name the files of new drop-folder batches and write their summaries and failures as ``part``.
+
+    Names that earlier parts gave to copied files stay taken.  A file that was
+    not copied is listed in ``retry``; it stays in the drop folder and is named
+    anew in the next batch that lists it.
+    """
+    named = sinks.read_parts(ws.spark, ws.path("names"), NAMED_FILES)
+    done = named.select(F.col("batch_id").alias("done_batch"), F.col("path").alias("done_path"))
+    same = F.col("batch_id").eqNullSafe(F.col("done_batch")) & F.col("path").eqNullSafe(F.col("done_path"))
+    eligible = ho.scan_drop_folder(dropped, keep_outcome=True).join(done, same, "left_anti")
+    taken = read_table(ws.spark, ws.tables_dir, "drive_catalogue").select("folder_id", "name").unionByName(
+        named.where("copied").select(F.lit(folder_id).alias("folder_id"), F.col("dest_name").alias("name"))
     )
-    manifest = names.join(eligible.select("batch_id", "path", "copied", "archived"), ["batch_id", "path"])
-    sinks.stage(manifest.where(F.col("copied")), ws.path("copies"))
-    sinks.stage(ho.transfer_summary(eligible), ws.path("summaries"))
-    sinks.stage(ho.failed_transfers(eligible), ws.path("retry"))
-    return names
+    copied = eligible.where("copied").select("batch_id", "path").distinct().withColumn("copied", F.lit(True))
+    names = ho.assign_unique_names(eligible, taken, folder_id).join(copied, ["batch_id", "path"], "left")
+    sinks.write_part(ho.transfer_summary(eligible), ws.path("summaries"), part)
+    sinks.write_part(ho.failed_transfers(eligible), ws.path("retry"), part)
+    # Last, as these rows mark the files as handed off.
+    sinks.write_part(names.withColumn("copied", F.coalesce("copied", F.lit(False))), ws.path("names"), part)
+
+
+def assigned_names(ws: Workspace) -> DataFrame:
+    """Every name given in the workspace so far."""
+    return sinks.read_parts(ws.spark, ws.path("names"), NAMED_FILES).select("batch_id", "path", "filename", "dest_name")
+
+
+def drop_folder_handoff(
+    spark: SparkSession, tables_dir: str, folder_id: str = ho.DEFAULT_FOLDER, workspace: str | None = None
+) -> DataFrame:
+    """Destination names for every batch, with per-batch summaries and the files to retry."""
+    ws = open_workspace(spark, tables_dir, "handoff", workspace)
+    hand_off(ws, read_table(spark, tables_dir, "dropped_files"), folder_id, _new_part())
+    return assigned_names(ws)

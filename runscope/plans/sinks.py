@@ -49,21 +49,47 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def append_new_keys(batch: DataFrame, ledger_path: str, staging_path: str, key: str = "filename") -> DataFrame:
-    """Append batch rows whose key is non-NULL and not yet in the ledger; return the appended rows.
+def finished_parts(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folder of every part of the dataset at ``path`` whose write finished, by part name."""
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    folders = sorted(status.getPath().getParent().toString() for status in found)
+    return {folder.rsplit("/", 1)[-1].split("~")[0]: folder for folder in folders}
+
+
+def write_part(df: DataFrame, path: str, part: str) -> DataFrame:
+    """Add ``df`` to the dataset at ``path`` as ``part`` and return it read back.
+
+    A part is written once: where a finished one of that name is there, such as
+    when a stream's batch runs again after a failure, that one is returned and
+    ``df`` is not computed.  What a failed write left is neither read nor changed.
+    """
+    spark = df.sparkSession
+    folder = finished_parts(spark, path).get(part)
+    if folder is None:
+        folder = f"{path}/{part}"
+        if path_exists(spark, folder):
+            folder = f"{folder}~{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All finished parts of the dataset at ``path``; no rows of ``schema`` where there are none."""
+    folders = finished_parts(spark, path).values()
+    return spark.read.parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def append_new_keys(batch: DataFrame, ledger: DataFrame, path: str, part: str, key: str = "filename") -> DataFrame:
+    """Write the batch rows whose key is non-NULL and not in ``ledger`` as a part of ``path``; return them.
 
-    The ledger is created on first use.  Existing rows are never touched, and
-    appending the same batch again adds nothing.  Rows repeated inside the
-    batch are all appended.
+    Existing rows are never touched, and appending the same batch again adds
+    nothing.  Rows repeated inside the batch are all appended.
     """
-    spark = batch.sparkSession
-    fresh = batch.where(F.col(key).isNotNull())
-    if exists(spark, ledger_path):
-        keys = spark.read.parquet(ledger_path).where(F.col(key).isNotNull()).select(key).distinct()
-        fresh = fresh.join(keys, key, "left_anti").select(*batch.columns)
-    staged = stage(fresh, staging_path)
-    staged.write.mode("append").parquet(ledger_path)
-    return staged
+    keys = ledger.where(F.col(key).isNotNull()).select(key).distinct()
+    fresh = batch.where(F.col(key).isNotNull()).join(keys, key, "left_anti").select(*batch.columns)
+    return write_part(fresh, path, part)
 
 
 def _version_folders(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
@@ -125,7 +151,7 @@ def export_snapshot(df: DataFrame, path: str, mode: str = "replace", order_by: l
 
 
 def write_display_csv(df: DataFrame, path: str, headers: dict[str, str]) -> None:
-    """Write ``df`` as CSV with display headers (one file per task, create only)."""
+    """Write ``df`` as CSV with display headers to a new folder (one file per task)."""
     df.select(*[F.col(c).alias(headers.get(c, c)) for c in df.columns]).write.mode("errorifexists").option(
         "header", "true"
     ).csv(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -36,3 +37,21 @@ def run_available(query: StreamingQuery, timeout_s: int | None = None) -> None:
         raise TimeoutError("stream did not finish in time")
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def run_batches(
+    stream: DataFrame, checkpoint: str, batch: Callable[[DataFrame, str], None], timeout_s: int | None = None
+) -> None:
+    """Give everything that has arrived to ``batch(rows, part)``, micro-batch by micro-batch.
+
+    ``part`` names the micro-batch and is the same when it runs again after a
+    failure.  A later call with the same ``checkpoint`` folder goes on where this
+    one ended.
+    """
+    query = (
+        stream.writeStream.foreachBatch(lambda rows, number: batch(rows, f"batch-{number}"))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_available(query, timeout_s)

@@ -1,55 +1,33 @@
 """Streaming hand-off: each arriving drop-folder batch gets clash-free names and a summary.
 
 Names given to copied files stay taken for later micro-batches, which read them
-from the names written so far.  Within a
-micro-batch the family fold handles several batch ids in ascending order.
+from the names written so far.  Within a micro-batch the family fold handles
+several batch ids in ascending order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from runscope.operators import handoff as ho
-from runscope.plans import sinks
-from runscope.sources.tables import prepare_session, read_table, work_dir
-from runscope.streaming.common import file_stream, run_available
-
-
-def _handoff_batch(spark: SparkSession, root: str, catalogue: DataFrame, folder_id: str, rows: DataFrame, bid: int) -> None:
-    """Name one micro-batch's files; a replay rewrites the same names.
-
-    The names taken so far are those that earlier micro-batches gave to copied
-    files, so a batch has no record besides its own names that could be lost.
-    """
-    eligible = ho.scan_drop_folder(rows, keep_outcome=True)
-    taken = catalogue.select("folder_id", "name")
-    if sinks.exists(spark, f"{root}/names"):
-        earlier = spark.read.parquet(f"{root}/names").where((F.col("batch") < bid) & F.col("copied"))
-        taken = taken.unionByName(earlier.select(F.lit(folder_id).alias("folder_id"), F.col("dest_name").alias("name")))
-    copied = eligible.where("copied").select("batch_id", "path").distinct().withColumn("copied", F.lit(True))
-    names = ho.assign_unique_names(eligible, taken, folder_id).join(copied, ["batch_id", "path"], "left")
-    names = names.withColumn("copied", F.coalesce("copied", F.lit(False)))
-    names.write.mode("overwrite").parquet(f"{root}/names/batch={bid}")
-    ho.transfer_summary(eligible).write.mode("overwrite").parquet(f"{root}/summaries/batch={bid}")
+from runscope.plans import jobs
+from runscope.sources.tables import read_table
+from runscope.streaming.common import file_stream, run_batches
 
 
 def stream_file_handoff(
-    spark: SparkSession, tables_dir: str, folder_id: str = ho.DEFAULT_FOLDER, max_files: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    folder_id: str = ho.DEFAULT_FOLDER,
+    max_files: int | None = None,
+    workspace: str | None = None,
 ) -> DataFrame:
-    """Assign destination names batch by batch as drop-folder listings arrive; returns all names."""
-    prepare_session(spark)
-    root = work_dir(spark, "handoff-stream")
-    catalogue = read_table(spark, tables_dir, "drive_catalogue")
+    """Assign destination names batch by batch as drop-folder listings arrive; returns all names.
+
+    With ``workspace`` a later call goes on with the listings that arrived since.
+    """
+    ws = jobs.open_workspace(spark, tables_dir, "handoff-stream", workspace)
     schema = read_table(spark, tables_dir, "dropped_files").schema
     stream = file_stream(spark, f"{tables_dir.rstrip('/')}/dropped_files.parquet", schema, max_files)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, bid: _handoff_batch(spark, root, catalogue, folder_id, df, bid))
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
-    if not sinks.exists(spark, f"{root}/names"):
-        return spark.createDataFrame([], "batch_id bigint, path string, filename string, dest_name string")
-    return spark.read.parquet(f"{root}/names").select("batch_id", "path", "filename", "dest_name")
+    run_batches(stream, ws.path("handoff_stream_checkpoint"), lambda rows, part: jobs.hand_off(ws, rows, folder_id, part))
+    return jobs.assigned_names(ws)

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from runscope.operators import liveness as lv
-from runscope.plans import sinks
-from runscope.sources.tables import prepare_session, read_table, work_dir
-from runscope.streaming.common import file_stream, run_available
+from runscope.plans import jobs, sinks
+from runscope.sources.tables import read_table
+from runscope.streaming.common import file_stream, run_batches
 
 OUTPUT_SCHEMA = (
     "kind string, host string, script string, poll_ts timestamp_ntz, "
@@ -37,17 +37,14 @@ def _advance(host: str, events: pd.DataFrame, state: dict) -> tuple[list[dict],
     scripts: dict = state.get("scripts", {})
     alerts = []
     polls = sorted(set(events["poll_ts"]))
+    by_poll: dict = {}
     seen = events[events["script"].notna()]
-    by_poll = {ts: grp for ts, grp in seen.groupby("poll_ts")}
+    for ts, name, pid, created in zip(seen["poll_ts"], seen["script"], seen["pid"], seen["create_time"]):
+        by_poll.setdefault(ts, {})[name] = (int(pid), created)
     for ts in polls:
         if last_poll is not None and ts <= last_poll:
             continue
-        here = by_poll.get(ts)
-        present = {}
-        if here is not None:
-            # Several processes of one script: the highest pid wins.
-            for _, r in here.sort_values("pid").iterrows():
-                present[r["script"]] = (int(r["pid"]), r["create_time"])
+        present = by_poll.get(ts, {})
         for name, (pid, created) in present.items():
             if name not in scripts:
                 scripts[name] = {"first_start": str(created), "present": None, "pid": None, "at": None, "history": []}
@@ -67,9 +64,15 @@ def _advance(host: str, events: pd.DataFrame, state: dict) -> tuple[list[dict],
     return alerts, {"last_poll": str(last_poll) if last_poll is not None else None, "scripts": scripts}
 
 
+def _highest_pids(events: pd.DataFrame) -> pd.DataFrame:
+    """One row per poll and script: of several processes of one script, that with the highest pid."""
+    return events.sort_values("pid").drop_duplicates(["poll_ts", "script"], keep="last")
+
+
 def _per_host(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     host = key[0]
-    events = pd.concat(list(frames), ignore_index=True)
+    events = pd.concat([_highest_pids(frame) for frame in frames], ignore_index=True)
+    events = _highest_pids(events)
     saved = {}
     if state.exists:
         last_poll, scripts = state.get
@@ -105,50 +108,54 @@ def _events(spark: SparkSession, tables_dir: str, max_files: int | None) -> Data
     return empty.unionByName(detected)
 
 
-def _sink(spark: SparkSession, root: str, out: DataFrame, bid: int) -> None:
-    # A replayed batch brings the same rows (the state is read back from the
-    # checkpoint of the batch before), so each output is keyed by batch id
-    # and overwritten: a replay rewrites what a failed attempt left.
-    staged = sinks.stage(out, f"{root}/batches/batch={bid}")
-    staged.where(F.col("kind") == "alert").select(
-        "host", "script", F.col("poll_ts").alias("offline_at"), "last_seen_at", "last_pid"
-    ).write.mode("overwrite").parquet(f"{root}/alerts/batch={bid}")
-    history = staged.where(F.col("kind") == "history").select("host", "script", "history", "first_start", "poll_ts")
-    current = sinks.read_snapshot(spark, f"{root}/dashboard") if sinks.latest_version(spark, f"{root}/dashboard") else None
-    merged = history if current is None else current.unionByName(history)
+ALERT_COLUMNS = "host string, script string, offline_at timestamp_ntz, last_seen_at timestamp_ntz, last_pid bigint"
+
+
+def _sink(ws: jobs.Workspace, out: DataFrame, part: str) -> None:
+    """Write a micro-batch's alerts and fold its histories into the dashboard; a replay changes nothing."""
+    staged = sinks.write_part(out, ws.path("liveness_batches"), part)
+    alerts = staged.where(F.col("kind") == "alert")
+    sinks.write_part(
+        alerts.select("host", "script", F.col("poll_ts").alias("offline_at"), "last_seen_at", "last_pid"),
+        ws.path("liveness_alerts"),
+        part,
+    )
+    merged = staged.where(F.col("kind") == "history").select("host", "script", "history", "first_start", "poll_ts")
+    board = ws.path("liveness_board")
+    if sinks.latest_version(ws.spark, board):
+        merged = sinks.read_snapshot(ws.spark, board).unionByName(merged)
     newest = merged.groupBy("host", "script").agg(
         F.max_by(F.struct("history", "first_start", "poll_ts"), "poll_ts").alias("h")
     ).select("host", "script", "h.history", "h.first_start", "h.poll_ts")
-    sinks.export_snapshot(newest, f"{root}/dashboard", "replace")
+    sinks.export_snapshot(newest, board, "replace")
 
 
-def _run(spark: SparkSession, tables_dir: str, max_files: int | None) -> str:
-    prepare_session(spark)
-    root = work_dir(spark, "liveness-stream")
+def _run(spark: SparkSession, tables_dir: str, max_files: int | None, workspace: str | None) -> jobs.Workspace:
+    ws = jobs.open_workspace(spark, tables_dir, "liveness-stream", workspace)
     out = _events(spark, tables_dir, max_files).groupBy("host").applyInPandasWithState(
         _per_host, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    query = (
-        out.writeStream.foreachBatch(lambda df, bid: _sink(spark, root, df, bid))
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
-    return root
+    run_batches(out, ws.path("liveness_stream_checkpoint"), lambda rows, part: _sink(ws, rows, part))
+    return ws
+
+
+def stream_liveness(
+    spark: SparkSession, tables_dir: str, max_files: int | None = None, workspace: str | None = None
+) -> DataFrame:
+    """Each script's latest colour history and first start, kept current as polls arrive.
 
+    With ``workspace`` a later call goes on from each host's last poll.
+    """
+    ws = _run(spark, tables_dir, max_files, workspace)
+    return sinks.read_snapshot(spark, ws.path("liveness_board")).select("host", "script", "history", "first_start")
 
-def stream_liveness(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
-    """Each script's latest colour history and first start, kept current as polls arrive."""
-    root = _run(spark, tables_dir, max_files)
-    return sinks.read_snapshot(spark, f"{root}/dashboard").select("host", "script", "history", "first_start")
 
+def stream_outage_alerts(
+    spark: SparkSession, tables_dir: str, max_files: int | None = None, workspace: str | None = None
+) -> DataFrame:
+    """One alert per script outage, appended as polls arrive.
 
-def stream_outage_alerts(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
-    """One alert per script outage, appended as polls arrive."""
-    root = _run(spark, tables_dir, max_files)
-    if not sinks.exists(spark, f"{root}/alerts"):
-        return spark.createDataFrame(
-            [], "host string, script string, offline_at timestamp_ntz, last_seen_at timestamp_ntz, last_pid bigint"
-        )
-    return spark.read.parquet(f"{root}/alerts").drop("batch")
+    With ``workspace`` a later call goes on from each host's last poll.
+    """
+    ws = _run(spark, tables_dir, max_files, workspace)
+    return sinks.read_parts(spark, ws.path("liveness_alerts"), ALERT_COLUMNS)

@@ -1,10 +1,10 @@
 """Streaming status board and response tally.
 
-Both keep small keyed state tables (one row per instrument; one row per card
-and one per card and person) and fold each micro-batch into them with a
-grouped aggregate inside ``foreachBatch``.  The fold is order-free
-(newest-wins and earliest-wins), so any batching or arrival order ends in
-the same state, and a replayed batch changes nothing.
+The board keeps one row per instrument and folds each micro-batch into it; the
+tally adds each micro-batch's earliest response per card, person and action and
+never rewrites earlier ones.  Both are order-free (newest-wins and
+earliest-wins), so any batching or arrival order ends in the same result, and a
+replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -13,82 +13,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runscope.operators import status as stt
-from runscope.plans import sinks
-from runscope.sources.tables import prepare_session, read_table, work_dir
-from runscope.streaming.common import file_stream, run_available
+from runscope.plans import jobs, sinks
+from runscope.sources.tables import read_table
+from runscope.streaming.common import file_stream, run_batches
 
 
-def _board_batch(spark: SparkSession, root: str, files: DataFrame, batch_id: int) -> None:
-    updates = sinks.stage(stt.read_status_updates(files), f"{root}/updates/batch={batch_id}")
-    # Keyed by batch id, so a replayed batch rewrites its rows instead of adding them again.
-    stt.status_run_log(updates).write.mode("overwrite").parquet(f"{root}/status_run_log/batch={batch_id}")
-    board_path = f"{root}/board"
-    current = sinks.read_snapshot(spark, board_path) if sinks.latest_version(spark, board_path) else None
-    merged = updates if current is None else current.unionByName(updates)
-    sinks.export_snapshot(stt.latest_status(merged), board_path, "replace")
+def _board_batch(ws: jobs.Workspace, files: DataFrame, part: str) -> None:
+    updates = sinks.write_part(stt.read_status_updates(files), ws.path("status_updates"), part)
+    board = ws.path("status_board")
+    merged = sinks.read_snapshot(ws.spark, board).unionByName(updates) if sinks.latest_version(ws.spark, board) else updates
+    sinks.export_snapshot(stt.latest_status(merged), board, "replace")
+    jobs.log_status_runs(ws, updates, part)
 
 
-def stream_latest_status(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
-    """Keep each instrument's newest status as status files arrive; returns the enriched board."""
-    prepare_session(spark)
-    root = work_dir(spark, "status-stream")
+def stream_latest_status(
+    spark: SparkSession, tables_dir: str, max_files: int | None = None, workspace: str | None = None
+) -> DataFrame:
+    """Keep each instrument's newest status as status files arrive; returns the enriched board.
+
+    With ``workspace`` a later call goes on with the files that arrived since.
+    """
+    ws = jobs.open_workspace(spark, tables_dir, "status-stream", workspace)
     schema = read_table(spark, tables_dir, "status_files").schema
     stream = file_stream(spark, f"{tables_dir.rstrip('/')}/status_files.parquet", schema, max_files)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, bid: _board_batch(spark, root, df, bid))
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
-    board = sinks.read_snapshot(spark, f"{root}/board")
-    return stt.enrich_status(board, read_table(spark, tables_dir, "instruments"))
+    run_batches(stream, ws.path("status_stream_checkpoint"), lambda files, part: _board_batch(ws, files, part))
+    return stt.enrich_status(sinks.read_snapshot(spark, ws.path("status_board")), read_table(spark, tables_dir, "instruments"))
+
 
+def _responses_batch(ws: jobs.Workspace, rows: DataFrame, part: str) -> None:
+    first = rows.groupBy("message_id", "user_id", "action").agg(F.min("responded_at").alias("responded_at"))
+    sinks.write_part(first, ws.path("first_responses"), part)
 
-def _responses_batch(spark: SparkSession, root: str, rows: DataFrame, batch_id: int) -> None:
-    acts = rows.where(F.col("action").isin("claim", "decline"))
-    claims_path, declines_path = f"{root}/claims", f"{root}/declines"
-    claims = acts.where(F.col("action") == "claim").select("message_id", F.struct("responded_at", "user_id").alias("c"))
-    declines = acts.where(F.col("action") == "decline").select("message_id", "user_id", F.col("responded_at").alias("at"))
-    messages = acts.select("message_id")
-    if sinks.latest_version(spark, claims_path):
-        claims = claims.unionByName(sinks.read_snapshot(spark, claims_path).select("message_id", "c"))
-        declines = declines.unionByName(sinks.read_snapshot(spark, declines_path))
-        messages = messages.unionByName(sinks.read_snapshot(spark, f"{root}/messages"))
-    sinks.export_snapshot(claims.groupBy("message_id").agg(F.min("c").alias("c")), claims_path, "replace")
-    sinks.export_snapshot(declines.groupBy("message_id", "user_id").agg(F.min("at").alias("at")), declines_path, "replace")
-    sinks.export_snapshot(messages.distinct(), f"{root}/messages", "replace")
 
+def stream_response_summary(
+    spark: SparkSession, tables_dir: str, max_files: int | None = None, workspace: str | None = None
+) -> DataFrame:
+    """Keep each card's claim and decline summary current as responses arrive.
 
-def stream_response_summary(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
-    """Keep each card's claim and decline summary current as responses arrive."""
-    prepare_session(spark)
-    root = work_dir(spark, "responses-stream")
-    schema = read_table(spark, tables_dir, "responses").schema
-    stream = file_stream(spark, f"{tables_dir.rstrip('/')}/responses.parquet", schema, max_files)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, bid: _responses_batch(spark, root, df, bid))
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
-    claims = sinks.read_snapshot(spark, f"{root}/claims")
-    declines = sinks.read_snapshot(spark, f"{root}/declines")
-    counted = (
-        declines.join(claims, "message_id", "left")
-        .where(F.col("c").isNull() | (F.col("at") <= F.col("c.responded_at")))
-        .groupBy("message_id")
-        .agg(F.count(F.lit(1)).alias("declined_count"))
-    )
-    return (
-        sinks.read_snapshot(spark, f"{root}/messages")
-        .join(claims, "message_id", "left")
-        .join(counted, "message_id", "left")
-        .select(
-            "message_id",
-            F.col("c.user_id").alias("claimed_by"),
-            F.col("c.responded_at").alias("claimed_at"),
-            F.coalesce("declined_count", F.lit(0)).cast("bigint").alias("declined_count"),
-        )
-    )
+    With ``workspace`` a later call goes on with the responses that arrived since.
+    """
+    ws = jobs.open_workspace(spark, tables_dir, "responses-stream", workspace)
+    responses = read_table(spark, tables_dir, "responses")
+    stream = file_stream(spark, f"{tables_dir.rstrip('/')}/responses.parquet", responses.schema, max_files)
+    run_batches(stream, ws.path("responses_stream_checkpoint"), lambda rows, part: _responses_batch(ws, rows, part))
+    columns = "message_id string, user_id string, action string, responded_at timestamp_ntz"
+    return stt.response_summary(sinks.read_parts(spark, ws.path("first_responses"), columns))

@@ -7,6 +7,7 @@ import re
 import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -16,25 +17,76 @@ from runscope.plans import cleaning, handoff, jobs, liveness, logs, sinks, statu
 from runscope.sources import ledgers as lgr
 
 
-def test_loading_the_same_traces_twice_appends_them_once(spark, odd):
-    ws = jobs.open_workspace(spark, odd, "test-load")
-    before = spark.read.parquet(ws.raw_ledger).count()
-    first = jobs.load_trace_runs(spark, odd, ws).count()
-    after_first = spark.read.parquet(ws.raw_ledger).count()
-    second = jobs.load_trace_runs(spark, odd, ws).count()
+def test_loading_the_same_traces_twice_appends_them_once(spark, odd, tmp_path):
+    ws = jobs.open_workspace(spark, odd, "test-load", str(tmp_path / "ws"))
+    before = ws.ledger("run_ledger").count()
+    first = jobs.load_trace_runs(spark, odd, ws.root, archive=str(tmp_path / "archive")).count()
+    after_first = ws.ledger("run_ledger").count()
+    second = jobs.load_trace_runs(spark, odd, ws.root).count()
     assert after_first == before + first
     assert second == 0
-    assert spark.read.parquet(ws.raw_ledger).count() == after_first
+    assert ws.ledger("run_ledger").count() == after_first
     assert first == jobs.new_runs(spark, odd).count()
+    archived = sinks.read_parts(spark, str(tmp_path / "archive"), "path string")
+    assert {r.path for r in archived.select("path").collect()} == {
+        r.path for r in logs.scan_log_files(spark, odd).select("path").collect()
+    }
 
 
 def test_appending_a_batch_again_adds_nothing(spark, odd):
     ws = jobs.open_workspace(spark, odd, "test-append")
-    batch = jobs.runs_as_ledger_text(logs.sessionise_runs(spark, odd).select(*rn.RUN_COLUMNS))
-    first = sinks.append_new_keys(batch, ws.raw_ledger, ws.path("a")).count()
-    # The same staging folder again, as a replayed batch would use.
-    second = sinks.append_new_keys(batch, ws.raw_ledger, ws.path("a")).count()
-    assert first > 0 and second == 0
+    runs = logs.sessionise_runs(spark, odd).select(*rn.RUN_COLUMNS)
+    before = ws.ledger("run_ledger").count()
+    first = jobs.load_runs(ws, runs, "a").count()
+    assert first > 0
+    # The same part again, as a replayed batch would write it, and the same rows as another part.
+    assert jobs.load_runs(ws, runs, "a").count() == first
+    assert jobs.load_runs(ws, runs, "b").count() == 0
+    assert ws.ledger("run_ledger").count() == before + first
+
+
+def test_a_ledger_without_a_table_is_created_on_first_use(spark, small, tmp_path):
+    os.symlink(os.path.join(small, "log_files.parquet"), tmp_path / "log_files.parquet")
+    first = jobs.load_trace_runs(spark, str(tmp_path), str(tmp_path / "ws"))
+    assert first.count() > 0
+    assert jobs.append_ledger(spark, str(tmp_path), str(tmp_path / "ws")).count() == first.count()
+
+
+def test_create_mode_refuses_an_existing_dataset_and_replace_leaves_one_version_visible(spark, small, tmp_path):
+    ws = str(tmp_path / "ws")
+    first = jobs.export_snapshot(spark, small, "create", ws).count()
+    with pytest.raises(FileExistsError):
+        jobs.export_snapshot(spark, small, "create", ws)
+    assert jobs.export_snapshot(spark, small, "replace", ws).count() == first
+
+
+def test_reports_replace_the_last_ones(spark, small, tmp_path):
+    ws = jobs.open_workspace(spark, small, "reports", str(tmp_path / "ws"))
+    reports = [jobs.refresh_utilisation_report(spark, small, workspace=ws.root).count() for _ in range(2)]
+    assert reports[0] == reports[1] == sinks.read_snapshot(spark, ws.path("utilisation")).count()
+    for days in (45, 36500):
+        # Instruments never seen stay on the report however long a silence is allowed.
+        stale = jobs.stale_instrument_report(spark, small, stale_days=days, workspace=ws.root)
+        lines = [r.text for r in sinks.read_snapshot(spark, ws.path("stale_report")).orderBy("line_no").collect()]
+        assert str(days) in lines[0] and lines[1] == "" and len(lines) == 2 + stale.count() > 2
+    sinks.write_report(stale.limit(0), ws.path("stale_report"), "none", "instrument")
+    assert sinks.read_snapshot(spark, ws.path("stale_report")).count() == 0
+
+
+def test_status_board_logs_each_update_once(spark, odd, tmp_path):
+    ws = jobs.open_workspace(spark, odd, "board", str(tmp_path / "ws"))
+    sizes = []
+    for _ in range(2):
+        jobs.live_status_board(spark, odd, ws.root)
+        sizes.append(sinks.read_parts(spark, ws.path("status_run_log"), "path string").count())
+    assert sizes[0] == sizes[1] > 0
+
+
+def test_hand_off_again_keeps_the_names(spark, odd, tmp_path):
+    ws = str(tmp_path / "ws")
+    first = _rows(jobs.drop_folder_handoff(spark, odd, workspace=ws))
+    assert first == _rows(handoff.assign_unique_names(spark, odd))
+    assert _rows(jobs.drop_folder_handoff(spark, odd, workspace=ws)) == first
 
 
 def test_snapshot_versions_come_from_folders_so_empty_versions_still_count(spark, tmp_path):
@@ -55,10 +107,13 @@ def test_snapshot_versions_come_from_folders_so_empty_versions_still_count(spark
 def test_cleaning_twice_cleans_each_raw_row_once(spark, odd):
     ws = jobs.open_workspace(spark, odd, "test-clean")
     pending = cleaning.pending_runs(spark, odd).count()
-    first = jobs.clean_run_ledger(spark, odd, ws).count()
-    second = jobs.clean_run_ledger(spark, odd, ws).count()
+    first = jobs.clean_run_ledger(spark, odd, ws.root).count()
+    second = jobs.clean_run_ledger(spark, odd, ws.root).count()
     assert 0 < first <= pending
     assert second == 0
+    counts = sinks.read_parts(spark, ws.path("clean_counts"), "").orderBy(F.desc("rows_appended")).first()
+    assert counts["rows_appended"] == first
+    assert sum(counts) == pending
 
 
 def _text_ledger(spark, tmp_path, rows):
