@@ -40,8 +40,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages that several documents share out of their texts; every document stays."""
-    cut = repeated_passages.remove_repeated_passages(docs.select("doc_id", "text"), PASSAGE_BYTES)
+    """Cut repeated passages out of the texts, all but the first occurrence of each; every document stays."""
+    cut = repeated_passages.remove_repeated_passages(docs.select("doc_id", "text"), PASSAGE_BYTES, spare_first=True)
     changed = cut.where("n_removed > 0").select(F.col("doc_id").alias("cut_id"), "kept_text")
     text = F.when(F.col("cut_id").isNotNull(), F.col("kept_text")).otherwise(F.col("text"))
     return docs.join(changed, F.col("doc_id") == F.col("cut_id"), "left").select(

@@ -116,7 +116,7 @@ def _cut_runs(passage: int, block: int):
     return cut
 
 
-def _sort_out(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _sort_out(runs: DataFrame, tell_later: bool) -> tuple[DataFrame, DataFrame]:
     """Runs whose every window occurs elsewhere, and those still open.
 
     A run that has an equal is settled: all its windows repeat.  Runs whose core
@@ -125,11 +125,47 @@ def _sort_out(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     kinds = materialize(runs.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("id", "first", "last", "anchor")).alias("one")))
     cores = kinds.groupBy("core").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low < high").select("core")
-    return _repeated(runs, kinds.where("n > 1")), kinds.join(cores, "core", "left_semi").select("one.*")
+    return _repeated(runs, kinds.where("n > 1"), tell_later), kinds.join(cores, "core", "left_semi").select("one.*")
 
 
-def _repeated(runs: DataFrame, kinds: DataFrame) -> DataFrame:
-    return runs.join(kinds.select("core", "whole"), ["core", "whole"]).select("id", "first", "last")
+def _repeated(runs: DataFrame, kinds: DataFrame, tell_later: bool) -> DataFrame:
+    if not tell_later:
+        return runs.join(kinds.select("core", "whole"), ["core", "whole"]).select("id", "first", "last")
+    earliest = kinds.select("core", "whole", F.col("one.id").alias("one_id"), F.col("one.first").alias("one_first"))
+    later = (F.col("id") != F.col("one_id")) | (F.col("first") != F.col("one_first"))
+    return runs.join(earliest, ["core", "whole"]).select("id", "first", "last", later.alias("later"))
+
+
+def _covered_only(starts: np.ndarray, ends: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the stretches that ``wanted`` intervals cover and no others do."""
+    points = np.unique(np.concatenate([starts, ends]))
+
+    def covered(which: np.ndarray) -> np.ndarray:
+        change = np.zeros(len(points), np.int64)
+        np.add.at(change, np.searchsorted(points, starts[which]), 1)
+        np.add.at(change, np.searchsorted(points, ends[which]), -1)
+        return np.cumsum(change) > 0
+
+    edges = np.flatnonzero(np.diff(np.append(False, covered(wanted) & ~covered(~wanted)).astype(np.int8)))
+    return points[edges[::2]], points[edges[1::2]]
+
+
+def _spare_first(passage: int):
+    """The bytes of later occurrences, without those that a first occurrence covers."""
+
+    def spare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cut = []
+            for spans in batch.column(1):
+                first, last, later = (spans.values.field(k).to_numpy(zero_copy_only=False) for k in range(3))
+                spared, end = _covered_only(first, last + 1, ~later)
+                starts = np.concatenate([first[later], spared])
+                ends = np.concatenate([last[later] + passage, end - 1 + passage])
+                cut.append(_covered_only(starts, ends, np.arange(len(starts)) < later.sum()))
+            lists = pa.list_(pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([c[k] for c in cut], lists) for k in range(2))], ["id", "starts", "ends"])
+
+    return spare
 
 
 def _merge_spans(passage: int):
@@ -158,13 +194,19 @@ def _with_positions(texts: DataFrame, positions: DataFrame, size: Column, how: s
     return texts.join(F.broadcast(positions) if n_bytes <= BROADCAST_BYTES else positions, "id", how)
 
 
-def repeated_spans(docs: DataFrame, passage: int = PASSAGE_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, passage: int = PASSAGE_BYTES, id_col: str = "doc_id", text_col: str = "text", tell_later: bool = False
+) -> DataFrame:
     """Starts of repeated passages: ``id, first, last`` for stretches of starts whose ``passage`` bytes also start elsewhere.
 
     Suffixes are sorted at anchors only, one for each run of neighbouring
     windows.  Runs at an anchor that repeats are then told apart: first whole,
     then in blocks of 16 windows, then window by window, going on each time
     only with those still open.
+
+    ``tell_later`` adds a column ``later``.  Of equal passages, each but the
+    first (lowest id, then position) lies in a stretch where it is true; the
+    first lies in none such.
     """
     limit_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -172,15 +214,16 @@ def repeated_spans(docs: DataFrame, passage: int = PASSAGE_BYTES, id_col: str =
     repeated = materialize(repeated_suffixes(anchored, ANCHOR_BYTES))
     size = repeated.count() * (ANCHOR_BYTES + 40)
     runs = materialize(anchored.join(F.broadcast(repeated) if size <= BROADCAST_BYTES else repeated, "suffix").drop("suffix"))
-    spans, open_runs = _sort_out(runs)
+    spans, open_runs = _sort_out(runs, tell_later)
     for block in BLOCKS:
         by_text = open_runs.groupBy("id").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("runs"))
         with_text = _with_positions(texts, by_text, 3 * F.size("runs"), "inner").select("id", "text", "runs")
         runs = materialize(with_text.mapInArrow(_cut_runs(passage, block), _SEGMENTS))
         if block > 1:
-            settled, open_runs = _sort_out(runs)
+            settled, open_runs = _sort_out(runs, tell_later)
         else:  # a single window is its own core, so none stays open
-            settled = _repeated(runs, runs.groupBy("core", "whole").count().where("count > 1"))
+            one = [F.min(F.struct("id", "first")).alias("one")] if tell_later else []
+            settled = _repeated(runs, runs.groupBy("core", "whole").agg(F.count("*").alias("count"), *one).where("count > 1"), tell_later)
         spans = spans.union(settled)
     return spans
 
@@ -199,21 +242,28 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))], names)
 
 
-def remove_repeated_passages(docs: DataFrame, passage: int = PASSAGE_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, passage: int = PASSAGE_BYTES, id_col: str = "doc_id", text_col: str = "text", spare_first: bool = False
+) -> DataFrame:
     """Remove every byte covered by a string of ``passage`` bytes that also starts anywhere else in the corpus.
 
     Texts count as UTF-8 bytes, a null text as empty.  Strings are judged on the
     input, overlapping ones too, within a document as across documents, and no
     string spans two documents.  All occurrences go, none is kept.
 
+    With ``spare_first`` the first occurrence of each such string (lowest id,
+    then position) stays whole, also where later occurrences of others overlap
+    it.  Ids must then be unique.
+
     Returns ``id_col, n_bytes, n_removed, n_spans`` (runs removed), ``kept_text``
     (what remains, without characters that lost a byte) and ``kept_sha256`` (of
     all remaining bytes).
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    spans = repeated_spans(docs, passage, id_col, text_col)
+    spans = repeated_spans(docs, passage, id_col, text_col, spare_first)
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept_text string, kept_sha256 string"
-    by_text = spans.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    merged = by_text.mapInArrow(_merge_spans(passage), "id long, starts array<int>, ends array<int>")
+    by_text = spans.groupBy("id").agg(F.collect_list(F.struct(*spans.columns[1:])).alias("spans"))
+    merge = _spare_first(passage) if spare_first else _merge_spans(passage)
+    merged = by_text.mapInArrow(merge, "id long, starts array<int>, ends array<int>")
     with_spans = _with_positions(texts, merged, 2 * F.size("starts"), "left").select("id", "text", "starts", "ends")
     return with_spans.mapInArrow(_remove, schema).withColumnRenamed("id", id_col)
