@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from runscope.llm import language_id, near_texts, packing, repeated_passages, toxicity
 from runscope.llm.queries import tokenizer_file
 from runscope.operators.joins import broadcast_if_small
-from runscope.sources.tables import read_table, work_dir
+from runscope.sources.tables import materialize, read_table, work_dir
 
 #: Bytes from which on a repeated passage is removed: fifty short words.
 PASSAGE_BYTES = 200
@@ -33,10 +33,28 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return docs.where(model.identify(F.col("text"))["accepted"])
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Keep one row of each document that stands in the table several times; only those rows are shuffled.
+
+    An id that stands for different texts is an error, as one of them would be lost.
+    """
+    ids = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = materialize(ids)
+    if not repeated.limit(1).count():
+        return docs
+    repeated = broadcast_if_small(repeated, 2_000_000)
+    rows = docs.join(repeated, "doc_id", "left_semi").select(docs.columns)
+    text = F.sha2(F.coalesce("text", F.lit("")), 256)
+    clash = rows.groupBy("doc_id").agg(F.min(text).alias("low"), F.max(text).alias("high")).where("low < high").first()
+    if clash:
+        raise ValueError(f"doc_id {clash.doc_id} stands for different texts")
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).union(rows.dropDuplicates(["doc_id"]))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document, that of lowest id, of each group that shares four fifths of its runs of five words."""
     copies = near_texts.near_documents(docs).where("not kept").select("doc_id")
-    return docs.join(broadcast_if_small(copies, 2_000_000), "doc_id", "left_anti").select(docs.columns)
+    return one_row_per_id(docs).join(broadcast_if_small(copies, 2_000_000), "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
