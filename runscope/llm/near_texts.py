@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runscope.llm.components import connected_components
@@ -23,7 +23,7 @@ LEAST_PERCENT = 80
 BINS = 128
 BAND_ROWS = 4
 
-#: Documents of a family that one task compares with those outside its main group.
+#: Documents of a family in a block; a task compares one block of those outside its main group with one block of all.
 BLOCK = 1024
 
 #: Shingles that a comparison holds as a matrix at a time.
@@ -155,7 +155,8 @@ def near_documents(
     their number stays below that of documents.  That joins most families of
     near copies whole.  In a family that falls into several groups, every
     document outside the largest group is then compared with all others of the
-    family, block by block, so no link between two documents that met is lost.
+    family, by pairs of blocks, so no link between two documents that met is lost
+    and a task holds two blocks at most.
     All links are decided on the full sets.
 
     Returns ``id_col, n_shingles, component_id`` (smallest id reachable by
@@ -182,18 +183,31 @@ def near_documents(
     placed = materialize(families.join(connected_components(links), "id", "left").select("id", "family", F.coalesce("component", "id").alias("group")))
     split = (
         placed.groupBy("family", "group").count().groupBy("family")
-        .agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.sum("count").alias("n"), F.count("*").alias("groups"))
+        .agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.sum("count").alias("n"), F.max("count").alias("n_main"), F.count("*").alias("groups"))
         .where("groups > 1")
-        .select("family", "main", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+        .select(
+            "family",
+            "main",
+            F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"),
+            F.ceil((F.col("n") - F.col("n_main")) / BLOCK).cast("int").alias("asking_blocks"),
+        )
     )
     unsettled = materialize(placed.join(split, "family"))
     shingles = compared_texts.join(unsettled.select("id"), "id").select("id", "text").mapInArrow(_shingle_rows(words), "id long, shingles binary")
-    own = F.struct(F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), F.lit(False).alias("asks"))
-    every = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(b.alias("block"), F.lit(True).alias("asks")))
+    def dealt(blocks: str, other_blocks: str, asks: bool) -> Column:
+        """A document's own block beside each block of the other side."""
+        own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+        pair = (lambda other: (other, own)) if asks else (lambda other: (own, other))
+        return F.transform(
+            F.sequence(F.lit(0), F.col(other_blocks) - 1),
+            lambda other: F.struct(pair(other)[0].alias("block"), pair(other)[1].alias("asking_block"), F.lit(asks).alias("asks")),
+        )
+
+    asked, asking = dealt("blocks", "asking_blocks", False), dealt("asking_blocks", "blocks", True)
     more = (
-        unsettled.select("id", "family", "group", F.inline(F.when(F.col("group") == F.col("main"), F.array(own)).otherwise(F.concat(F.array(own), every))))
+        unsettled.select("id", "family", "group", F.inline(F.when(F.col("group") == F.col("main"), asked).otherwise(F.concat(asked, asking))))
         .join(shingles, "id")
-        .groupBy("family", "block")
+        .groupBy("family", "block", "asking_block")
         .applyInArrow(_link_askers(least_percent), "a long, b long")
     )
     groups = connected_components(links.union(more))

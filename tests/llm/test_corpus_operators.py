@@ -75,6 +75,35 @@ def test_near_documents_equal_brute_force(docs, odd_texts):
     assert len(links) >= 4
 
 
+def test_split_families_are_compared_in_bounded_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    first = [f"w{i}" for i in range(80)]
+    texts = []
+    for i in range(90):  # edited copies, most of them unlike each other; every third is close to the one before
+        words = texts[-1].split() if i % 3 == 2 else list(first)
+        for at in rng.choice(80, 1 if i % 3 == 2 else 16, replace=False):
+            words[at] = f"x{i}y{at}"
+        texts.append(" ".join(words))
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    links = [(a, b) for a in range(90) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    plain = near_texts._link_askers
+
+    def bounded(least_percent):
+        link = plain(least_percent)
+
+        def checked(table):
+            assert table.num_rows <= 64, "a task holds more than two blocks"
+            return link(table)
+
+        return checked
+
+    monkeypatch.setattr(near_texts, "BLOCK", 16)
+    monkeypatch.setattr(near_texts, "_link_askers", bounded)
+    rows = near_texts.near_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=2).collect()
+    assert {r.doc_id: r.component_id for r in rows} == components(range(90), links)
+    assert len(links) >= 25
+
+
 def test_repeated_passages_equal_brute_force(docs, odd_texts):
     data = {i * 3: (t or "").encode() for i, t in enumerate(odd_texts)}
     seen = Counter(d[i : i + 400] for d in data.values() for i in range(len(d) - 399))
@@ -89,6 +118,32 @@ def test_repeated_passages_equal_brute_force(docs, odd_texts):
         assert row.n_spans == len(re.findall(b"\1+", bytes(gone)))
 
 
+def test_first_occurrences_of_passages_stay_whole(spark, docs, odd_texts):
+    edited = odd_texts[9].split()
+    more = []
+    for i in range(4):  # copies that each take over the earlier edits, the last one first in order
+        edited[60 * i + 40] = f"edit{i}"
+        more.append((100 - i, " ".join(edited)))
+    texts = {i * 3: t or "" for i, t in enumerate(odd_texts)} | dict(more) | {200: "ab" * 700}
+    data = {i: t.encode() for i, t in sorted(texts.items())}
+    places = {}
+    for i, d in data.items():
+        for at in range(len(d) - 199):
+            places.setdefault(d[at : at + 200], []).append((i, at))
+    gone = {i: bytearray(len(d)) for i, d in data.items()}
+    repeated = [p for p in places.values() if len(p) > 1]
+    for i, at in (q for p in repeated for q in p[1:]):
+        gone[i][at : at + 200] = b"\1" * 200
+    for i, at in (p[0] for p in repeated):
+        gone[i][at : at + 200] = b"\0" * 200
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(table, 200, spare_first=True).collect()}
+    for i, d in data.items():
+        kept = bytes(b for b, g in zip(d, gone[i]) if not g)
+        assert (rows[i].n_removed, rows[i].kept_sha256) == (sum(gone[i]), hashlib.sha256(kept).hexdigest())
+    assert rows[27].n_removed == 0 and rows[200].n_removed > 0
+
+
 def test_shards_are_contiguous_balanced_and_gapless(docs, odd_texts):
     rows = sorted(sharding.contiguous_shards(docs, 3).collect(), key=lambda r: r.doc_id)
     assert [r.size for r in rows] == [len((t or "").encode()) + 1 for t in odd_texts]
@@ -118,32 +173,6 @@ def test_sketches_estimate_and_merge(spark):
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(150, 16))
-def test_first_occurrences_of_passages_stay_whole(spark, docs, odd_texts):
-    edited = odd_texts[9].split()
-    more = []
-    for i in range(4):  # copies that each take over the earlier edits, the last one first in order
-        edited[60 * i + 40] = f"edit{i}"
-        more.append((100 - i, " ".join(edited)))
-    texts = {i * 3: t or "" for i, t in enumerate(odd_texts)} | dict(more) | {200: "ab" * 700}
-    data = {i: t.encode() for i, t in sorted(texts.items())}
-    places = {}
-    for i, d in data.items():
-        for at in range(len(d) - 199):
-            places.setdefault(d[at : at + 200], []).append((i, at))
-    gone = {i: bytearray(len(d)) for i, d in data.items()}
-    repeated = [p for p in places.values() if len(p) > 1]
-    for i, at in (q for p in repeated for q in p[1:]):
-        gone[i][at : at + 200] = b"\1" * 200
-    for i, at in (p[0] for p in repeated):
-        gone[i][at : at + 200] = b"\0" * 200
-    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    rows = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(table, 200, spare_first=True).collect()}
-    for i, d in data.items():
-        kept = bytes(b for b, g in zip(d, gone[i]) if not g)
-        assert (rows[i].n_removed, rows[i].kept_sha256) == (sum(gone[i]), hashlib.sha256(kept).hexdigest())
-    assert rows[27].n_removed == 0 and rows[200].n_removed > 0
-
-
     vectors = np.concatenate([base, base[:40] + 0.05 * rng.normal(size=(40, 16)), base[:5]]).tolist()
     vectors += [None, [0.0] * 16, [float("nan")] * 16, [None] * 16, []]
     rows = near_embeddings.near_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")).collect()
