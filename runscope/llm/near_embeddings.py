@@ -18,14 +18,13 @@ NEAREST = 5
 BLOCK = 512
 
 
-def _matrix(vectors: pa.Array, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _matrix(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Unit vectors in double precision and the rows they stand in.
 
     Left out are vectors that are null or zero, hold a null or non-finite
     component, or have another length than ``width``.
     """
     lengths = vectors.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    width = width or (int(lengths.max()) if len(lengths) else 0)
     fit = np.flatnonzero((lengths == width) & (width > 0))
     flat = vectors.take(pa.array(fit)).flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)
     rows = flat.reshape(len(fit), width) if len(fit) else np.zeros((0, width))
@@ -38,13 +37,19 @@ def _matrix(vectors: pa.Array, width: int | None = None) -> tuple[np.ndarray, np
 
 
 def choose_pivots(vectors: DataFrame, column: str = "embedding") -> np.ndarray:
-    """Reference points: a hash-ordered sample of the vectors, the square root of their number but 64 to 4096."""
-    wanted = int(min(4096, max(64, vectors.count() ** 0.5)))
-    sample = (
-        vectors.where(F.col(column).isNotNull()).select(column).distinct()
-        .orderBy(F.xxhash64(column)).limit(wanted).toArrow()[column].combine_chunks()
-    )
-    return _matrix(sample)[0] if len(sample) else np.zeros((0, 1))
+    """Reference points: a hash-ordered sample of the vectors, the square root of their number but 64 to 4096.
+
+    All have the commonest length of the usable vectors, the greater of two equally common ones.
+    """
+    finite = F.forall(column, lambda x: F.abs(x) < float("inf"))
+    usable = vectors.select(column).where(finite & F.exists(column, lambda x: x != 0))
+    lengths = usable.groupBy(F.size(column).alias("width")).count()
+    common = lengths.agg(F.max_by("width", F.struct("count", "width")).alias("width"), F.sum("count").alias("n")).first()
+    if not common.width:
+        return np.zeros((0, 1))
+    wanted = int(min(4096, max(64, common.n**0.5)))
+    sample = usable.where(F.size(column) == common.width).distinct().orderBy(F.xxhash64(column)).limit(wanted)
+    return _matrix(sample.toArrow()[column].combine_chunks(), common.width)[0]
 
 
 def near_vectors(
@@ -71,15 +76,14 @@ def near_vectors(
         for batch in batches:
             unit, rows = _matrix(batch.column(1), pivots.shape[1])
             closest = np.sort(np.argsort(-(unit @ pivots.T), axis=1, kind="stable")[:, :nearest], axis=1)
-            lists = np.column_stack([closest[:, a] * len(pivots) + closest[:, b] for a, b in combinations(range(nearest), 2)])
+            pairs = [closest[:, a] * len(pivots) + closest[:, b] for a, b in combinations(range(nearest), 2)]
+            lists = np.column_stack(pairs) if pairs else np.zeros((len(unit), 1), np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows)), pa.array(list(unit.astype("<f8")), pa.list_(pa.float64())), pa.array(list(lists), pa.list_(pa.int64()))],
                 ["id", "unit", "lists"],
             )
 
     ids = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(column).alias("v"))
-    if nearest < 2:
-        return ids.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     described = materialize(ids.mapInArrow(describe, "id long, unit array<double>, lists array<long>"))
     sizes = described.select(F.explode("lists").alias("list")).groupBy("list").count().where("count > 1")
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")

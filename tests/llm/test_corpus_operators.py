@@ -183,6 +183,14 @@ def test_near_vectors_equal_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in rows} == {i: (count[i], label[i]) for i in range(200)}
 
 
+@pytest.mark.parametrize("longer", [[], [[1.0] * 9]])
+def test_vectors_link_when_all_are_copies_or_one_is_longer(spark, longer):
+    vectors = [[1.0, 2.0, 0.0]] * 3 + longer
+    rows = near_embeddings.near_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")).collect()
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in rows}
+    assert found == {0: (2, 0, True), 1: (2, 0, False), 2: (2, 0, False)} | {3 + i: (0, 3 + i, True) for i in range(len(longer))}
+
+
 def test_url_lists_judge_by_the_entries_of_the_day(spark):
     day = lambda d: datetime(2025, 1, d)
     events = [("bad.example", True, "spam", day(5)), ("bad.example", False, None, day(9)), ("bad.example", False, None, day(9)), (None, True, "x", day(1)), ("ok.example/p", True, "page", day(2))]
