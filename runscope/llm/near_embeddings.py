@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -36,6 +37,11 @@ def _matrix(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return unit[good], fit[good]
 
 
+def _digests(unit: np.ndarray) -> pa.Array:
+    """A hash of each unit vector; zeros of either sign are equal."""
+    return pa.array([hashlib.blake2b(row.tobytes(), digest_size=16).digest() for row in unit + 0.0], pa.binary())
+
+
 def choose_pivots(vectors: DataFrame, column: str = "embedding") -> np.ndarray:
     """Reference points: a hash-ordered sample of the vectors, the square root of their number but 64 to 4096.
 
@@ -57,6 +63,9 @@ def near_vectors(
 ) -> DataFrame:
     """Link vectors with a cosine of at least ``least_cosine`` and group them.
 
+    Vectors of equal direction collapse into the one of lowest id before any
+    comparison, and count as often as they occur.
+
     A vector is described by its ``nearest`` closest pivots.  Each pair of these
     names an inverted list, so two vectors meet if they share two pivots or
     more; the cosine then decides.  Long lists are compared in blocks of about
@@ -79,22 +88,31 @@ def near_vectors(
             pairs = [closest[:, a] * len(pivots) + closest[:, b] for a, b in combinations(range(nearest), 2)]
             lists = np.column_stack(pairs) if pairs else np.zeros((len(unit), 1), np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows)), pa.array(list(unit.astype("<f8")), pa.list_(pa.float64())), pa.array(list(lists), pa.list_(pa.int64()))],
-                ["id", "unit", "lists"],
+                [batch.column(0).take(pa.array(rows)), _digests(unit), pa.array(list(unit.astype("<f8")), pa.list_(pa.float64())), pa.array(list(lists), pa.list_(pa.int64()))],
+                ["id", "digest", "unit", "lists"],
             )
 
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            unit, rows = _matrix(batch.column(1), pivots.shape[1])
+            place = np.full(batch.num_rows, -1)
+            place[rows] = np.arange(len(rows))
+            yield pa.RecordBatch.from_arrays([batch.column(0), _digests(unit).take(pa.array(place, mask=place < 0))], ["id", "digest"])
+
     ids = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(column).alias("v"))
-    described = materialize(ids.mapInArrow(describe, "id long, unit array<double>, lists array<long>"))
+    rows = ids.mapInArrow(describe, "id long, digest binary, unit array<double>, lists array<long>")
+    first = F.min_by(F.struct("id", "unit", "lists"), "id").alias("first")
+    described = materialize(rows.groupBy("digest").agg(first, F.count("*").alias("copies")).select("digest", "first.*", "copies"))
     sizes = described.select(F.explode("lists").alias("list")).groupBy("list").count().where("count > 1")
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
     met = (
-        described.select("*", F.explode("lists").alias("list"))
+        described.select("id", "unit", "lists", "copies", F.explode("lists").alias("list"))
         .join(broadcast_if_small(sizes, 1_000_000), "list")
         .withColumn("blocks", blocks)
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("id", "unit", "lists", "list", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .select("id", "unit", "lists", "copies", "list", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
 
     def link(table: pa.Table) -> pa.Table:
@@ -113,7 +131,7 @@ def near_vectors(
         for i in range(lists.shape[1]):
             earlier = lists[a, i]
             first &= ~((earlier < here) & (lists[b] == earlier[:, None]).any(1))
-        count = np.bincount(a[first], minlength=len(node))
+        count = np.bincount(a[first], table["copies"].to_numpy()[b[first]], len(node)).astype(np.int64)
         label = node.copy()
         while len(a):
             lower = label.copy()
@@ -128,14 +146,15 @@ def near_vectors(
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(links.select(F.col("id").alias("a"), F.col("hook").alias("b")))
     component = F.coalesce("component", "id")
-    return (
-        ids.select("id")
+    of_vector = (
+        described.select("id", "digest", "copies")
         .join(counts, "id", "left")
         .join(groups, "id", "left")
-        .select(
-            F.col("id").alias(id_col),
-            F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
-            component.alias("component_id"),
-            (component == F.col("id")).alias("kept"),
-        )
+        .select("digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), component.alias("component"))
+    )
+    return ids.mapInArrow(name, "id long, digest binary").join(broadcast_if_small(of_vector, 1_000_000), "digest", "left").select(
+        F.col("id").alias(id_col),
+        F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
+        component.alias("component_id"),
+        (component == F.col("id")).alias("kept"),
     )

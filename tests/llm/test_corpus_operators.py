@@ -183,6 +183,19 @@ def test_near_vectors_equal_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in rows} == {i: (count[i], label[i]) for i in range(200)}
 
 
+def test_copies_of_one_vector_are_compared_once(spark, monkeypatch):
+    monkeypatch.setattr(near_embeddings, "BLOCK", 4)
+    plain = near_embeddings.connected_components
+    hooks = []
+    monkeypatch.setattr(near_embeddings, "connected_components", lambda edges: hooks.append(edges.count()) or plain(edges))
+    base = np.random.default_rng(6).normal(size=(20, 8)).tolist()
+    vectors = [*base, *[base[3]] * 200]
+    rows = near_embeddings.near_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")).collect()
+    alike = {3, *range(20, 220)}
+    assert {r.vec_id: (r.n_links, r.component_id) for r in rows} == {i: (200, 3) if i in alike else (0, i) for i in range(220)}
+    assert hooks == [0]
+
+
 @pytest.mark.parametrize("longer", [[], [[1.0] * 9]])
 def test_vectors_link_when_all_are_copies_or_one_is_longer(spark, longer):
     vectors = [[1.0, 2.0, 0.0]] * 3 + longer
