@@ -40,6 +40,26 @@ def byte_merges(ranks: dict[bytes, int]) -> PairMerges:
     )
 
 
+class WordEncoder:
+    """Ids of distinct words: each match of a split pattern is encoded by itself, by folding ranked merges over its bytes.
+
+    ``single`` gives the id of each single byte.
+    """
+
+    def __init__(self, merges: PairMerges, single: np.ndarray, pattern: str = PATTERN):
+        self.merges, self.single, self.pattern = merges, single, pattern
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids one after another, and how many each has."""
+        matches = list(map(regex.compile(self.pattern).findall, words))
+        pieces = [p.encode() for p in chain.from_iterable(matches)]
+        found, sizes = self.merges.fold(
+            self.single[np.frombuffer(b"".join(pieces), np.uint8)], np.fromiter(map(len, pieces), np.int64, len(pieces))
+        )
+        upto = np.concatenate([[0], np.cumsum(sizes)])
+        return found, np.diff(upto[np.concatenate([[0], np.cumsum(np.fromiter(map(len, matches), np.int64, len(matches)))])])
+
+
 def encode(text: Column, ranks: dict[bytes, int], pattern: str = PATTERN) -> Column:
     """Token ids of each whole text; a null or empty text has none.
 
@@ -49,23 +69,11 @@ def encode(text: Column, ranks: dict[bytes, int], pattern: str = PATTERN) -> Col
     recognised.  The pattern must treat a word with the white space before it
     alike wherever it stands.
     """
-    merges = byte_merges(ranks)
-    single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+    encoder = WordEncoder(byte_merges(ranks), np.array([ranks[bytes([b])] for b in range(256)], np.int64), pattern)
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split = regex.compile(pattern).findall
-
-        def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            matches = list(map(split, words))
-            pieces = [p.encode() for p in chain.from_iterable(matches)]
-            found, sizes = merges.fold(
-                single[np.frombuffer(b"".join(pieces), np.uint8)], np.fromiter(map(len, pieces), np.int64, len(pieces))
-            )
-            upto = np.concatenate([[0], np.cumsum(sizes)])
-            return found, np.diff(upto[np.concatenate([[0], np.cumsum(np.fromiter(map(len, matches), np.int64, len(matches)))])])
-
-        words = DistinctWords(encode_words)
+        words = DistinctWords(encoder.encode_words)
         for texts in batches:
             flat, sizes = words.encode(texts)
             yield pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(flat))

@@ -1,8 +1,8 @@
 """Encoding whole text columns by way of their distinct words.
 
-Most words of a corpus repeat, so a task finds the distinct words of its texts
-by hash, encodes each once by ranked pair merges and copies the ids to where the
-words stand.  All steps run on arrays.
+Most words of a corpus repeat, so a task numbers the distinct words of its texts,
+encodes each once by ranked pair merges and copies the ids to where the words
+stand.  Words are told apart by their bytes.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from runscope.llm.text_bytes import PrefixHashes, text_slices
+from runscope.llm.text_bytes import distinct_stretches, text_slices
 
 #: Distinct words whose ids a task remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
@@ -99,10 +99,49 @@ def copy_runs(source: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.n
     return source[np.arange(total) + np.repeat(starts - (ends - sizes), sizes)]
 
 
+def byte_letters() -> list[str]:
+    """The printable character that stands for each byte in byte-level vocabularies: itself, or one from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b if b in printable else next(others)) for b in range(256)]
+
+
+class WordNumbers:
+    """Numbers distinct words from 0 on, in a memory that starts afresh when it is full.
+
+    A word here is a run of other characters with the white space before it.  It
+    begins at a byte of ``breaks`` (ASCII white space by default).
+    """
+
+    def __init__(self, breaks: np.ndarray = _WHITE, limit: int = REMEMBERED_WORDS):
+        self.breaks, self.limit = breaks, limit
+        self.known: dict[bytes, int] = {}
+
+    def of(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[str], bool]:
+        """The number of each word, where each text's words begin among them (one more than there are texts),
+        the words new to the memory in the order of their numbers, and whether numbers began again at 0."""
+        again = len(self.known) > self.limit or not self.known
+        if again:
+            self.known = {}
+        if not len(data):
+            return np.zeros(0, np.int64), np.zeros(len(offsets), np.int64), [], again
+        white = self.breaks[data]
+        begins = np.zeros(len(data), bool)
+        begins[1:] = white[1:] & ~_WHITE[data[:-1]] & (data[:-1] < 0x80)
+        begins[2:] |= white[2:] & (data[1:-1] >= 0x80) & _LETTER_LEADS[data[:-2]]
+        begins[offsets[:-1][offsets[:-1] < len(data)]] = True
+        starts = np.flatnonzero(begins)
+        which, stretches = distinct_stretches(data, np.append(starts, len(data)))
+        words = stretches.to_pylist()
+        first_new = len(self.known)
+        numbers = np.array([self.known.setdefault(w, len(self.known)) for w in words], np.int64)
+        new = [w.decode() for w, n in zip(words, numbers.tolist()) if n >= first_new]
+        return numbers[which], np.searchsorted(starts, offsets), new, again
+
+
 class DistinctWords:
     """Encodes texts through a memory of distinct words.
 
-    A word here is a run of other characters with the white space before it.
     ``encode_words`` takes a list of distinct words and returns their ids one
     after another and how many each has.  It must not depend on what surrounds
     a word.
@@ -110,22 +149,7 @@ class DistinctWords:
 
     def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode_words = encode_words
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)
-        self.starts = self.sizes = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.int32)
-
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        ids, sizes = self.encode_words(words)
-        starts = np.cumsum(sizes) - sizes + len(self.ids)
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.starts = np.concatenate([self.starts, starts])[order]
-        self.sizes = np.concatenate([self.sizes, sizes])[order]
-        self.ids = np.concatenate([self.ids, ids])
+        self.numbers = WordNumbers()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one text after another, and how many each text has."""
@@ -137,23 +161,15 @@ class DistinctWords:
         return np.concatenate(ids), np.concatenate(sizes)
 
     def _encode_slice(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(data):
-            return np.zeros(0, np.int32), np.zeros(len(offsets) - 1, np.int64)
-        white = _WHITE[data]
-        begins = np.zeros(len(data), bool)
-        begins[1:] = white[1:] & ~white[:-1] & (data[:-1] < 0x80)
-        begins[2:] |= white[2:] & (data[1:-1] >= 0x80) & _LETTER_LEADS[data[:-2]]
-        begins[offsets[:-1][offsets[:-1] < len(data)]] = True
-        starts = np.flatnonzero(begins)
-        ends = np.append(starts[1:], len(data))
-        hashes, first, which = np.unique(PrefixHashes(data).of(starts, ends), return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED_WORDS:
-            self._forget()
-        new = ~np.isin(hashes, self.known, assume_unique=True)
-        if new.any():
-            raw = data.tobytes()
-            self._learn(hashes[new], [raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
-        at = np.searchsorted(self.known, hashes)[which]
+        at, cuts, new, again = self.numbers.of(data, offsets)
+        if again:
+            self.starts = self.sizes = np.zeros(0, np.int64)
+            self.ids = np.zeros(0, np.int32)
+        if new:
+            ids, sizes = self.encode_words(new)
+            self.starts = np.concatenate([self.starts, np.cumsum(sizes) - sizes + len(self.ids)])
+            self.sizes = np.concatenate([self.sizes, sizes])
+            self.ids = np.concatenate([self.ids, ids])
         sizes = self.sizes[at]
         upto = np.concatenate([[0], np.cumsum(sizes)])
-        return copy_runs(self.ids, self.starts[at], sizes), np.diff(upto[np.searchsorted(starts, offsets)])
+        return copy_runs(self.ids, self.starts[at], sizes), np.diff(upto[cuts])

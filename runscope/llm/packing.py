@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runscope.llm.distinct_words import DistinctWords, PairMerges, copy_runs
+from runscope.llm.distinct_words import DistinctWords, PairMerges, byte_letters, copy_runs
 from runscope.llm.text_bytes import limit_batches, text_slices
 
 SEQUENCE_TOKENS = 2048
@@ -92,7 +92,7 @@ class WordTokenizer:
         vocab, end = model["vocab"], model["end_of_word_suffix"]
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.merges = PairMerges({(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)})
-        letters = _byte_letters()
+        letters = byte_letters()
         self.inner = np.array([vocab[c] for c in letters])
         self.last = np.array([vocab[c + end] for c in letters])
 
@@ -126,13 +126,6 @@ class WordTokenizer:
         return {k: v for k, v in vars(self).items() if k != "library"}
 
 
-def _byte_letters() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies: itself, or one from U+0100 on."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(0x100, 0x200))
-    return [chr(b if b in printable else next(others)) for b in range(256)]
-
-
 def pack_documents(
     docs: DataFrame,
     tokenizer_json: str,

@@ -7,9 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runscope.llm import byte_bpe, fingerprints, language_id, near_embeddings, near_texts, packing, repeated_passages, sharding, toxicity
+from runscope.llm import byte_bpe, fingerprints, language_id, near_embeddings, near_texts, packing, periodic_runs, repeated_passages, sharding, token_alignment, toxicity
 from runscope.llm.text_bytes import limit_batches
-from runscope.sources.tables import read_table
+from runscope.sources.tables import materialize, read_table, work_dir
 
 
 def tokenizer_file(name: str) -> str:
@@ -121,3 +121,37 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document once passages of 400 bytes that occur elsewhere are removed."""
     return repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents")).drop("kept_text")
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document, and how common its id pairs are in the corpus."""
+    docs = read_table(spark, tables_dir, "documents")
+    a = token_alignment.ByteTokenizer(tokenizer_file("byte_bpe_50k.json"))
+    b = token_alignment.PieceTokenizer(tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    stored = f"{work_dir(spark, 'token-links')}/aligned"
+    token_alignment.aligned_tokens(docs, a, b).withColumn("groups_sha256", digest).drop("groups").write.parquet(stored)
+    aligned = spark.read.parquet(stored)
+    counts = materialize(token_alignment.pair_counts(aligned))
+    return token_alignment.with_support(aligned, counts).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs of words: their number, the one with most repeats, and digests of all of them
+    and of the text that keeps one period of each."""
+    found = periodic_runs.collapse_periodic_runs(docs)
+    best = F.array_min(F.transform("runs", lambda r: F.struct(-r["length"] / r["period"], r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

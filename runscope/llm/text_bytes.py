@@ -46,6 +46,15 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tup
         first = end
 
 
+def distinct_stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Cut ``data`` at ``bounds`` (its start and end among them): which distinct stretch each is, and these stretches."""
+    wide = len(data) >= 1 << 31
+    cuts = pa.py_buffer(bounds.astype(np.int64 if wide else np.int32))
+    kind = pa.large_binary() if wide else pa.binary()
+    coded = pa.Array.from_buffers(kind, len(bounds) - 1, [None, cuts, pa.py_buffer(data)]).dictionary_encode()
+    return coded.indices.to_numpy(), coded.dictionary
+
+
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -120,3 +129,12 @@ _LETTERS_OR_BLANK = np.where(_LETTERS, _LOWER, 0x20).astype(np.uint8)
 def letters_and_blanks(data: np.ndarray) -> np.ndarray:
     """Lower-case ASCII letters and non-ASCII bytes as they are, blanks for everything else."""
     return _LETTERS_OR_BLANK[data]
+
+
+def distinct_words(data: np.ndarray, offsets: np.ndarray, letters_only: bool = False) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The words of ``word_bounds`` told apart by their bytes: the number of each, where each text's words begin
+    among them (one more than there are texts), and the distinct words in the order of their numbers."""
+    starts, ends = word_bounds(data, offsets, letters_only)
+    inside = data[_LETTERS[data] if letters_only else ~_BLANK[data]]
+    which, words = distinct_stretches(inside, np.concatenate([[0], np.cumsum(ends - starts)]))
+    return which, np.searchsorted(starts, offsets), words
