@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runscope.llm import byte_bpe, fingerprints, language_id, near_embeddings, near_texts, packing, periodic_runs, repeated_passages, sharding, token_alignment, toxicity
+from runscope.llm import byte_bpe, fingerprints, language_id, near_embeddings, near_texts, packing, page_text, periodic_runs, repeated_passages, sharding, token_alignment, toxicity
 from runscope.llm.text_bytes import limit_batches
 from runscope.sources.tables import materialize, read_table, work_dir
 
@@ -155,3 +155,8 @@ def periodic_run_digests(docs: DataFrame) -> DataFrame:
         F.sha2(listed, 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_main_text(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
