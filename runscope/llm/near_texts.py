@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from runscope.llm.components import connected_components
-from runscope.llm.text_bytes import PrefixHashes, limit_batches, lower_ascii, mix, text_slices, word_bounds
+from runscope.llm.text_bytes import distinct_words, limit_batches, lower_ascii, mix, text_slices
 from runscope.operators.joins import broadcast_if_small
 from runscope.sources.tables import materialize
 
@@ -38,10 +39,8 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     words has an empty set.
     """
     for _, _, data, offsets in text_slices(texts):
-        data = lower_ascii(data)
-        starts, ends = word_bounds(data, offsets)
-        word = PrefixHashes(data).of(starts, ends)
-        cuts = np.searchsorted(starts, offsets)
+        number, cuts, distinct = distinct_words(lower_ascii(data), offsets)
+        word = np.array([xxh3_64_intdigest(w) for w in distinct.to_pylist()], np.uint64)[number]
         run, upto = word, [word]
         for j in range(1, words):
             run = mix(run[:-1] * np.uint64(0x9E3779B97F4A7C15) + word[j:]) if len(run) > 1 else run[:0]

@@ -27,12 +27,13 @@ from runscope.llm.text_bytes import limit_batches
 #: Pages whose URLs set the borders of the ranges, for each range.
 SAMPLED_PER_RANGE = 50
 
-#: Comments; elements whose content is never text to read; tags; what else looks like markup, also cut off at the end.
+#: Comments; elements whose content is never text to read; tags; tags with a quote left open or cut off; other markup.
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     |<(script|style|title|template|noscript|iframe|textarea|select|button|svg|math|object)\b[^>]*+>.*?(?:</\1\s*>|\Z)
     |<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*')*+)>
-    |<[a-z/!?][^>]*+(?:>|\Z)""",
+    |<(/?)([a-z][^\s/>]*+)[^>]*+(?:>|\Z)
+    |<[/!?][^>]*+(?:>|\Z)""",
     re.S | re.I | re.X,
 )
 
@@ -96,18 +97,18 @@ def page_lines(html: str) -> list[Line]:
         if found.start() > at:
             parts.append(unescape(html[at : found.start()]))
         at = found.end()
-        if not found[3]:
+        tag = (found[3] or found[6] or "").lower()
+        if not tag:
             continue
-        tag = found[3].lower()
         if tag not in _INLINE:
             end_line()
-        if found[2]:
+        if found[2] or found[5]:
             if any(o[0] == tag for o in opened):
                 while opened.pop()[0] != tag:
                     pass
         elif tag not in _VOID:
             in_article, around = opened[-1][1:] if opened else (False, False)
-            around = around or _is_around(tag, found[4], in_article)
+            around = around or _is_around(tag, found[4] or "", in_article)
             if tag not in _INLINE or around:
                 if tag in _INLINE:
                     end_line()
