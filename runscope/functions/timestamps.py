@@ -29,7 +29,7 @@ def epoch() -> Column:
 ISO_DATETIME = "yyyy-M-d H:m:s"
 DMY_HM = "d/M/yyyy H:m"
 ISO_DATE = "yyyy-M-d"
-# Session-log time formats, tried in this order; two-digit years read as 20yy.
+# Session-log time formats, tried in this order.
 SESSION_FORMATS = ["d-MMM-yy h:m:s a", "d-M-yy h:m:s a", "d/M/yyyy H:m:s", "M/d/yyyy h:m:s a"]
 
 
@@ -73,10 +73,13 @@ def parse_iso_date(col: Column | str) -> Column:
 def parse_session_ts(col: Column | str) -> Column:
     """Read a session-log time with the first fitting format of ``SESSION_FORMATS``.
 
-    The input is stripped of surrounding white space first.
+    The input is stripped of surrounding white space first.  Two-digit years
+    from 69 on belong to the last century, the others to this one.
     """
     c = _one_space(strip_ws(_col(col)))
-    return F.coalesce(*[_parse(c, fmt) for fmt in SESSION_FORMATS])
+    ts = F.coalesce(*[_parse(c, fmt) for fmt in SESSION_FORMATS])
+    last_century = c.rlike(r"^\d{1,2}-[^-]+-(69|[7-9]\d) ")
+    return F.when(last_century, F.timestamp_add("YEAR", F.lit(-100), ts)).otherwise(ts)
 
 
 def epoch_seconds(ts: Column | str) -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runscope.functions import epoch_seconds, from_epoch_seconds
+from runscope.sources.tables import materialize
 
 DAY = 86400
 
@@ -71,18 +72,19 @@ def _sweep(events: DataFrame) -> DataFrame:
     )
 
 
-def _seconds(intervals: DataFrame) -> DataFrame:
-    return intervals.select("instrument", epoch_seconds("start_time").alias("s"), epoch_seconds("end_time").alias("e"))
+def _seconds(intervals: DataFrame, *keep: str) -> DataFrame:
+    return intervals.select("instrument", epoch_seconds("start_time").alias("s"), epoch_seconds("end_time").alias("e"), *keep)
 
 
-def _day_pieces(intervals: DataFrame) -> DataFrame:
-    """Split intervals at midnights: (instrument, day, s, e) with s < e inside one day."""
-    secs = _seconds(intervals)
+def _day_pieces(intervals: DataFrame, *keep: str) -> DataFrame:
+    """Split intervals at midnights: (instrument, day, s, e) with s < e inside one day, and the columns ``keep``."""
+    secs = _seconds(intervals, *keep)
     return (
         secs.select(
             "instrument",
             "s",
             "e",
+            *keep,
             F.explode(F.sequence(F.floor(F.col("s") / DAY), F.floor((F.col("e") - 1) / DAY))).alias("day"),
         )
         .select(
@@ -90,12 +92,16 @@ def _day_pieces(intervals: DataFrame) -> DataFrame:
             "day",
             F.greatest("s", F.col("day") * DAY).alias("s"),
             F.least("e", (F.col("day") + 1) * DAY).alias("e"),
+            *keep,
         )
     )
 
 
 def _day_sweep(intervals: DataFrame) -> DataFrame:
-    pieces = _day_pieces(intervals)
+    return _sweep_pieces(_day_pieces(intervals))
+
+
+def _sweep_pieces(pieces: DataFrame) -> DataFrame:
     swept = _sweep(_events(pieces, day=F.col("day")))
     k_after = F.col("k_before") + F.col("n_start") - F.col("n_end")
     return swept.select(
@@ -106,6 +112,10 @@ def _day_sweep(intervals: DataFrame) -> DataFrame:
     )
 
 
+def _date_of(day: str = "day") -> Column:
+    return F.to_date(from_epoch_seconds(F.col(day) * DAY))
+
+
 def busy_time_union(intervals: DataFrame) -> DataFrame:
     """Per instrument and date, seconds covered by at least one run (overlaps counted once)."""
     swept = _day_sweep(intervals)
@@ -113,10 +123,65 @@ def busy_time_union(intervals: DataFrame) -> DataFrame:
         swept.groupBy("instrument", "day")
         .agg(F.sum("span").cast("bigint").alias("busy_seconds"))
         .where(F.col("busy_seconds") > 0)
-        .select("instrument", F.to_date(from_epoch_seconds(F.col("day") * DAY)).alias("date"), "busy_seconds")
+        .select("instrument", _date_of().alias("date"), "busy_seconds")
+    )
+
+
+def fleet_concurrency(intervals: DataFrame) -> DataFrame:
+    """Per date, how many instruments ran at all, the most that ran at once, since when and for how long in total.
+
+    Each instrument's runs are first merged into stretches of being busy, cut at
+    midnight.  Their starts and ends are summed per second over the whole fleet,
+    so a date's sweep holds at most one row for each of its seconds.
+    """
+    swept = _sweep(_events(_day_pieces(intervals), day=F.col("day")))
+    k_after = F.col("k_before") + F.col("n_start") - F.col("n_end")
+    turns = swept.select("instrument", "day", "t", ((k_after > 0).cast("int") - (F.col("k_before") > 0).cast("int")).alias("turn")).where("turn <> 0")
+    turns = materialize(turns)
+    in_day = Window.partitionBy("day").orderBy("t")
+    levels = (
+        turns.groupBy("day", "t").agg(F.sum("turn").alias("turn"))
+        .select(
+            "day",
+            "t",
+            F.sum("turn").over(in_day.rowsBetween(Window.unboundedPreceding, 0)).alias("busy"),
+            (F.lead("t").over(in_day) - F.col("t")).alias("span"),
+        )
+        .where("busy > 0")
+    )
+    per_level = levels.groupBy("day", "busy").agg(F.min("t").alias("since"), F.sum("span").alias("seconds"))
+    peaks = per_level.groupBy("day").agg(F.max(F.struct("busy", "since", "seconds")).alias("peak"))
+    instruments = turns.groupBy("day", "instrument").agg(F.lit(1).alias("one")).groupBy("day").count()
+    return peaks.join(instruments, "day").select(
+        _date_of().alias("date"),
+        F.col("count").alias("busy_instruments"),
+        F.col("peak.busy").alias("peak_instruments"),
+        from_epoch_seconds("peak.since").alias("peak_at"),
+        F.col("peak.seconds").cast("bigint").alias("peak_seconds"),
     )
 
 
+def utilisation_revisions(runs: DataFrame, grace_days: int = 1) -> DataFrame:
+    """Dates whose busy time grew after they were reported, because runs became known late.
+
+    ``runs`` has ``instrument, start_time, end_time, known_at``.  A date is
+    reported ``grace_days`` days after it ended; ``reported_seconds`` counts the
+    runs known by then, ``final_seconds`` all of them, overlaps once.
+    """
+    secs = runs.select("instrument", "start_time", "end_time", epoch_seconds("known_at").alias("known"))
+    pieces = materialize(_day_pieces(secs, "known").withColumn("in_time", F.col("known") < (F.col("day") + grace_days + 1) * DAY))
+
+    def busy(some: DataFrame, name: str) -> DataFrame:
+        return _sweep_pieces(some).groupBy("instrument", "day").agg(F.sum("span").cast("bigint").alias(name))
+
+    late = pieces.where("not in_time").select("instrument", "day").distinct()
+    concerned = materialize(pieces.join(late, ["instrument", "day"]))
+    both = busy(concerned, "final_seconds").join(busy(concerned.where("in_time"), "reported_seconds"), ["instrument", "day"], "left")
+    return both.select(
+        "instrument", _date_of().alias("date"), F.coalesce("reported_seconds", F.lit(0)).cast("bigint").alias("reported_seconds"), "final_seconds"
+    ).where("final_seconds <> reported_seconds")
+
+
 def run_overlaps(intervals: DataFrame) -> DataFrame:
     """Per instrument: number of overlapping run pairs and their summed overlap seconds.
 

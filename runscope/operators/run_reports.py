@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from runscope.functions import monday_of, strip_ws
 from runscope.operators.cleaning import UNKNOWN
+from runscope.operators.nearest_names import nearest_names
 from runscope.sources.ledgers import RAW_COLUMNS
 
 
@@ -175,3 +176,17 @@ def method_duration_drift(tidy: DataFrame) -> DataFrame:
         "previous_median_minutes",
         (F.col("median_minutes") - F.col("previous_median_minutes")).alias("change_minutes"),
     )
+
+
+def suggest_method_classes(unknown: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """For each unclassified method (rows of :func:`unknown_methods`) the class of the most similarly spelled variant.
+
+    Case and outer white space of variants play no part.  However far the
+    nearest variant is, it is given; an empty method gets no suggestion.
+    """
+    variants = taxonomy.select(method_key("variant").alias("name"), "priority", "variant", "process_type", "method_simplified")
+    asked = unknown.where("method_key <> ''").select(F.col("method_key").alias("text"), "runs")
+    nearest = nearest_names(asked.select("text"), variants)
+    return asked.join(nearest, "text").select(
+        F.col("text").alias("method_key"), "runs", "variant", "process_type", "method_simplified", F.col("distance").cast("bigint").alias("distance")
+    )

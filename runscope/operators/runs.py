@@ -62,10 +62,12 @@ def _settle(df: DataFrame, *cols: Column) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*cols))))
 
 
-def summarise_traces(files: DataFrame, dialect=TRACE, keep: tuple[str, ...] = ()) -> DataFrame:
+def summarise_traces(files: DataFrame, dialect=TRACE, keep: tuple[str, ...] = (), with_lines: bool = False) -> DataFrame:
     """One run per trace file (files carry path, instrument, filename, content).
 
     ``keep`` names further file columns to carry through unchanged.
+    ``with_lines`` adds ``run_lines``: the lines from the start line to the one that
+    ends the run, or to the last line of the file.
     """
     d: Dialect = as_dialect(dialect)
     staged = files.select(
@@ -115,6 +117,7 @@ def summarise_traces(files: DataFrame, dialect=TRACE, keep: tuple[str, ...] = ()
         F.when(serial.isNull(), "Sim").when(serial == "", "undefined").otherwise("Live").alias("sim_mode"),
         _first_non_null(F.transform(head, lambda l: method_of(l, d))).alias("method"),
         *[F.col(c) for c in keep],
+        *([F.when(~no_start, F.slice("lines", F.col("s"), F.col("stop") - F.col("s") + 1)).alias("run_lines")] if with_lines else []),
     )
 
 

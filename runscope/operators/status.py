@@ -167,6 +167,39 @@ def response_summary(responses: DataFrame) -> DataFrame:
     )
 
 
+def status_cards(chat: DataFrame) -> DataFrame:
+    """Posted messages that are cards: their payload has a block with fields."""
+    card = F.from_json("payload", _CARD_SCHEMA, {"mode": "PERMISSIVE"})
+    return chat.where(F.coalesce(F.exists(card["blocks"], lambda b: F.size(b["fields"]) > 0), F.lit(False))).select(
+        "message_id", "channel", "posted_at"
+    )
+
+
+def first_responses(responses: DataFrame) -> DataFrame:
+    """The earliest response of each person, card and action."""
+    return responses.groupBy("message_id", "user_id", "action").agg(F.min("responded_at").alias("responded_at"))
+
+
+def unclaimed_cards(cards: DataFrame, first: DataFrame, wait_minutes: int = 30) -> DataFrame:
+    """Cards that nobody claimed up to ``wait_minutes`` after posting, with the people who had declined by then.
+
+    ``cards`` are those of :func:`status_cards` and ``first`` of :func:`first_responses`.
+    """
+    until = F.col("posted_at") + F.make_dt_interval(mins=F.lit(wait_minutes))
+    in_time = (
+        cards.select("message_id", until.alias("until"))
+        .join(first.where(F.col("action").isin("claim", "decline")), "message_id")
+        .where(F.col("responded_at") <= F.col("until"))
+        .groupBy("message_id")
+        .agg(F.max(F.col("action") == "claim").alias("claimed"), F.count_if(F.col("action") == "decline").alias("declined_count"))
+    )
+    return (
+        cards.join(in_time, "message_id", "left")
+        .where(~F.coalesce("claimed", F.lit(False)))
+        .select("message_id", "channel", "posted_at", F.coalesce("declined_count", F.lit(0)).cast("bigint").alias("declined_count"))
+    )
+
+
 def claim_response_times(chat: DataFrame, summary: DataFrame) -> DataFrame:
     """Per channel and week of posting: cards, claimed cards and median minutes to claim."""
     joined = chat.select("message_id", "channel", "posted_at").join(

@@ -37,10 +37,6 @@ def classify_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.classify_methods(_raw(spark, tables_dir), _taxonomy(spark, tables_dir))
 
 
-def tidy_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tidy_over_raw(spark, tables_dir)
-
-
 def pending_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.pending_runs(_raw(spark, tables_dir), read_table(spark, tables_dir, "tidy_ledger"))
 
@@ -53,6 +49,10 @@ def unknown_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rr.unknown_methods(tidy_over_raw(spark, tables_dir))
 
 
+def suggest_method_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rr.suggest_method_classes(unknown_methods(spark, tables_dir), _taxonomy(spark, tables_dir))
+
+
 def top_methods_per_instrument(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rr.top_methods_per_instrument(tidy_over_raw(spark, tables_dir))
 

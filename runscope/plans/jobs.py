@@ -31,6 +31,7 @@ from runscope.plans import sinks
 from runscope.plans.logs import DEFAULT_AS_OF, LOG_ROOT
 from runscope.sources import ledgers as lgr
 from runscope.sources import logs as lg
+from runscope.sources.csv_ledgers import read_csv_ledger
 from runscope.sources.tables import prepare_session, read_table, work_dir
 
 UTILISATION_DISPLAY = {
@@ -125,9 +126,10 @@ def tidy_as_ledger_text(tidy: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- loads
 
 
-def _parsed(spark: SparkSession, tables_dir: str, dialect) -> DataFrame:
+def _parsed(spark: SparkSession, tables_dir: str, dialect, skip_unreadable: bool = False) -> DataFrame:
     prepare_session(spark)
-    files = lg.select_log_files(read_table(spark, tables_dir, "log_files"), dialect, LOG_ROOT)
+    corpus = lg.readable_files(read_table(spark, tables_dir, "log_files"), skip_unreadable)
+    files = lg.select_log_files(corpus, dialect, LOG_ROOT)
     if dialect is TRACE:
         return rn.summarise_traces(files, TRACE)
     return rn.sessionise_runs(files, SESSION)
@@ -144,13 +146,25 @@ def load_runs(ws: Workspace, parsed: DataFrame, part: str) -> DataFrame:
     return ledger_text_as_runs(sinks.append_new_keys(batch, ws.ledger("run_ledger"), ws.path("run_ledger"), part))
 
 
-def _load_dialect(spark: SparkSession, tables_dir: str, dialect, ws: Workspace, archive: str | None) -> DataFrame:
+def _keep_files(ws: Workspace, dialects, archive: str | None, skip_unreadable: bool, part: str) -> None:
+    """Copy the parsed files to ``archive``, and list the files that could not be read."""
+    corpus = read_table(ws.spark, ws.tables_dir, "log_files")
+    for d in dialects:
+        files = lg.select_log_files(corpus, d, LOG_ROOT)
+        if skip_unreadable:
+            skipped = files.where("content is null").select("path", "modified_at", "length")
+            sinks.write_part(skipped, ws.path("unreadable_files"), f"{part}-{d.name}")
+        if archive:
+            parsed = files.where("content is not null").select("path").distinct()
+            sinks.write_part(corpus.join(parsed, "path", "left_semi"), archive.rstrip("/"), f"{part}-{d.name}")
+
+
+def _load_dialect(
+    spark: SparkSession, tables_dir: str, dialect, ws: Workspace, archive: str | None, skip_unreadable: bool
+) -> DataFrame:
     part = _new_part()
-    appended = load_runs(ws, _parsed(spark, tables_dir, dialect), part)
-    if archive:
-        corpus = read_table(spark, tables_dir, "log_files")
-        parsed_files = lg.scan_log_files(corpus, dialect, LOG_ROOT).select("path").distinct()
-        sinks.write_part(corpus.join(parsed_files, "path", "left_semi"), archive.rstrip("/"), part)
+    appended = load_runs(ws, _parsed(spark, tables_dir, dialect, skip_unreadable), part)
+    _keep_files(ws, [dialect], archive, skip_unreadable, part)
     return appended
 
 
@@ -161,25 +175,87 @@ def new_runs(spark: SparkSession, tables_dir: str, dialect: str = "trace") -> Da
 
 
 def load_trace_runs(
-    spark: SparkSession, tables_dir: str, workspace: str | None = None, archive: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    workspace: str | None = None,
+    archive: str | None = None,
+    skip_unreadable: bool = False,
 ) -> DataFrame:
     """Scan traces, summarise one run per file and append runs with new keys to the raw ledger.
 
     With ``archive``, a folder outside the tables, the parsed files are kept there too.
+    A file that can't be read fails the load; with ``skip_unreadable`` it is listed in
+    ``unreadable_files`` instead.
     """
     ws = open_workspace(spark, tables_dir, "trace-load", workspace)
-    return _load_dialect(spark, tables_dir, TRACE, ws, archive)
+    return _load_dialect(spark, tables_dir, TRACE, ws, archive, skip_unreadable)
 
 
 def load_session_runs(
-    spark: SparkSession, tables_dir: str, workspace: str | None = None, archive: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    workspace: str | None = None,
+    archive: str | None = None,
+    skip_unreadable: bool = False,
 ) -> DataFrame:
     """Cut session logs into runs and append runs with new ids to the raw ledger.
 
     With ``archive``, a folder outside the tables, the parsed files are kept there too.
+    A file that can't be read fails the load; with ``skip_unreadable`` it is listed in
+    ``unreadable_files`` instead.
     """
     ws = open_workspace(spark, tables_dir, "session-load", workspace)
-    return _load_dialect(spark, tables_dir, SESSION, ws, archive)
+    return _load_dialect(spark, tables_dir, SESSION, ws, archive, skip_unreadable)
+
+
+def backfill_nightly_loads(
+    spark: SparkSession,
+    tables_dir: str,
+    workspace: str | None = None,
+    archive: str | None = None,
+    skip_unreadable: bool = False,
+) -> DataFrame:
+    """Load the whole log history as nightly loads would have, and report what each night added.
+
+    A file belongs to the night of its modification date.  A run whose key the
+    ledger had by then is known; all runs that share a new key on its first night
+    are appended.  That first night is one minimum per key, so all nights are
+    settled in one pass instead of one load after another.  Runs without a key go
+    to ``run_rejects``.  Run again, also after an interruption, the job appends
+    only what is missing.
+    """
+    ws = open_workspace(spark, tables_dir, "backfill", workspace)
+    part = _new_part()
+    corpus = read_table(spark, tables_dir, "log_files")
+    files = lg.scan_log_files(corpus, TRACE, LOG_ROOT).unionByName(lg.scan_log_files(corpus, SESSION, LOG_ROOT))
+    nights = files.select("path", F.to_date("modified_at").alias("load_date"))
+    parsed = [_parsed(spark, tables_dir, d, skip_unreadable).select("path", *rn.RUN_COLUMNS) for d in (TRACE, SESSION)]
+    runs = sinks.write_part(parsed[0].unionByName(parsed[1]).join(nights, "path"), ws.path("backfill_runs"), part)
+    first = cl.new_runs(runs, ws.ledger("run_ledger")).groupBy("filename").agg(F.min("load_date").alias("first_night"))
+    fate = F.when(F.col("filename").isNull(), "rejected").when(F.col("load_date") == F.col("first_night"), "appended").otherwise("known")
+    judged = sinks.write_part(runs.join(first, "filename", "left").withColumn("fate", fate), ws.path("backfill_fates"), part)
+
+    rejects = judged.where("fate = 'rejected'").select(*rn.RUN_COLUMNS, F.lit("no run id").alias("reason"))
+    sinks.write_part(rejects.exceptAll(sinks.read_parts(spark, ws.path("run_rejects"), rejects.schema)), ws.path("run_rejects"), part)
+    _keep_files(ws, [TRACE, SESSION], archive, skip_unreadable, part)
+    # Last, as these rows mark the runs as loaded.
+    sinks.write_part(runs_as_ledger_text(judged.where("fate = 'appended'")), ws.path("run_ledger"), part)
+
+    counts = judged.groupBy("load_date").agg(
+        F.count(F.lit(1)).alias("runs"), *[F.count_if(F.col("fate") == f).alias(f"{f}_runs") for f in ("appended", "known", "rejected")]
+    )
+    report = nights.groupBy("load_date").agg(F.count(F.lit(1)).alias("files")).join(counts, "load_date", "left").fillna(0)
+    return sinks.write_part(report, ws.path("backfill_report"), part)
+
+
+def import_csv_ledger(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
+    """Import the tidy ledger from the CSV files below ``folder`` as a typed dataset.
+
+    A file with another header or a record of another width stops the import
+    before anything is written.
+    """
+    ws = open_workspace(spark, folder, "import", workspace)
+    return sinks.export_snapshot(read_csv_ledger(spark, folder), ws.path("imported_tidy_runs"))
 
 
 def append_ledger(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
@@ -210,6 +286,14 @@ def clean_runs(ws: Workspace, part: str) -> dict[str, DataFrame]:
     return {"appended": tidy, "rejects": rejects, "dropped": dropped}
 
 
+def tidy_runs(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Tidy runs of the whole raw ledger; rows with a blank status are set aside in ``tidy_rejects`` with the reason."""
+    ws = open_workspace(spark, tables_dir, "tidy", workspace)
+    raw = read_table(spark, tables_dir, "run_ledger")
+    sinks.write_part(cl.tidy_rejects(raw), ws.path("tidy_rejects"), _new_part())
+    return cl.tidy_runs(raw, read_table(spark, tables_dir, "method_taxonomy"))
+
+
 def clean_run_ledger(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Clean raw rows not yet in the tidy ledger and append them; returns the appended rows."""
     return clean_runs(open_workspace(spark, tables_dir, "clean", workspace), _new_part())["appended"]

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runscope.functions import seconds_between
+from runscope.operators import intervals as iv
+from runscope.operators import log_reports as lr
 from runscope.operators import runs as rn
+from runscope.operators.cleaning import derive_run_metrics
 from runscope.operators.dialects import SESSION, TRACE
 from runscope.sources import logs as lg
 from runscope.sources.tables import prepare_session, read_table
@@ -80,3 +83,36 @@ def late_log_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("instrument")
         .agg(F.count(F.lit(1)).alias("late_files"), (F.max(delay) / F.lit(3600.0)).alias("max_delay_hours"))
     )
+
+
+def _runs_with_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = lg.select_log_files(log_corpus(spark, tables_dir), TRACE, LOG_ROOT)
+    return rn.summarise_traces(files, TRACE, with_lines=True)
+
+
+def log_message_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lr.log_message_kinds(lg.select_log_files(log_corpus(spark, tables_dir), TRACE, LOG_ROOT))
+
+
+def abort_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lr.abort_points(_runs_with_lines(spark, tables_dir), read_table(spark, tables_dir, "method_taxonomy"))
+
+
+def step_time_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lr.step_time_by_method(_runs_with_lines(spark, tables_dir), read_table(spark, tables_dir, "method_taxonomy"))
+
+
+def unusual_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lr.unusual_runs(_runs_with_lines(spark, tables_dir), read_table(spark, tables_dir, "method_taxonomy"))
+
+
+def utilisation_revisions(spark: SparkSession, tables_dir: str, grace_days: int = 1) -> DataFrame:
+    """Days whose busy time changed after their report, as logs reached the share late."""
+    files = lg.select_log_files(log_corpus(spark, tables_dir), TRACE, LOG_ROOT)
+    runs = rn.summarise_traces(files, TRACE, keep=("modified_at",)).where("end_time > start_time")
+    return iv.utilisation_revisions(runs.withColumnRenamed("modified_at", "known_at"), grace_days)
+
+
+def reconcile_ledger_with_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs missing from the ledger or from the logs, and stored runs that their log contradicts."""
+    return lr.reconcile_ledger(parsed_runs(spark, tables_dir), derive_run_metrics(read_table(spark, tables_dir, "run_ledger")))

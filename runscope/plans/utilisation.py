@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runscope.operators import forecast as fc
 from runscope.operators import intervals as iv
 from runscope.operators import utilisation as ut
 from runscope.sources.ledgers import read_typed_csv, typed_columns
@@ -78,3 +79,11 @@ def run_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def instrument_idle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return iv.instrument_idle_gaps(valid_intervals(spark, tables_dir))
+
+
+def fleet_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return iv.fleet_concurrency(valid_intervals(spark, tables_dir))
+
+
+def utilisation_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fc.utilisation_forecast(busy_time_union(spark, tables_dir))

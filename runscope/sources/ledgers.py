@@ -38,7 +38,7 @@ TIDY_TYPES = [
 ]
 TIDY_COLUMNS = [name for name, _ in TIDY_TYPES]
 
-# Display headers used when the tidy ledger is written as CSV.
+# Headers of the tidy ledger kept as CSV, in file order.
 TIDY_DISPLAY = {
     "instrument": "Instrument",
     "filename": "Filename",
@@ -47,7 +47,7 @@ TIDY_DISPLAY = {
     "status": "Status",
     "sim_mode": "Sim Mode",
     "method": "Method",
-    "run_duration_minutes": "Run Duration (minutes)",
+    "run_duration_minutes": "Run Duration (min)",
     "run_date": "Run Date",
     "process_type": "Process Type",
     "method_simplified": "Method Simp.",

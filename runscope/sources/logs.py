@@ -33,6 +33,14 @@ def read_log_corpus(spark: SparkSession, root: str, glob: str | None = None) ->
     )
 
 
+def readable_files(corpus: DataFrame, skip_unreadable: bool = False) -> DataFrame:
+    """Leave out the files whose content could not be read (NULL), or fail on the first of them."""
+    if skip_unreadable:
+        return corpus.where("content is not null")
+    unread = F.raise_error(F.concat(F.lit("unreadable log file "), F.col("path"))).cast("binary")
+    return corpus.withColumn("content", F.coalesce("content", unread))
+
+
 def _relative_parts(path: Column, root: str) -> Column:
     return F.split(F.substring(path, len(root) + 1, 1 << 30), "/")
 

@@ -17,6 +17,9 @@ from runscope.plans import jobs, sinks
 from runscope.sources.tables import read_table
 from runscope.streaming.common import file_stream, run_batches
 
+CARD = "message_id string, channel string, posted_at timestamp_ntz"
+RESPONSE = "message_id string, user_id string, action string, responded_at timestamp_ntz"
+
 
 def _board_batch(ws: jobs.Workspace, files: DataFrame, part: str) -> None:
     updates = sinks.write_part(stt.read_status_updates(files), ws.path("status_updates"), part)
@@ -56,5 +59,55 @@ def stream_response_summary(
     responses = read_table(spark, tables_dir, "responses")
     stream = file_stream(spark, f"{tables_dir.rstrip('/')}/responses.parquet", responses.schema, max_files)
     run_batches(stream, ws.path("responses_stream_checkpoint"), lambda rows, part: _responses_batch(ws, rows, part))
-    columns = "message_id string, user_id string, action string, responded_at timestamp_ntz"
-    return stt.response_summary(sinks.read_parts(spark, ws.path("first_responses"), columns))
+    return stt.response_summary(sinks.read_parts(spark, ws.path("first_responses"), RESPONSE))
+
+
+def _cards_batch(ws: jobs.Workspace, rows: DataFrame, part: str, wait_minutes: int) -> None:
+    """Remind of the cards whose wait is over, by the latest time met in any message or response.
+
+    Only cards of this micro-batch and those still waiting from the one before
+    are looked at, so a card is judged once.
+    """
+    cards = sinks.write_part(stt.status_cards(rows.where("action is null")), ws.path("cards"), part)
+    first = stt.first_responses(rows.where("action is not null").select("message_id", "user_id", "action", "responded_at"))
+    sinks.write_part(first, ws.path("card_responses"), part)
+    latest = rows.agg(F.max(F.greatest("posted_at", "responded_at")).alias("latest"))
+    sinks.write_part(latest, ws.path("card_clock"), part)
+    clock = sinks.read_parts(ws.spark, ws.path("card_clock"), "latest timestamp_ntz").agg(F.max("latest")).first()[0]
+    waiting = sinks.finished_parts(ws.spark, ws.path("waiting_cards"))
+    before = max((p for p in waiting if p != part), key=lambda p: int(p.rsplit("-", 1)[1]), default=None)
+    if before:
+        cards = cards.unionByName(ws.spark.read.parquet(waiting[before]))
+    over = F.col("posted_at") + F.make_dt_interval(mins=F.lit(wait_minutes)) < F.lit(clock).cast("timestamp_ntz")
+    responses = sinks.read_parts(ws.spark, ws.path("card_responses"), RESPONSE)
+    sinks.write_part(stt.unclaimed_cards(cards.where(over), responses, wait_minutes), ws.path("card_reminders"), part)
+    # Last, as these rows mark the others as judged.
+    sinks.write_part(cards.where(~over), ws.path("waiting_cards"), part)
+
+
+def stream_unclaimed_cards(
+    spark: SparkSession, tables_dir: str, wait_minutes: int = 30, max_files: int | None = None, workspace: str | None = None
+) -> DataFrame:
+    """Remind of each posted status card that nobody claims in time, as messages and responses arrive.
+
+    ``card_reminders`` in the workspace gets one row for each card, written once
+    its wait is over.  Returned are the cards left unclaimed by everything that
+    has arrived: a claim made in time that arrives after its reminder takes the
+    card off this list, and cards that still wait are on it.  No response is
+    ever too late to count, so neither order nor size of the batches matters.
+
+    With ``workspace`` a later call goes on with what arrived since, and reminds
+    of no card twice.
+    """
+    ws = jobs.open_workspace(spark, tables_dir, "cards-stream", workspace)
+
+    def arriving(name: str, *columns: str) -> DataFrame:
+        source = f"{tables_dir.rstrip('/')}/{name}.parquet"
+        return file_stream(spark, source, read_table(spark, tables_dir, name).schema, max_files).select(*columns)
+
+    both = arriving("chat_messages", "message_id", "channel", "posted_at", "payload").unionByName(
+        arriving("responses", "message_id", "user_id", "action", "responded_at"), allowMissingColumns=True
+    )
+    run_batches(both, ws.path("cards_stream_checkpoint"), lambda rows, part: _cards_batch(ws, rows, part, wait_minutes))
+    responses = stt.first_responses(sinks.read_parts(spark, ws.path("card_responses"), RESPONSE))
+    return stt.unclaimed_cards(sinks.read_parts(spark, ws.path("cards"), CARD), responses, wait_minutes)
