@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runscope.llm.suffix_merge import repeated_suffixes
-from runscope.llm.text_bytes import PrefixHashes, limit_batches, mix, text_slices
+from runscope.llm.text_bytes import PrefixHashes, PrimeHashes, limit_batches, mix, text_slices
 from runscope.sources.tables import materialize
 
 PASSAGE_BYTES = 400
@@ -62,18 +62,17 @@ def _anchored_runs(passage: int):
                 new = np.flatnonzero(np.concatenate([[True], (np.diff(anchor) != 0) | (np.diff(window) != 1)]))
                 first, last = window[new], window[np.append(new[1:], len(window)) - 1]
                 anchor, text = anchor[new], text[new]
-                whole = mix(hashes.of(first, last + passage) + (anchor - first).astype(np.uint64))
+                whole = mix(PrimeHashes(data).of(first, last + passage) + (anchor - first).astype(np.uint64))
                 heads = data[anchor[:, None] + np.arange(ANCHOR_BYTES)]
                 base = offsets[text]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(text + start)),
                         *(pa.array((x - base).astype(np.int32)) for x in (first, last, anchor)),
-                        pa.array(grams[anchor].view(np.int64)),
                         pa.array(whole.view(np.int64)),
                         pa.FixedSizeBinaryArray.from_buffers(pa.binary(ANCHOR_BYTES), len(heads), [None, pa.py_buffer(heads.tobytes())]).cast(pa.binary()),
                     ],
-                    ["id", "first", "last", "anchor", "core", "whole", "suffix"],
+                    ["id", "first", "last", "anchor", "whole", "suffix"],
                 )
 
     return find
@@ -83,7 +82,8 @@ def _cut_runs(passage: int, block: int):
     """Rows for blocks of ``block`` windows at equal distances from the anchor.
 
     ``core`` stands for the bytes that all windows of a full block share, and
-    ``whole`` for all bytes of the windows that are there.
+    ``whole`` for all bytes of the windows that are there.  Only ``whole`` has to
+    tell all blocks apart.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +102,7 @@ def _cut_runs(passage: int, block: int):
                 begin, stop = np.maximum(earliest, first[which]), np.minimum(latest, last[which])
                 hashes, base = PrefixHashes(data), offsets[text]
                 core = mix(hashes.of(base + latest, base + earliest + passage) + number.astype(np.uint64))
-                whole = mix(hashes.of(base + begin, base + stop + passage) + (anchor - begin).astype(np.uint64))
+                whole = mix(PrimeHashes(data).of(base + begin, base + stop + passage) + (anchor - begin).astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(text + start)),
@@ -116,6 +116,12 @@ def _cut_runs(passage: int, block: int):
     return cut
 
 
+def _of_shared_cores(runs: DataFrame) -> DataFrame:
+    """Runs whose core stands in more than one row; most have a core of their own and are not looked at again."""
+    shared = runs.groupBy("core").count().where("count > 1").select("core")
+    return materialize(runs.join(shared, "core", "left_semi"))
+
+
 def _sort_out(runs: DataFrame, tell_later: bool) -> tuple[DataFrame, DataFrame]:
     """Runs whose every window occurs elsewhere, and those still open.
 
@@ -210,17 +216,17 @@ def repeated_spans(
     """
     limit_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    anchored = materialize(texts.mapInArrow(_anchored_runs(passage), _SEGMENTS + ", suffix binary"))
-    repeated = materialize(repeated_suffixes(anchored, ANCHOR_BYTES))
-    size = repeated.count() * (ANCHOR_BYTES + 40)
-    runs = materialize(anchored.join(F.broadcast(repeated) if size <= BROADCAST_BYTES else repeated, "suffix").drop("suffix"))
+    anchored = materialize(texts.mapInArrow(_anchored_runs(passage), "id long, first int, last int, anchor int, whole long, suffix binary"))
+    core = F.xxhash64("suffix").alias("core")
+    repeated = repeated_suffixes(anchored, ANCHOR_BYTES).select(core)
+    runs = materialize(anchored.select("id", "first", "last", "anchor", core, "whole").join(repeated, "core", "left_semi"))
     spans, open_runs = _sort_out(runs, tell_later)
     for block in BLOCKS:
         by_text = open_runs.groupBy("id").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("runs"))
         with_text = _with_positions(texts, by_text, 3 * F.size("runs"), "inner").select("id", "text", "runs")
         runs = materialize(with_text.mapInArrow(_cut_runs(passage, block), _SEGMENTS))
         if block > 1:
-            settled, open_runs = _sort_out(runs, tell_later)
+            settled, open_runs = _sort_out(_of_shared_cores(runs), tell_later)
         else:  # a single window is its own core, so none stays open
             one = [F.min(F.struct("id", "first")).alias("one")] if tell_later else []
             settled = _repeated(runs, runs.groupBy("core", "whole").agg(F.count("*").alias("count"), *one).where("count > 1"), tell_later)

@@ -21,6 +21,9 @@ from runscope.llm.ranges import shuffle_partitions
 #: Suffixes that set the borders of the key ranges, for each range.
 SAMPLED_PER_RANGE = 20
 
+#: Rows for each key range at most, on average; a range is merged in the memory of one task.
+RANGE_ROWS = 2_000_000
+
 #: Suffixes that a task sorts into one run at most.
 RUN_LENGTH = 500_000
 
@@ -91,8 +94,13 @@ def repeated_suffixes(suffixes: DataFrame, width: int) -> DataFrame:
     Equal suffixes of one task travel once, marked as met twice, so a suffix
     that fills much of the input is no larger for its range than any other.
     """
-    ranges = shuffle_partitions(suffixes)
-    sample = suffixes.select("suffix").distinct().orderBy(F.xxhash64("suffix")).limit(SAMPLED_PER_RANGE * ranges).toArrow()
+    n = suffixes.count()
+    ranges = max(shuffle_partitions(suffixes), n // RANGE_ROWS)
+    # Picked by a hash, all rows of a suffix are in the sample or none; where suffixes repeat
+    # much it is smaller, and so are the ranges between its members.
+    one_in = max(1, n // (4 * SAMPLED_PER_RANGE * ranges))
+    picked = suffixes.select("suffix").where(F.pmod(F.xxhash64("suffix"), F.lit(one_in)) == 0)
+    sample = picked.distinct().orderBy(F.xxhash64("suffix")).limit(SAMPLED_PER_RANGE * ranges).toArrow()
     borders = sorted(sample["suffix"].to_pylist())[SAMPLED_PER_RANGE::SAMPLED_PER_RANGE]
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -92,6 +92,43 @@ class PrefixHashes:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverses[starts])
 
 
+#: Moduli and bases of ``PrimeHashes``.
+_PRIMES = ((2147483647, 1000003771), (2147483629, 1500000713))
+_prime_powers = [[np.ones(1, np.int64), np.ones(1, np.int64)] for _ in _PRIMES]
+
+
+def _prime_tables(k: int, n: int) -> list[np.ndarray]:
+    """Powers of the base and of its inverse modulo the ``k``-th prime, ``n`` of each at least."""
+    prime, base = _PRIMES[k]
+    for i, factor in enumerate((base, pow(base, -1, prime))):
+        table = _prime_powers[k][i]
+        while len(table) < n:
+            table = np.concatenate([table, table * pow(factor, len(table), prime) % prime])
+        _prime_powers[k][i] = table
+    return _prime_powers[k]
+
+
+class PrimeHashes:
+    """Polynomial hashes of any stretches of a byte array modulo two primes.
+
+    Slower than ``PrefixHashes``, but no regular text makes stretches of equal
+    hash that differ.
+    """
+
+    def __init__(self, data: np.ndarray):
+        self.parts = []
+        for k, (prime, _) in enumerate(_PRIMES):
+            powers, inverses = _prime_tables(k, len(data) + 1)
+            sums = np.zeros(len(data) + 1, np.int64)
+            np.cumsum((data.astype(np.int64) + 1) * powers[: len(data)] % prime, out=sums[1:])
+            self.parts.append((prime, inverses, sums))
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of ``data[starts:ends]``; equal stretches have equal hashes wherever they lie."""
+        high, low = ((sums[ends] - sums[starts]) % prime * inverses[starts] % prime for prime, inverses, sums in self.parts)
+        return mix(high.astype(np.uint64) << np.uint64(32) | low.astype(np.uint64))
+
+
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
