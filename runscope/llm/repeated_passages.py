@@ -23,6 +23,8 @@ BLOCKS = (16, 1)
 #: Rows of positions that may be sent to every executor, in bytes; more are joined by a shuffle.
 BROADCAST_BYTES = 16 << 20
 
+_PLACES = ["starts", "ends", "spared_starts", "spared_ends"]
+
 _SEGMENTS = "id long, first int, last int, anchor int, core long, whole long"
 
 
@@ -156,41 +158,30 @@ def _covered_only(starts: np.ndarray, ends: np.ndarray, wanted: np.ndarray) -> t
     return points[edges[::2]], points[edges[1::2]]
 
 
-def _spare_first(passage: int):
-    """The bytes of later occurrences, without those that a first occurrence covers."""
+def _joined(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches of neighbouring starts as few as possible."""
+    order = np.argsort(first, kind="stable")
+    first, last = first[order], np.maximum.accumulate(last[order])
+    new = np.flatnonzero(np.append(True, first[1:] > last[:-1] + 1))[: len(first)]
+    return first[new], last[np.append(new[1:], len(last)) - 1] if len(new) else last
 
-    def spare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cut = []
-            for spans in batch.column(1):
-                first, last, later = (spans.values.field(k).to_numpy(zero_copy_only=False) for k in range(3))
-                spared, end = _covered_only(first, last + 1, ~later)
-                starts = np.concatenate([first[later], spared])
-                ends = np.concatenate([last[later] + passage, end - 1 + passage])
-                cut.append(_covered_only(starts, ends, np.arange(len(starts)) < later.sum()))
-            lists = pa.list_(pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([c[k] for c in cut], lists) for k in range(2))], ["id", "starts", "ends"])
 
-    return spare
+def _passages(passage: int):
+    """The bytes of each repeated passage of a document, and those to be spared as first occurrences."""
 
-
-def _merge_spans(passage: int):
-    """One span for each stretch of text that a document's overlapping spans cover."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            starts, ends = [], []
+            found: list[list[np.ndarray]] = [[], [], [], []]
             for spans in batch.column(1):
-                first, last = (spans.values.field(k).to_numpy() for k in range(2))
-                order = np.argsort(first, kind="stable")
-                first, end = first[order], np.maximum.accumulate(last[order] + passage)
-                new = np.flatnonzero(np.append(True, first[1:] > end[:-1]))
-                starts.append(first[new])
-                ends.append(end[np.append(new[1:], len(end)) - 1])
-            lists = pa.list_(pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(starts, lists), pa.array(ends, lists)], ["id", "starts", "ends"])
+                first, last, later = (spans.values.field(k).to_numpy(zero_copy_only=False) for k in range(3))
+                begin, end = _joined(first[later], last[later])
+                # A first occurrence lies in no stretch of later ones.
+                spared, spared_end = _covered_only(first, last + 1, ~later)
+                for places, x in zip(found, (begin, end + passage, spared, spared_end - 1 + passage)):
+                    places.append(x)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, pa.list_(pa.int32())) for x in found)], ["id", *_PLACES])
 
-    return merge
+    return join
 
 
 def _with_positions(texts: DataFrame, positions: DataFrame, size: Column, how: str) -> DataFrame:
@@ -234,22 +225,47 @@ def repeated_spans(
     return spans
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for text, starts, ends in zip(batch.column(1), batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            data = text.as_py().encode()
-            starts, ends = starts or [], ends or []
-            rest = b"".join(data[a:b] for a, b in zip([0, *ends], [*starts, len(data)]))
-            rows.append((len(data), len(data) - len(rest), len(starts), rest.decode("utf-8", "ignore"), hashlib.sha256(rest).hexdigest()))
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
-        columns = zip(*rows) if rows else [()] * 5
-        names = ["id", "n_bytes", "n_removed", "n_spans", "kept_text", "kept_sha256"]
-        yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))], names)
+def _whole_words(data: bytes, start: int, end: int) -> int:
+    """Words that lie wholly in ``data[start:end]``."""
+
+    def inside_word(at: int) -> bool:
+        return 0 < at < len(data) and len(data[at - 1 : at + 1].strip()) == 2
+
+    return len(data[start:end].split()) - inside_word(start) - inside_word(end)
+
+
+def _remove(least_words: int):
+    """Cut the repeated passages of at least so many words out of each text, but for the bytes to be spared."""
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text, *places in zip(batch.column(1), *(batch.column(k) for k in range(2, 6))):
+                data = text.as_py().encode()
+                starts, ends, spared, spared_ends = (p.values.to_numpy() if p.is_valid else np.zeros(0, np.int32) for p in places)
+                if least_words:
+                    long = np.array([_whole_words(data, a, b) >= least_words for a, b in zip(starts.tolist(), ends.tolist())], bool)
+                    starts, ends = starts[long], ends[long]
+                if len(starts):
+                    wanted = np.arange(len(starts) + len(spared)) < len(starts)
+                    starts, ends = _covered_only(np.concatenate([starts, spared]), np.concatenate([ends, spared_ends]), wanted)
+                rest = b"".join(data[a:b] for a, b in zip([0, *ends.tolist()], [*starts.tolist(), len(data)]))
+                rows.append((len(data), len(data) - len(rest), len(starts), rest.decode("utf-8", "ignore"), hashlib.sha256(rest).hexdigest()))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
+            columns = zip(*rows) if rows else [()] * 5
+            names = ["id", "n_bytes", "n_removed", "n_spans", "kept_text", "kept_sha256"]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))], names)
+
+    return remove
 
 
 def remove_repeated_passages(
-    docs: DataFrame, passage: int = PASSAGE_BYTES, id_col: str = "doc_id", text_col: str = "text", spare_first: bool = False
+    docs: DataFrame,
+    passage: int = PASSAGE_BYTES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    spare_first: bool = False,
+    least_words: int = 0,
 ) -> DataFrame:
     """Remove every byte covered by a string of ``passage`` bytes that also starts anywhere else in the corpus.
 
@@ -261,6 +277,9 @@ def remove_repeated_passages(
     then position) stays whole, also where later occurrences of others overlap
     it.  Ids must then be unique.
 
+    With ``least_words`` only passages that hold so many whole words go; a
+    passage is a stretch in which such a string starts at every byte but the last.
+
     Returns ``id_col, n_bytes, n_removed, n_spans`` (runs removed), ``kept_text``
     (what remains, without characters that lost a byte) and ``kept_sha256`` (of
     all remaining bytes).
@@ -268,8 +287,8 @@ def remove_repeated_passages(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     spans = repeated_spans(docs, passage, id_col, text_col, spare_first)
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept_text string, kept_sha256 string"
-    by_text = spans.groupBy("id").agg(F.collect_list(F.struct(*spans.columns[1:])).alias("spans"))
-    merge = _spare_first(passage) if spare_first else _merge_spans(passage)
-    merged = by_text.mapInArrow(merge, "id long, starts array<int>, ends array<int>")
-    with_spans = _with_positions(texts, merged, 2 * F.size("starts"), "left").select("id", "text", "starts", "ends")
-    return with_spans.mapInArrow(_remove, schema).withColumnRenamed("id", id_col)
+    later = F.col("later") if spare_first else F.lit(True).alias("later")
+    by_text = spans.groupBy("id").agg(F.collect_list(F.struct("first", "last", later)).alias("spans"))
+    places = by_text.mapInArrow(_passages(passage), "id long, " + ", ".join(f"{c} array<int>" for c in _PLACES))
+    with_places = _with_positions(texts, places, 2 * F.size("starts") + 2 * F.size("spared_starts"), "left")
+    return with_places.select("id", "text", *_PLACES).mapInArrow(_remove(least_words), schema).withColumnRenamed("id", id_col)

@@ -38,3 +38,17 @@ def test_text_shared_by_documents_that_differ_is_kept_once(spark):
 def test_one_id_for_different_texts_is_an_error(spark):
     with pytest.raises(ValueError, match="doc_id 1 "):
         corpus_pipeline.one_row_per_id(spark.createDataFrame([(1, "one"), (1, "other")], "doc_id long, text string"))
+
+
+def test_only_shared_passages_of_over_fifty_words_are_cut(spark):
+    short, other, long = invented_text(20, 50), invented_text(21, 50), invented_text(22, 51)
+    rest = [invented_text(i, 60) for i in range(23, 33)]
+    texts = [
+        f"{rest[0]} {short} {rest[1]} {other}",
+        f"{rest[2]} {short} {rest[3]} {long}",
+        f"{rest[4]} {long} {rest[5]}",
+        f"{rest[6]} {long}{rest[7]}",  # its last word is another one here
+        f"{short} | {other} {rest[8]}",  # two short passages side by side are no long one
+    ]
+    out = through_stages(spark, [(i, t, len(t)) for i, t in enumerate(texts)])
+    assert [t for _, t, _ in out] == [texts[0], texts[1], f"{rest[4]} {rest[5]}", texts[3], texts[4]]
