@@ -17,7 +17,8 @@ from runscope.llm.queries import tokenizer_file
 from runscope.operators.joins import broadcast_if_small
 from runscope.sources.tables import materialize, read_table, work_dir
 
-#: Bytes from which on a repeated passage is removed: fifty short words.
+#: Words from which on a repeated passage is removed, and the bytes that so many short ones take at least.
+PASSAGE_WORDS = 51
 PASSAGE_BYTES = 200
 
 
@@ -58,8 +59,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut repeated passages out of the texts, all but the first occurrence of each; every document stays."""
-    cut = repeated_passages.remove_repeated_passages(docs.select("doc_id", "text"), PASSAGE_BYTES, spare_first=True)
+    """Cut repeated passages of over fifty words out of the texts, all but the first occurrence of each; every document stays."""
+    cut = repeated_passages.remove_repeated_passages(
+        docs.select("doc_id", "text"), PASSAGE_BYTES, spare_first=True, least_words=PASSAGE_WORDS
+    )
     changed = cut.where("n_removed > 0").select(F.col("doc_id").alias("cut_id"), "kept_text")
     text = F.when(F.col("cut_id").isNotNull(), F.col("kept_text")).otherwise(F.col("text"))
     return docs.join(changed, F.col("doc_id") == F.col("cut_id"), "left").select(
