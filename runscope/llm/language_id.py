@@ -105,13 +105,16 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 found = np.flatnonzero(own)
                 buckets.append(found.astype(np.uint16).tobytes())
                 shares.append((own[found] / max(1, own.sum())).astype(np.float32).tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(buckets), pa.array(shares)], ["lang", "buckets", "shares"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(buckets, pa.binary()), pa.array(shares, pa.binary()), batch.column(2)], ["lang", "buckets", "shares", "h"]
+        )
 
 
 def train_language_id(docs: DataFrame, max_texts: int = TRAINING_TEXTS, epochs: int = 3, seed: int = 7) -> LanguageModel:
     """Learn the languages named in ``docs`` (``doc_id, text, lang``) from up to ``max_texts`` of its texts.
 
-    Texts are chosen by a hash of their id.  A text's vector is the average of
+    Texts are chosen by a hash of their id; only hashes are sorted, and each chosen
+    text is read where it lies.  A text's vector is the average of
     its grams' embeddings; embeddings and softmax weights are trained together
     by stochastic gradient descent.  A tenth of the texts is kept back to fit
     the sharpness of the scores and the score that a thousandth of the right
@@ -119,14 +122,14 @@ def train_language_id(docs: DataFrame, max_texts: int = TRAINING_TEXTS, epochs:
     text or language are left out; without any the model knows no language.
     """
     limit_batches(docs.sparkSession)
+    known = docs.where("text is not null and lang is not null").select(F.xxhash64("doc_id").alias("h"), "lang", "text")
+    chosen = known.select("h").distinct().orderBy("h").limit(max_texts)
     table = (
-        docs.where("text is not null and lang is not null")
-        .select("lang", "text", F.xxhash64("doc_id").alias("h"))
-        .orderBy("h")
-        .limit(max_texts)
-        .select("lang", "text")
-        .mapInArrow(_training_rows, "lang string, buckets binary, shares binary")
+        known.join(F.broadcast(chosen), "h", "left_semi")  # at most max_texts rows
+        .select("lang", "text", "h")
+        .mapInArrow(_training_rows, "lang string, buckets binary, shares binary, h bigint")
         .toArrow()
+        .sort_by("h")
     )
     names, target = np.unique(table["lang"].to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
     rows = [(np.frombuffer(b, np.uint16).astype(np.int64), np.frombuffer(s, np.float32)) for b, s in zip(table["buckets"].to_pylist(), table["shares"].to_pylist())]
