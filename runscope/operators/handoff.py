@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runscope.functions import seconds_between
+
 ELIGIBLE_EXTENSIONS = (".csv", ".pdf")
 DEFAULT_FOLDER = "F0DROPA"
 DROP_COLUMNS = ["batch_id", "path", "filename", "modified_at", "length"]
@@ -290,3 +292,15 @@ def transfer_outcomes(eligible: DataFrame) -> DataFrame:
         F.count_if(~copied).alias("copy_failed"),
         F.count_if(copied & ~archived).alias("archive_failed"),
     )
+
+
+def handoff_latency(eligible: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per batch, seconds from its newest file's modification to the first attempt at any of its files.
+
+    Negative when a file changed after the batch was begun; NULL for a batch never attempted.
+    """
+    newest = eligible.groupBy("batch_id").agg(F.max("modified_at").alias("newest_modified_at"))
+    begun = attempts.groupBy("batch_id").agg(F.min("attempted_at").alias("processed_at"))
+    return newest.join(begun, "batch_id", "left").withColumn(
+        "latency_seconds", seconds_between(F.col("newest_modified_at"), F.col("processed_at"))
+    )

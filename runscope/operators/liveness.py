@@ -55,38 +55,37 @@ def script_candidates(processes: DataFrame, ignore=IGNORE_KEYWORDS) -> DataFrame
     return candidates.where(F.col("script").isNotNull())
 
 
+def highest_pids(candidates: DataFrame) -> DataFrame:
+    """One process for each host, poll and script: of several, that with the highest pid."""
+    return (
+        candidates.groupBy("host", "poll_ts", "script")
+        .agg(F.max(F.struct("pid", "create_time")).alias("p"))
+        .select("host", "poll_ts", "script", "p.pid", "p.create_time")
+    )
+
+
 def detect_scripts(processes: DataFrame, ignore=IGNORE_KEYWORDS) -> DataFrame:
     """Python scripts per host and poll, with pid, start and runtime; highest pid wins."""
-    best = (
-        script_candidates(processes, ignore)
-        .groupBy("host", "poll_ts", "script")
-        .agg(F.max_by(F.struct("pid", "create_time"), F.struct("pid", "create_time")).alias("p"))
-    )
-    return best.select(
-        "host",
-        "poll_ts",
-        "script",
-        F.col("p.pid").alias("pid"),
-        F.col("p.create_time").alias("create_time"),
-        seconds_between(F.col("p.create_time"), F.col("poll_ts")).alias("runtime_seconds"),
+    return highest_pids(script_candidates(processes, ignore)).withColumn(
+        "runtime_seconds", seconds_between(F.col("create_time"), F.col("poll_ts"))
     )
 
 
-def heartbeat_status(polls: DataFrame, detected: DataFrame) -> DataFrame:
+def heartbeat_status(polls: DataFrame, detected: DataFrame, sightings: DataFrame | None = None) -> DataFrame:
     """Every known script at every poll of its host from its first sighting on.
 
+    Scripts are known from ``sightings``, where those reach beyond the polls looked at, else from ``detected``.
     Columns: host, poll_ts, script, present, colour, first_start, pid (NULL
     when absent) and the previous poll's presence, time and pid.
     """
     distinct_polls = polls.select("host", "poll_ts").distinct()
-    known = detected.groupBy("host", "script").agg(
+    known = (detected if sightings is None else sightings).groupBy("host", "script").agg(
         F.min("poll_ts").alias("first_seen"),
         F.min_by("create_time", "poll_ts").alias("first_start"),
     )
-    known = broadcast_if_small(known, KNOWN_SCRIPTS_BROADCAST_ROWS)
-    grid = distinct_polls.join(
-        known, (distinct_polls["host"] == known["host"]) & (distinct_polls["poll_ts"] >= known["first_seen"]), "inner"
-    ).select(distinct_polls["host"], distinct_polls["poll_ts"], known["script"], known["first_start"])
+    known = broadcast_if_small(known.withColumnRenamed("host", "known_host"), KNOWN_SCRIPTS_BROADCAST_ROWS)
+    on_host_since = (F.col("host") == F.col("known_host")) & (F.col("poll_ts") >= F.col("first_seen"))
+    grid = distinct_polls.join(known, on_host_since).select("host", "poll_ts", "script", "first_start")
     seen = detected.select("host", "poll_ts", "script", "pid", F.lit(True).alias("seen"))
     marked = grid.join(seen, ["host", "poll_ts", "script"], "left").select(
         "host", "poll_ts", "script", "first_start", "pid", F.coalesce("seen", F.lit(False)).alias("present")
@@ -140,6 +139,18 @@ def outage_durations(heartbeat: DataFrame) -> DataFrame:
     )
 
 
+def newest_heartbeat(polls: DataFrame, detected: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
+    """Heartbeat of each host's newest ``length`` polls, and of the one before, which decides the oldest one's colour."""
+    distinct_polls = polls.select("host", "poll_ts").distinct()
+    newest = materialize(latest_n(distinct_polls, ["host"], "poll_ts", length + 1).drop("pos"))
+    return heartbeat_status(newest, detected.join(newest, ["host", "poll_ts"], "left_semi"), sightings=detected)
+
+
+def padded_history(colours: Column, length: int = HISTORY_LENGTH) -> Column:
+    """Colours, newest first, joined by ',' and padded with grey."""
+    return F.array_join(F.concat(colours, F.array_repeat(F.lit(PAD_COLOUR), F.lit(length) - F.size(colours))), ",")
+
+
 def status_history(heartbeat: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
     """Colours of each script's latest ``length`` polls, newest first, padded with grey."""
     latest = latest_n(heartbeat.select("host", "script", "poll_ts", "colour", "first_start"), ["host", "script"], "poll_ts", length)
@@ -148,8 +159,7 @@ def status_history(heartbeat: DataFrame, length: int = HISTORY_LENGTH) -> DataFr
         F.first("first_start").alias("first_start"),
     )
     colours = F.transform("h", lambda x: x["colour"])
-    padded = F.concat(colours, F.array_repeat(F.lit(PAD_COLOUR), F.lit(length) - F.size(colours)))
-    return grouped.select("host", "script", F.array_join(padded, ",").alias("history"), "first_start")
+    return grouped.select("host", "script", padded_history(colours, length).alias("history"), "first_start")
 
 
 def script_uptime(heartbeat: DataFrame) -> DataFrame:

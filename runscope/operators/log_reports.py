@@ -73,6 +73,31 @@ def abort_points(runs: DataFrame, taxonomy: DataFrame) -> DataFrame:
     )
 
 
+def abort_clues(runs: DataFrame) -> DataFrame:
+    """Kinds of message inside aborted runs, with the share of aborted and of completed runs that have them.
+
+    A run's kinds are made distinct within its record, so a message repeated
+    all through a run costs one row.  Works on ``runs`` with their ``run_lines``.
+    """
+    between = F.slice("run_lines", 2, F.greatest(F.size("run_lines") - 2, F.lit(0)))
+    kinds = F.array_distinct(F.transform(between, lambda line: message_kind(line, TRACE.ts(line))))
+    ended = materialize(
+        runs.where("status in ('Aborted', 'Complete')").select((F.col("status") == "Aborted").alias("aborted"), kinds.alias("kinds"))
+    )
+    all_aborted, all_complete = ended.select(F.count_if("aborted"), F.count_if(~F.col("aborted"))).first()
+    found = (
+        ended.select("aborted", F.explode("kinds").alias("kind"))
+        .where("kind <> ''")
+        .groupBy("kind")
+        .agg(F.count_if("aborted").alias("aborted_runs"), F.count_if(~F.col("aborted")).alias("complete_runs"))
+        .where("aborted_runs > 0")
+    )
+    shares = found.withColumn("aborted_share", F.col("aborted_runs") / F.lit(all_aborted)).withColumn(
+        "complete_share", F.try_divide("complete_runs", F.lit(all_complete))
+    )
+    return shares.withColumn("lift", F.try_divide("aborted_share", "complete_share"))
+
+
 def step_time_by_method(runs: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Per method, the seconds that completed runs spent until each kind of step was logged."""
     timed = F.filter(

@@ -74,6 +74,24 @@ def neighbours(
     return out.drop(*[c for c in drop if c in out.columns])
 
 
+def next_event(asked: DataFrame, events: DataFrame, keys: list[str], ts: str, value: str) -> DataFrame:
+    """Add ``event``, a struct of ``ts`` and ``value``: the first of ``events`` at or after each row of ``asked``.
+
+    Both sides carry ``keys`` and ``ts``; events at the same time go by the smallest
+    ``value``.  As in :func:`neighbours` only a key's rows of one day are ordered
+    together, and later days answer with their first event.
+    """
+    both = asked.withColumn("_asked", F.lit(True)).unionByName(
+        events.select(*keys, ts, F.struct(ts, value).alias("_event")), allowMissingColumns=True
+    ).withColumn("_day", F.to_date(ts))
+    # Newest first, so that the frame grows and each row is looked at once; it includes rows of the same time.
+    from_here = Window.partitionBy(*keys, "_day").orderBy(F.col(ts).desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    later_days = Window.partitionBy(*keys).orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    days = both.groupBy(*keys, "_day").agg(F.min("_event").alias("_first")).select(*keys, "_day", F.min("_first").over(later_days).alias("_later"))
+    found = both.withColumn("_same_day", F.min("_event").over(from_here)).where("_asked").join(days, [*keys, "_day"])
+    return found.select(*asked.columns, F.coalesce("_same_day", "_later").alias("event"))
+
+
 def latest_n(df: DataFrame, keys: list[str], ts: str, n: int, tiebreak: list[str] | None = None) -> DataFrame:
     """The ``n`` newest rows per key, with ``pos`` 1 = newest.
 

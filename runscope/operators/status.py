@@ -213,11 +213,11 @@ def claim_response_times(chat: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
-def status_change_log(updates: DataFrame) -> DataFrame:
-    """Per instrument, each update whose state differs from the previous update's."""
+def state_changes(updates: DataFrame) -> DataFrame:
+    """Per instrument, each update whose state differs from the previous update's, with the time of the next such update."""
     linked = neighbours(updates, ["instrument"], ["updated_at", "path"], ["state"])
     changes = linked.where(F.col("prev_state").isNull() | (F.col("state") != F.col("prev_state")))
-    timed = neighbours(
+    return neighbours(
         changes.select("instrument", "updated_at", "path", "prev_state", "state"),
         ["instrument"],
         ["updated_at", "path"],
@@ -225,7 +225,11 @@ def status_change_log(updates: DataFrame) -> DataFrame:
         prev=False,
         nxt=True,
     )
-    return timed.select(
+
+
+def status_change_log(updates: DataFrame) -> DataFrame:
+    """The rows of :func:`state_changes` with the seconds until the next change."""
+    return state_changes(updates).select(
         "instrument",
         "updated_at",
         "path",

@@ -33,3 +33,7 @@ def failed_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transfer_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ho.transfer_outcomes(_eligible(spark, tables_dir, True))
+
+
+def handoff_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ho.handoff_latency(_eligible(spark, tables_dir, False), read_table(spark, tables_dir, "transfer_attempts"))

@@ -62,12 +62,33 @@ class Workspace:
 
     def ledger(self, name: str) -> DataFrame:
         """The ledger table, where there is one, with the rows added in this workspace."""
-        table = f"{self.tables_dir.rstrip('/')}/{name}.parquet"
-        folders = [table] if sinks.path_exists(self.spark, table) else []
-        folders += sinks.finished_parts(self.spark, self.path(name)).values()
+        return self.ledger_and_parts(name)[0]
+
+    def ledger_and_parts(self, name: str) -> tuple[DataFrame, list[str]]:
+        """The ledger, and the names of the parts added to it so far, for :meth:`replace_ledger`."""
+        added = sinks.finished_parts(self.spark, self.path(name))
+        if sinks.latest_version(self.spark, self.path(f"{name}_replaced")):
+            last = sinks.read_snapshot(self.spark, self.path(f"{name}_replaced")).first()
+            folders = [sinks.finished_parts(self.spark, self.path(f"{name}_rows"))[last.rows]]
+            folders += [folder for part, folder in added.items() if part not in last.parts]
+        else:
+            table = f"{self.tables_dir.rstrip('/')}/{name}.parquet"
+            folders = [table] if sinks.path_exists(self.spark, table) else []
+            folders += added.values()
         if not folders:
-            return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in LEDGERS[name]))
-        return self.spark.read.parquet(*folders)
+            return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in LEDGERS[name])), []
+        return self.spark.read.parquet(*folders), list(added)
+
+    def replace_ledger(self, name: str, rows: DataFrame, parts: list[str]) -> None:
+        """Put ``rows`` in place of the ledger table and the ``parts`` they were made from.
+
+        Readers see the old ledger until the new rows are complete and one last small
+        write points to them.  Parts added in the meantime stay in the ledger.
+        """
+        part = _new_part()
+        sinks.write_part(rows.select(*LEDGERS[name]), self.path(f"{name}_rows"), part)
+        pointer = self.spark.createDataFrame([(part, parts)], "rows string, parts array<string>")
+        sinks.export_snapshot(pointer, self.path(f"{name}_replaced"))
 
 
 def open_workspace(spark: SparkSession, tables_dir: str, purpose: str, workspace: str | None = None) -> Workspace:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runscope.operators import liveness as lv
+from runscope.operators import monitoring as mo
 from runscope.sources.tables import materialize, prepare_session, read_table
 
 
@@ -38,7 +39,21 @@ def outage_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lv.status_history(heartbeat(spark, tables_dir))
+    detected = materialize(detect_scripts(spark, tables_dir))
+    return lv.status_history(lv.newest_heartbeat(read_table(spark, tables_dir, "polls"), detected))
+
+
+def script_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mo.script_restarts(read_table(spark, tables_dir, "polls"), materialize(detect_scripts(spark, tables_dir)))
+
+
+def monitoring_gaps(spark: SparkSession, tables_dir: str, max_gap_seconds: float = 60) -> DataFrame:
+    detected = materialize(detect_scripts(spark, tables_dir))
+    return mo.monitoring_gaps(read_table(spark, tables_dir, "polls"), detected, max_gap_seconds)
+
+
+def outage_incidents(spark: SparkSession, tables_dir: str, gap_seconds: float = 20) -> DataFrame:
+    return mo.outage_incidents(materialize(outage_durations(spark, tables_dir)), gap_seconds)
 
 
 def throttled_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -98,6 +98,10 @@ def abort_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lr.abort_points(_runs_with_lines(spark, tables_dir), read_table(spark, tables_dir, "method_taxonomy"))
 
 
+def abort_clues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lr.abort_clues(_runs_with_lines(spark, tables_dir))
+
+
 def step_time_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lr.step_time_by_method(_runs_with_lines(spark, tables_dir), read_table(spark, tables_dir, "method_taxonomy"))
 

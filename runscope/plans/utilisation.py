@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runscope.operators import forecast as fc
 from runscope.operators import intervals as iv
+from runscope.operators import method_use as mu
 from runscope.operators import utilisation as ut
 from runscope.sources.ledgers import read_typed_csv, typed_columns
 from runscope.sources.tables import prepare_session, read_table
@@ -87,3 +88,11 @@ def fleet_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def utilisation_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.utilisation_forecast(busy_time_union(spark, tables_dir))
+
+
+def method_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mu.method_transitions(typed_tidy_runs(spark, tables_dir))
+
+
+def method_fallbacks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mu.method_fallbacks(typed_tidy_runs(spark, tables_dir))

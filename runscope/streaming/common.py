@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from runscope.plans.sinks import finished_parts
+
 
 def file_stream(spark: SparkSession, source: str, schema, max_files: int | None = None) -> DataFrame:
     """Parquet files arriving at ``source`` as a stream.
@@ -39,6 +41,13 @@ def run_available(query: StreamingQuery, timeout_s: int | None = None) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def previous_part(spark: SparkSession, path: str, part: str | None = None) -> str | None:
+    """Folder of the newest part of the dataset at ``path`` that a micro-batch before ``part`` left, if any."""
+    parts = finished_parts(spark, path)
+    newest = max((p for p in parts if p != part), key=lambda p: int(p.rsplit("-", 1)[1]), default=None)
+    return parts.get(newest)
+
+
 def run_batches(
     stream: DataFrame, checkpoint: str, batch: Callable[[DataFrame, str], None], timeout_s: int | None = None
 ) -> None:

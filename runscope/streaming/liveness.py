@@ -1,141 +1,81 @@
-"""Streaming liveness: per-host state over arriving polls and process snapshots.
-
-Polls and detected scripts are merged into one event stream and grouped by
-host with ``applyInPandasWithState``.  A host's state holds, per known
-script, its first start, its presence, pid and time at the host's last
-processed poll, and its latest colours.  Polls no newer than the host's last
-processed poll are ignored, so a replay changes nothing and the result
-equals the batch job for in-order input.  A poll's process rows must arrive
-in the same micro-batch as the poll or earlier.
+"""Streaming liveness: each micro-batch of polls and process snapshots goes on from the one before.
+
+What is kept between micro-batches is one row for each host and script: its first
+start, its latest colours, and whether it ran, with which pid, at the host's last
+poll.  A micro-batch puts that last poll in front of its own and then works as the
+batch job does, so rows are spread by host, script and day however long a host's
+backlog is.  Polls no newer than a host's last one are ignored.  A poll's process
+rows must arrive in the same micro-batch as the poll.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from runscope.operators import liveness as lv
+from runscope.operators.sequences import latest_n
 from runscope.plans import jobs, sinks
-from runscope.sources.tables import read_table
-from runscope.streaming.common import file_stream, run_batches
+from runscope.sources.tables import materialize, read_table
+from runscope.streaming.common import file_stream, previous_part, run_batches
 
-OUTPUT_SCHEMA = (
-    "kind string, host string, script string, poll_ts timestamp_ntz, "
-    "last_seen_at timestamp_ntz, last_pid bigint, history string, first_start timestamp_ntz"
+KNOWN_SCRIPTS = (
+    "host string, script string, first_start timestamp_ntz, poll_ts timestamp_ntz, present boolean, pid bigint, colours array<string>"
 )
-STATE_SCHEMA = "last_poll string, scripts string"
-
-
-def _advance(host: str, events: pd.DataFrame, state: dict) -> tuple[list[dict], dict]:
-    """Apply one host's new polls to its state; return alert rows and the new state."""
-    last_poll = pd.Timestamp(state["last_poll"]) if state.get("last_poll") else None
-    scripts: dict = state.get("scripts", {})
-    alerts = []
-    polls = sorted(set(events["poll_ts"]))
-    by_poll: dict = {}
-    seen = events[events["script"].notna()]
-    for ts, name, pid, created in zip(seen["poll_ts"], seen["script"], seen["pid"], seen["create_time"]):
-        by_poll.setdefault(ts, {})[name] = (int(pid), created)
-    for ts in polls:
-        if last_poll is not None and ts <= last_poll:
-            continue
-        present = by_poll.get(ts, {})
-        for name, (pid, created) in present.items():
-            if name not in scripts:
-                scripts[name] = {"first_start": str(created), "present": None, "pid": None, "at": None, "history": []}
-        for name, s in scripts.items():
-            now = name in present
-            if now:
-                colour = "orange" if s["present"] is False else "green"
-            else:
-                colour = "red"
-                if s["present"] is True:
-                    alerts.append({"script": name, "poll_ts": ts, "last_seen_at": pd.Timestamp(s["at"]), "last_pid": s["pid"]})
-            s["history"] = ([colour] + s["history"])[: lv.HISTORY_LENGTH]
-            s["present"] = now
-            s["pid"] = present[name][0] if now else None
-            s["at"] = str(ts)
-        last_poll = ts
-    return alerts, {"last_poll": str(last_poll) if last_poll is not None else None, "scripts": scripts}
-
-
-def _highest_pids(events: pd.DataFrame) -> pd.DataFrame:
-    """One row per poll and script: of several processes of one script, that with the highest pid."""
-    return events.sort_values("pid").drop_duplicates(["poll_ts", "script"], keep="last")
-
-
-def _per_host(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    host = key[0]
-    events = pd.concat([_highest_pids(frame) for frame in frames], ignore_index=True)
-    events = _highest_pids(events)
-    saved = {}
-    if state.exists:
-        last_poll, scripts = state.get
-        saved = {"last_poll": last_poll, "scripts": json.loads(scripts)}
-    alerts, new_state = _advance(host, events, saved)
-    state.update((new_state["last_poll"], json.dumps(new_state["scripts"])))
-    rows = [
-        {"kind": "alert", "host": host, "script": a["script"], "poll_ts": a["poll_ts"], "last_seen_at": a["last_seen_at"],
-         "last_pid": a["last_pid"], "history": None, "first_start": None}
-        for a in alerts
-    ]
-    for name, s in new_state["scripts"].items():
-        padded = s["history"] + [lv.PAD_COLOUR] * (lv.HISTORY_LENGTH - len(s["history"]))
-        rows.append({"kind": "history", "host": host, "script": name, "poll_ts": pd.Timestamp(new_state["last_poll"]),
-                     "last_seen_at": None, "last_pid": None, "history": ",".join(padded),
-                     "first_start": pd.Timestamp(s["first_start"])})
-    yield pd.DataFrame(rows, columns=["kind", "host", "script", "poll_ts", "last_seen_at", "last_pid", "history", "first_start"])
+ALERT_COLUMNS = "host string, script string, offline_at timestamp_ntz, last_seen_at timestamp_ntz, last_pid bigint"
 
 
 def _events(spark: SparkSession, tables_dir: str, max_files: int | None) -> DataFrame:
-    polls = file_stream(spark, f"{tables_dir.rstrip('/')}/polls.parquet", read_table(spark, tables_dir, "polls").schema, max_files)
-    procs = file_stream(
-        spark, f"{tables_dir.rstrip('/')}/processes.parquet", read_table(spark, tables_dir, "processes").schema, max_files
+    """Polls, without a script, and the processes seen at them."""
+    polls, processes = [
+        file_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", read_table(spark, tables_dir, name).schema, max_files)
+        for name in ("polls", "processes")
+    ]
+    return polls.select("host", "poll_ts").unionByName(lv.script_candidates(processes), allowMissingColumns=True)
+
+
+def advance(events: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Outage alerts of new ``events``, and ``known`` (columns of ``KNOWN_SCRIPTS``) after them."""
+    last = known.groupBy("host").agg(F.max("poll_ts").alias("last_poll"))
+    is_new = F.col("last_poll").isNull() | (F.col("poll_ts") > F.col("last_poll"))
+    new = materialize(events.join(last, "host", "left").where(is_new).drop("last_poll"))
+    polls = new.select("host", "poll_ts").distinct()
+    detected = lv.highest_pids(new.where("script is not null"))
+    before = known.join(polls.select("host").distinct(), "host", "left_semi")
+    sighted = before.select("host", "poll_ts", "script", "pid", F.col("first_start").alias("create_time"), "present")
+    beats = lv.heartbeat_status(
+        polls.unionByName(before.select("host", "poll_ts")),
+        detected.unionByName(sighted.where("present").drop("present")),
+        sightings=detected.unionByName(sighted.drop("present")),
     )
-    detected = lv.script_candidates(procs).select("host", "poll_ts", "script", "pid", "create_time")
-    empty = polls.select(
-        "host",
-        "poll_ts",
-        F.lit(None).cast("string").alias("script"),
-        F.lit(None).cast("bigint").alias("pid"),
-        F.lit(None).cast("timestamp_ntz").alias("create_time"),
+    beats = materialize(beats.join(last, "host", "left").where(is_new))
+    newest = latest_n(beats, ["host", "script"], "poll_ts", lv.HISTORY_LENGTH).groupBy("host", "script").agg(
+        F.first("first_start").alias("first_start"),
+        F.max("poll_ts").alias("poll_ts"),
+        F.max_by("present", "poll_ts").alias("present"),
+        F.max_by(F.struct("pid"), "poll_ts")["pid"].alias("pid"),
+        F.array_sort(F.collect_list(F.struct("pos", "colour"))).alias("latest"),
     )
-    return empty.unionByName(detected)
-
+    colours = F.concat(F.transform("latest", lambda x: x["colour"]), F.coalesce("colours", F.array().cast("array<string>")))
+    moved = newest.join(known.select("host", "script", "colours"), ["host", "script"], "left").select(
+        "host", "script", "first_start", "poll_ts", "present", "pid", F.slice(colours, 1, lv.HISTORY_LENGTH).alias("colours")
+    )
+    return lv.outage_alerts(beats), known.join(moved, ["host", "script"], "left_anti").unionByName(moved)
 
-ALERT_COLUMNS = "host string, script string, offline_at timestamp_ntz, last_seen_at timestamp_ntz, last_pid bigint"
 
-
-def _sink(ws: jobs.Workspace, out: DataFrame, part: str) -> None:
-    """Write a micro-batch's alerts and fold its histories into the dashboard; a replay changes nothing."""
-    staged = sinks.write_part(out, ws.path("liveness_batches"), part)
-    alerts = staged.where(F.col("kind") == "alert")
-    sinks.write_part(
-        alerts.select("host", "script", F.col("poll_ts").alias("offline_at"), "last_seen_at", "last_pid"),
-        ws.path("liveness_alerts"),
-        part,
-    )
-    merged = staged.where(F.col("kind") == "history").select("host", "script", "history", "first_start", "poll_ts")
-    board = ws.path("liveness_board")
-    if sinks.latest_version(ws.spark, board):
-        merged = sinks.read_snapshot(ws.spark, board).unionByName(merged)
-    newest = merged.groupBy("host", "script").agg(
-        F.max_by(F.struct("history", "first_start", "poll_ts"), "poll_ts").alias("h")
-    ).select("host", "script", "h.history", "h.first_start", "h.poll_ts")
-    sinks.export_snapshot(newest, board, "replace")
+def _batch(ws: jobs.Workspace, events: DataFrame, part: str) -> None:
+    """Write a micro-batch's alerts and what is known after it; a replay changes nothing."""
+    folder = previous_part(ws.spark, ws.path("known_scripts"), part)
+    known = ws.spark.read.parquet(folder) if folder else ws.spark.createDataFrame([], KNOWN_SCRIPTS)
+    alerts, after = advance(events, known)
+    sinks.write_part(alerts, ws.path("liveness_alerts"), part)
+    sinks.write_part(after, ws.path("known_scripts"), part)
 
 
 def _run(spark: SparkSession, tables_dir: str, max_files: int | None, workspace: str | None) -> jobs.Workspace:
     ws = jobs.open_workspace(spark, tables_dir, "liveness-stream", workspace)
-    out = _events(spark, tables_dir, max_files).groupBy("host").applyInPandasWithState(
-        _per_host, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    run_batches(out, ws.path("liveness_stream_checkpoint"), lambda rows, part: _sink(ws, rows, part))
+    events = _events(spark, tables_dir, max_files)
+    run_batches(events, ws.path("liveness_stream_checkpoint"), lambda rows, part: _batch(ws, rows, part))
     return ws
 
 
@@ -147,7 +87,9 @@ def stream_liveness(
     With ``workspace`` a later call goes on from each host's last poll.
     """
     ws = _run(spark, tables_dir, max_files, workspace)
-    return sinks.read_snapshot(spark, ws.path("liveness_board")).select("host", "script", "history", "first_start")
+    folder = previous_part(spark, ws.path("known_scripts"))
+    known = spark.read.parquet(folder) if folder else spark.createDataFrame([], KNOWN_SCRIPTS)
+    return known.select("host", "script", lv.padded_history(F.col("colours")).alias("history"), "first_start")
 
 
 def stream_outage_alerts(

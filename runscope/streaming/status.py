@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runscope.operators import hung_runs as hr
 from runscope.operators import status as stt
 from runscope.plans import jobs, sinks
-from runscope.sources.tables import read_table
-from runscope.streaming.common import file_stream, run_batches
+from runscope.sources.ledgers import read_typed_csv
+from runscope.sources.tables import materialize, read_table
+from runscope.streaming.common import file_stream, previous_part, run_batches
 
 CARD = "message_id string, channel string, posted_at timestamp_ntz"
 RESPONSE = "message_id string, user_id string, action string, responded_at timestamp_ntz"
@@ -74,10 +76,9 @@ def _cards_batch(ws: jobs.Workspace, rows: DataFrame, part: str, wait_minutes: i
     latest = rows.agg(F.max(F.greatest("posted_at", "responded_at")).alias("latest"))
     sinks.write_part(latest, ws.path("card_clock"), part)
     clock = sinks.read_parts(ws.spark, ws.path("card_clock"), "latest timestamp_ntz").agg(F.max("latest")).first()[0]
-    waiting = sinks.finished_parts(ws.spark, ws.path("waiting_cards"))
-    before = max((p for p in waiting if p != part), key=lambda p: int(p.rsplit("-", 1)[1]), default=None)
+    before = previous_part(ws.spark, ws.path("waiting_cards"), part)
     if before:
-        cards = cards.unionByName(ws.spark.read.parquet(waiting[before]))
+        cards = cards.unionByName(ws.spark.read.parquet(before))
     over = F.col("posted_at") + F.make_dt_interval(mins=F.lit(wait_minutes)) < F.lit(clock).cast("timestamp_ntz")
     responses = sinks.read_parts(ws.spark, ws.path("card_responses"), RESPONSE)
     sinks.write_part(stt.unclaimed_cards(cards.where(over), responses, wait_minutes), ws.path("card_reminders"), part)
@@ -111,3 +112,45 @@ def stream_unclaimed_cards(
     run_batches(both, ws.path("cards_stream_checkpoint"), lambda rows, part: _cards_batch(ws, rows, part, wait_minutes))
     responses = stt.first_responses(sinks.read_parts(spark, ws.path("card_responses"), RESPONSE))
     return stt.unclaimed_cards(sinks.read_parts(spark, ws.path("cards"), CARD), responses, wait_minutes)
+
+
+def _runs_batch(ws: jobs.Workspace, files: DataFrame, part: str, taxonomy: DataFrame, usual: DataFrame, factor: float) -> None:
+    """Flag the runs whose time is over, by the latest update met; each is judged once.
+
+    Only updates of this micro-batch and runs still waiting from the one before are looked at.
+    """
+    updates = hr.with_deadlines(stt.read_status_updates(files), taxonomy, usual, factor)
+    rows = sinks.write_part(updates, ws.path("run_updates"), part)
+    before = previous_part(ws.spark, ws.path("waiting_runs"), part)
+    if before:
+        rows = rows.unionByName(ws.spark.read.parquet(before))
+    clock = sinks.read_parts(ws.spark, ws.path("run_updates"), hr.UPDATE).agg(F.max("updated_at")).first()[0]
+    silent = materialize(hr.silent_runs(rows))
+    # An update may still come at the very time of the latest one, so runs due then wait.
+    over = F.col("deadline") < F.lit(clock).cast("timestamp_ntz")
+    sinks.write_part(silent.where(over), ws.path("stuck_run_alerts"), part)
+    # Last, as these rows mark the others as judged.
+    sinks.write_part(silent.where(~over), ws.path("waiting_runs"), part)
+
+
+def stream_stuck_runs(
+    spark: SparkSession, tables_dir: str, factor: float = 2, max_files: int | None = None, workspace: str | None = None
+) -> DataFrame:
+    """Flag each instrument that reports a run and then nothing for ``factor`` times as long as such runs usually take.
+
+    ``stuck_run_alerts`` in the workspace gets one row for each such run, written
+    once its time is over.  Returned are the runs found stuck by all updates that
+    have arrived, so the size of the batches doesn't matter.
+
+    With ``workspace`` a later call goes on with the files that arrived since, and
+    flags no run twice.
+    """
+    ws = jobs.open_workspace(spark, tables_dir, "stuck-runs", workspace)
+    taxonomy = read_table(spark, tables_dir, "method_taxonomy")
+    usual = materialize(hr.usual_minutes(read_typed_csv(read_table(spark, tables_dir, "tidy_ledger"))))
+    stream = file_stream(spark, f"{tables_dir.rstrip('/')}/status_files.parquet", read_table(spark, tables_dir, "status_files").schema, max_files)
+    run_batches(stream, ws.path("stuck_runs_checkpoint"), lambda files, part: _runs_batch(ws, files, part, taxonomy, usual, factor))
+    updates = sinks.read_parts(spark, ws.path("run_updates"), hr.UPDATE)
+    clock = updates.agg(F.max("updated_at")).first()[0]
+    due = F.col("deadline") <= F.lit(clock).cast("timestamp_ntz")
+    return hr.silent_runs(updates).where(due).select("path", "instrument", "method", "method_simplified", "updated_at", "usual_minutes")

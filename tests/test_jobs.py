@@ -216,7 +216,7 @@ PLANNED = {
     "instrument_idle_gaps": utilisation.instrument_idle_gaps,
     "summarise_traces": logs.summarise_traces,
     "sessionise_runs": logs.sessionise_runs,
-    "tidy_runs": cleaning.tidy_runs,
+    "tidy_runs": cleaning.tidy_over_raw,
     "top_methods_per_instrument": cleaning.top_methods_per_instrument,
     "method_duration_drift": cleaning.method_duration_drift,
     "latest_status": status.latest_status,
