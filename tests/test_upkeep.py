@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 import pytest
 
@@ -162,3 +161,34 @@ def test_stuck_runs_are_flagged_once_however_updates_arrive(spark, tmp_path):
     # The run due at the very time of the latest update still waits: another update may come then.
     alerts = jobs.sinks.read_parts(spark, f"{ws}/stuck_run_alerts", "path string")
     assert sorted(r.path for r in alerts.collect()) == ["1-0", "3-10"]
+
+
+def test_load_audit_counts_every_file_and_row(spark, tmp_path):
+    folder = str(tmp_path)
+    files = {
+        "I1/new.trc": DONE,
+        "I1/known.trc": DONE,
+        "I2/keyless.log": "1/5/2025 10:00:00\tMain Protocol Starting\n",
+        "outside.trc": DONE,
+        "I1/notes.txt": DONE,
+    }
+    logs = [(ROOT + path, dt.datetime(2025, 5, 2), 0, bytearray(text.encode())) for path, text in files.items()]
+    spark.createDataFrame(logs, "path string, modified_at timestamp_ntz, length bigint, content binary").write.parquet(f"{folder}/log_files.parquet")
+    raw = [("I1", f"{name}.trc", None, None, status, None, None) for name, status in [("known", "complete"), ("blank", " "), ("bad", "Read Error"), ("late", "Aborted")]]
+    spark.createDataFrame(raw, _text(RAW_COLUMNS)).write.parquet(f"{folder}/run_ledger.parquet")
+    tidy = [("I1", "known.trc", *[None] * 9)]
+    spark.createDataFrame(tidy, _text(TIDY_COLUMNS)).write.parquet(f"{folder}/tidy_ledger.parquet")
+    spark.createDataFrame([("DILUTE_A", "Dilution", "DILUTE", 1)], TAXONOMY).write.parquet(f"{folder}/method_taxonomy.parquet")
+    assert jobs.load_audit(spark, folder).first().asDict() == {
+        "files_found": 4,
+        "files_skipped": 1,
+        "files_parsed": 3,
+        "runs_parsed": 3,
+        "distinct_keys": 2,
+        "new_keys": 1,
+        "raw_rows_appended": 1,
+        "tidy_rows_appended": 2,
+        "rows_dropped": 1,
+        "rows_rejected": 2,
+        "instruments_reported": 1,
+    }
