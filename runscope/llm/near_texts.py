@@ -171,14 +171,17 @@ def near_documents(
     met = materialize(members.join(buckets, "bucket"))
     compared_texts = materialize(texts.join(broadcast_if_small(met.select("id").distinct(), 2_000_000), "id", "left_semi"))
 
-    stars = met.groupBy(F.col("id").alias("a")).agg(F.min("hub").alias("b")).where("a <> b")
+    hubs = materialize(met.groupBy("id").agg(F.min("hub").alias("low"), F.collect_set("hub").alias("hubs")))
+    stars = hubs.select(F.col("id").alias("a"), F.col("low").alias("b")).where("a <> b")
     links = materialize(
         stars.join(compared_texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(compared_texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
         .select("a", "b", "text_a", "text_b")
         .mapInArrow(_confirm(words, least_percent), "a long, b long")
     )
-    families = connected_components(met.select(F.col("id").alias("a"), F.col("hub").alias("b"))).withColumnRenamed("component", "family")
+    # Only hubs can tie families together, so the many other documents stay out of the graph.
+    joined = connected_components(hubs.select(F.explode("hubs").alias("a"), F.col("low").alias("b"))).withColumnRenamed("id", "low")
+    families = hubs.join(joined, "low", "left").select("id", F.coalesce("component", "low").alias("family"))
     placed = materialize(families.join(connected_components(links), "id", "left").select("id", "family", F.coalesce("component", "id").alias("group")))
     split = (
         placed.groupBy("family", "group").count().groupBy("family")
