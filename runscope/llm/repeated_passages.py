@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,11 @@ BLOCKS = (16, 1)
 #: Rows of positions that may be sent to every executor, in bytes; more are joined by a shuffle.
 BROADCAST_BYTES = 16 << 20
 
+#: A word from its start on, the rest of one, and the white space between two.
+_WORD = re.compile(rb"(?<!\S)\S+")
+_WORD_GOES_ON = re.compile(rb"\S")
+_WHITE_SPACE = re.compile(rb"\s*")
+
 _PLACES = ["starts", "ends", "spared_starts", "spared_ends"]
 
 _SEGMENTS = "id long, first int, last int, anchor int, core long, whole long"
@@ -225,13 +231,16 @@ def repeated_spans(
     return spans
 
 
-def _whole_words(data: bytes, start: int, end: int) -> int:
-    """Words that lie wholly in ``data[start:end]``."""
-
-    def inside_word(at: int) -> bool:
-        return 0 < at < len(data) and len(data[at - 1 : at + 1].strip()) == 2
-
-    return len(data[start:end].split()) - inside_word(start) - inside_word(end)
+def _of_whole_words(data: bytes, starts: np.ndarray, ends: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches with at least so many whole words, each from its first to the word behind its last."""
+    found = []
+    for start, end in zip(starts.tolist(), ends.tolist()):
+        words = [m.span() for m in _WORD.finditer(data, start, end)]
+        if words and _WORD_GOES_ON.match(data, words[-1][1]):
+            words.pop()
+        if len(words) >= least_words:
+            found.append((words[0][0], _WHITE_SPACE.match(data, words[-1][1]).end()))
+    return tuple(np.array(found, np.int64).reshape(-1, 2).T)
 
 
 def _remove(least_words: int):
@@ -244,8 +253,8 @@ def _remove(least_words: int):
                 data = text.as_py().encode()
                 starts, ends, spared, spared_ends = (p.values.to_numpy() if p.is_valid else np.zeros(0, np.int32) for p in places)
                 if least_words:
-                    long = np.array([_whole_words(data, a, b) >= least_words for a, b in zip(starts.tolist(), ends.tolist())], bool)
-                    starts, ends = starts[long], ends[long]
+                    starts, ends = _of_whole_words(data, starts, ends, least_words)
+                    spared, spared_ends = _of_whole_words(data, spared, spared_ends, least_words)
                 if len(starts):
                     wanted = np.arange(len(starts) + len(spared)) < len(starts)
                     starts, ends = _covered_only(np.concatenate([starts, spared]), np.concatenate([ends, spared_ends]), wanted)
@@ -277,8 +286,11 @@ def remove_repeated_passages(
     then position) stays whole, also where later occurrences of others overlap
     it.  Ids must then be unique.
 
-    With ``least_words`` only passages that hold so many whole words go; a
-    passage is a stretch in which such a string starts at every byte but the last.
+    With ``least_words`` only passages that hold so many whole words count, to be
+    removed as well as to be spared; a passage is a stretch covered by such
+    strings that start at neighbouring bytes.  Its whole words go, with the white
+    space behind them.  So a later occurrence goes also where the letter next to
+    it happens to be the same in other texts.
 
     Returns ``id_col, n_bytes, n_removed, n_spans`` (runs removed), ``kept_text``
     (what remains, without characters that lost a byte) and ``kept_sha256`` (of

@@ -52,3 +52,14 @@ def test_only_shared_passages_of_over_fifty_words_are_cut(spark):
     ]
     out = through_stages(spark, [(i, t, len(t)) for i, t in enumerate(texts)])
     assert [t for _, t, _ in out] == [texts[0], texts[1], f"{rest[4]} {rest[5]}", texts[3], texts[4]]
+
+
+def test_later_occurrences_go_whole_whatever_stands_beside_them(spark):
+    passage = invented_text(40, 60)
+    before, behind = invented_text(41, 30), invented_text(42, 30)
+    sides = [("", ""), ("x", "y"), ("ax", "yb"), ("bx", "yc"), ("cx", "yd")]  # many share the letters next to the passage
+    rest = [(f"{invented_text(50 + i, 40)} {left}".strip(), f"{right} {invented_text(60 + i, 40)}".strip()) for i, (left, right) in enumerate(sides)]
+    rows = [(i, f"{left} {passage} {right}") for i, (left, right) in enumerate(rest)]
+    rows.append((9, f"{before}\n{passage}\n{behind}"))
+    out = through_stages(spark, [(i, t, len(t)) for i, t in rows])
+    assert [t for _, t, _ in out] == [rows[0][1], *(f"{left} {right}" for left, right in rest[1:]), f"{before}\n{behind}"]
