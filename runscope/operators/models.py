@@ -31,10 +31,11 @@ def _features(runs: DataFrame) -> DataFrame:
 
 
 def _encoder(columns: list[str]) -> list:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in columns]
+    # One indexer for all columns learns their values in a single pass over the runs.
+    index = StringIndexer(inputCols=columns, outputCols=[f"{c}_ix" for c in columns], handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=[f"{c}_ix" for c in columns], outputCols=[f"{c}_oh" for c in columns], handleInvalid="keep")
     assemble = VectorAssembler(inputCols=[f"{c}_oh" for c in columns], outputCol="features")
-    return [*indexers, onehot, assemble]
+    return [index, onehot, assemble]
 
 
 def _split_by_time(runs: DataFrame, train_share: float) -> tuple[DataFrame, DataFrame]:
