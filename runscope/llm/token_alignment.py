@@ -74,10 +74,15 @@ def shared_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class ByteTokenizer:
-    """A byte-level BPE tokenizer file of the ``tokenizers`` library; special tokens count as plain text."""
+    """A byte-level BPE tokenizer file of the ``tokenizers`` library; special tokens count as plain text.
+
+    ASCII words take the file's merges in one go for all words.  Others are left to
+    the library, as only its own Unicode tables tell which characters it takes for letters.
+    """
 
     def __init__(self, path: str):
-        model = json.loads(Path(path).read_text())["model"]
+        self.json = Path(path).read_text()
+        model = json.loads(self.json)["model"]
         vocab = model["vocab"]
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         letters = byte_letters()
@@ -92,8 +97,24 @@ class ByteTokenizer:
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids one after another, how many each word has, and which words their bytes make up."""
-        ids, sizes = self.encoder.encode_words(words)
-        return ids, sizes, np.ones(len(words), bool)
+        if not hasattr(self, "library"):
+            from tokenizers import Tokenizer
+
+            self.library = Tokenizer.from_str(self.json)
+            self.library.encode_special_tokens = True
+        ascii_only = np.fromiter(map(str.isascii, words), bool, len(words))
+        ids, plain_sizes = self.encoder.encode_words([w for w in words if w.isascii()])
+        found = [e.ids for e in self.library.encode_batch([w for w in words if not w.isascii()], add_special_tokens=False)]
+        sizes = np.zeros(len(words), np.int64)
+        sizes[ascii_only], sizes[~ascii_only] = plain_sizes, list(map(len, found))
+        starts = np.zeros(len(words), np.int64)
+        starts[ascii_only] = np.cumsum(plain_sizes) - plain_sizes
+        starts[~ascii_only] = len(ids) + np.cumsum([0, *map(len, found)])[:-1]
+        ids = np.concatenate([ids, np.fromiter((n for f in found for n in f), np.int32)])
+        return copy_runs(ids, starts, sizes), sizes, np.ones(len(words), bool)
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in vars(self).items() if k != "library"}
 
 
 class PieceTokenizer:
@@ -110,10 +131,15 @@ class PieceTokenizer:
         pieces = self.library.id_to_piece(list(range(self.library.get_piece_size())))
         self.bytes = [bytes([int(p[3:5], 16)]) if self.library.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.lengths = np.array(list(map(len, self.bytes)), np.int64)
+        self.space = self.library.piece_to_id("▁")
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """As ``ByteTokenizer``; every word begins with the space that the model adds."""
+        """As ``ByteTokenizer``; every word begins with the space that the model adds.
+
+        It adds none to an empty text, so the lone space at the end of a text is its piece by itself.
+        """
         ids = self.library.encode([w[1:] for w in words], num_threads=1)
+        ids = [[self.space] if w == " " else i for i, w in zip(ids, words)]
         whole = [b"".join(map(self.bytes.__getitem__, i)) == w.encode() for i, w in zip(ids, words)]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter((n for i in ids for n in i), np.int32, sizes.sum()), sizes, np.array(whole, bool)

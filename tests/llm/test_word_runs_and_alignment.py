@@ -120,6 +120,17 @@ def test_aligned_tokens_equal_the_libraries_spans(docs, odd_texts, tokenizers):
         assert (row.n_best, row.count_sum) == (sum(counts[p] == best[p[0]] for p in own), sum(counts[p] for p in own))
 
 
+def test_last_space_and_new_letters_align_as_in_the_libraries(spark, tokenizers):
+    """A space that ends a text is a token of both; letters newer than a library's Unicode tables are no letters to it."""
+    texts = ["ends in a space ", "é ", " ", "It\U00011de0's", "the word\U00011de0'll go"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in token_alignment.aligned_tokens(rows, *tokenizers).collect():
+        a, b = library_spans(texts[row.doc_id])
+        cuts = sorted({x[2] for x in a} & {y[2] for y in b})
+        groups = ["|".join(",".join(str(t[0]) for t in side if low < t[2] <= high) for side in (a, b)) for low, high in zip([0, *cuts], cuts)]
+        assert (row.n_a, row.n_b, row.n_groups, row.groups) == (len(a), len(b), len(cuts), ";".join(groups))
+
+
 def test_shared_ends_jump_over_equal_stretches():
     rng = random.Random(1)
     for _ in range(200):
