@@ -19,11 +19,21 @@ from runscope.sources.tables import materialize
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
 
-#: Hash values kept of each document, and how many of them make a band.  At a
+#: Least hash values kept of each document, and how many of them make a band.  At a
 #: similarity of 0.8 two documents share one of 32 such bands all but surely.
-BINS = 128
+MINIMA = 128
 BAND_ROWS = 4
 
+#: Equal minima that two documents need to be taken for relatives.  At a similarity
+#: of 0.8 they have fewer with a chance of about 3 in 10^8.
+RELATED_MINIMA = 76
+
+#: Odd factors that order hashes anew for each minimum.
+_FACTORS = np.random.default_rng(128).integers(0, 1 << 31, (MINIMA, 1)).astype(np.uint32) * np.uint32(2) + np.uint32(1)
+
+#: Shingles whose minima are taken at a time.
+MINIMA_SHINGLES = 4096
+
 #: Documents of a family in a block; a task compares one block of those outside its main group with one block of all.
 BLOCK = 1024
 
@@ -50,24 +60,16 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield np.unique(upto[n - 1][a : b - n + 1]) if n else word[:0]
 
 
-def bin_minima(hashes: np.ndarray) -> np.ndarray:
-    """One-permutation MinHash: the least hash in each of ``BINS`` equal parts of the hash range.
+def least_hashes(hashes: np.ndarray) -> np.ndarray:
+    """MinHash: the least value of a set of hashes in each of ``MINIMA`` orders.
 
-    An empty part copies one that isn't, picked by a hash of its own number and
-    of the attempt (optimal densification), so that two sets pick alike.
+    Every order ranks the whole set, so sets of a few shingles are told apart as well as large ones.
     """
-    edges = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BINS.bit_length() + 1)
-    at = np.searchsorted(hashes, edges)
-    full = np.diff(np.append(at, len(hashes))) > 0
-    out = np.zeros(BINS, np.uint64)
-    out[full] = hashes[at[full]]
-    empty, attempt = np.flatnonzero(~full), 0
-    while len(empty):
-        pick = (mix(empty.astype(np.uint64) + np.uint64(BINS * (attempt + 1))) % np.uint64(BINS)).astype(np.int64)
-        found = full[pick]
-        out[empty[found]] = out[pick[found]]
-        empty, attempt = empty[~found], attempt + 1
-    return out
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    least = np.full(MINIMA, np.iinfo(np.uint32).max)
+    for start in range(0, len(short), MINIMA_SHINGLES):
+        np.minimum(least, (short[start : start + MINIMA_SHINGLES] * _FACTORS).min(axis=1), out=least)
+    return least
 
 
 def _signatures(words: int):
@@ -77,17 +79,52 @@ def _signatures(words: int):
             for shingles in shingle_sets(batch.column(1), words):
                 sizes.append(len(shingles))
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                minima.append(bin_minima(shingles) if len(shingles) else np.zeros(BINS, np.uint64))
-            rows = np.array(minima, np.uint64).reshape(-1, BINS // BAND_ROWS, BAND_ROWS)
-            band = np.arange(BINS // BAND_ROWS, dtype=np.uint64) + np.uint64(1)
+                minima.append(least_hashes(shingles))
+            minima = np.array(minima, np.uint32).reshape(-1, MINIMA)
+            rows = minima.reshape(-1, MINIMA // BAND_ROWS, BAND_ROWS).astype(np.uint64)
+            band = np.arange(MINIMA // BAND_ROWS, dtype=np.uint64) + np.uint64(1)
             for i in range(BAND_ROWS):
                 band = mix(band * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, i])
-            bands = pa.FixedSizeListArray.from_arrays(pa.array(band.view(np.int64).ravel()), BINS // BAND_ROWS).cast(pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), bands], ["id", "size", "digest", "bands"])
+            bands = pa.FixedSizeListArray.from_arrays(pa.array(band.view(np.int64).ravel()), MINIMA // BAND_ROWS).cast(pa.list_(pa.int64()))
+            sketches = pa.array([m.tobytes() for m in minima.astype(np.uint8)], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), bands, sketches],
+                ["id", "size", "digest", "bands", "sketch"],
+            )
 
     return sign
 
 
+def relatives(sketches: np.ndarray) -> np.ndarray:
+    """For each row the first row that it is tied to by rows of ``RELATED_MINIMA`` or more equal values.
+
+    A row found is compared with those not found yet only, so a family of near
+    copies takes about one comparison for each of them.
+    """
+    first = np.arange(len(sketches))
+    left = first
+    while len(left):
+        root, queue = left[0], [left[0]]
+        left = left[1:]
+        while queue and len(left):
+            near = np.count_nonzero(sketches[left] == sketches[queue.pop()], axis=1) >= RELATED_MINIMA
+            first[left[near]] = root
+            queue += left[near].tolist()
+            left = left[~near]
+    return first
+
+
+def _tie_relatives(table: pa.Table) -> pa.Table:
+    """One tie from each document to the first of its relatives in a bucket, for any number of buckets."""
+    table = table.sort_by("bucket")
+    ids, buckets = table["id"].to_numpy(), table["bucket"].to_numpy()
+    sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, MINIMA)
+    cuts = np.flatnonzero(np.concatenate([[True], buckets[1:] != buckets[:-1], [True]]))
+    first = np.concatenate([a + relatives(sketches[a:b]) for a, b in zip(cuts, cuts[1:])])
+    tied = first != np.arange(len(ids))
+    return pa.table({"a": ids[tied], "b": ids[first[tied]]})
+
+
 def _confirm(words: int, least_percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,10 +189,12 @@ def near_documents(
     comparison.  The others meet in buckets of equal MinHash bands.  At first
     each is compared only with the lowest id it meets, so links form stars and
     their number stays below that of documents.  That joins most families of
-    near copies whole.  In a family that falls into several groups, every
-    document outside the largest group is then compared with all others of the
-    family, by pairs of blocks, so no link between two documents that met is lost
-    and a task holds two blocks at most.
+    near copies whole.  Where a bucket holds several groups, short sketches tell
+    which of its documents are relatives; those that only share common words are
+    not, so chains of them make no family.  In a family that falls into several
+    groups, every document outside the largest group is then compared with all
+    others of the family, by pairs of blocks, so no link between two documents
+    that met is lost and a task holds two blocks at most.
     All links are decided on the full sets.
 
     Returns ``id_col, n_shingles, component_id`` (smallest id reachable by
@@ -164,25 +203,29 @@ def near_documents(
     """
     limit_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    signed = materialize(texts.mapInArrow(_signatures(words), "id long, size long, digest binary, bands array<long>"))
-    sets = materialize(signed.where("size > 0").groupBy("digest").agg(F.min_by(F.struct("id", "bands"), "id").alias("first")).select("digest", "first.*"))
+    signed = materialize(texts.mapInArrow(_signatures(words), "id long, size long, digest binary, bands array<long>, sketch binary"))
+    sets = materialize(signed.where("size > 0").groupBy("digest").agg(F.min_by(F.struct("id", "bands", "sketch"), "id").alias("first")).select("digest", "first.*"))
     members = sets.select("id", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     met = materialize(members.join(buckets, "bucket"))
     compared_texts = materialize(texts.join(broadcast_if_small(met.select("id").distinct(), 2_000_000), "id", "left_semi"))
 
-    hubs = materialize(met.groupBy("id").agg(F.min("hub").alias("low"), F.collect_set("hub").alias("hubs")))
-    stars = hubs.select(F.col("id").alias("a"), F.col("low").alias("b")).where("a <> b")
+    stars = met.groupBy(F.col("id").alias("a")).agg(F.min("hub").alias("b")).where("a <> b")
     links = materialize(
         stars.join(compared_texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(compared_texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
         .select("a", "b", "text_a", "text_b")
         .mapInArrow(_confirm(words, least_percent), "a long, b long")
     )
-    # Only hubs can tie families together, so the many other documents stay out of the graph.
-    joined = connected_components(hubs.select(F.explode("hubs").alias("a"), F.col("low").alias("b"))).withColumnRenamed("id", "low")
-    families = hubs.join(joined, "low", "left").select("id", F.coalesce("component", "low").alias("family"))
-    placed = materialize(families.join(connected_components(links), "id", "left").select("id", "family", F.coalesce("component", "id").alias("group")))
+    grouped = materialize(met.select("bucket", "id").join(connected_components(links), "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("group")))
+    mixed = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("bucket")
+    ties = (
+        grouped.join(mixed, "bucket").join(sets.select("id", "sketch"), "id").select("bucket", "id", "sketch")
+        .groupBy(F.shiftright("bucket", 52))  # many small buckets at a time
+        .applyInArrow(_tie_relatives, "a long, b long")
+    )
+    families = connected_components(ties).withColumnRenamed("component", "family")
+    placed = materialize(families.join(grouped.select("id", "group").distinct(), "id").select("id", "family", "group"))
     split = (
         placed.groupBy("family", "group").count().groupBy("family")
         .agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.sum("count").alias("n"), F.max("count").alias("n_main"), F.count("*").alias("groups"))

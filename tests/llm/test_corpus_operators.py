@@ -104,6 +104,27 @@ def test_split_families_are_compared_in_bounded_blocks(spark, monkeypatch):
     assert len(links) >= 25
 
 
+def test_chains_of_loosely_alike_texts_make_no_family(spark, monkeypatch):
+    """Each text shares under half of its word pairs with the next, so all meet in a chain but none are near copies."""
+    texts = [" ".join(f"w{j}" for j in range(30 * i, 30 * i + 80)) for i in range(60)]
+    plain = near_texts._link_askers
+
+    def bounded(least_percent):
+        link = plain(least_percent)
+
+        def checked(table):
+            assert table.num_rows <= 12, "texts that are not alike are compared with each other"
+            return link(table)
+
+        return checked
+
+    monkeypatch.setattr(near_texts, "_link_askers", bounded)
+    texts += [texts[7] + " end", texts[30] + " end"]
+    rows = near_texts.near_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=2).collect()
+    assert {r.doc_id: r.component_id for r in rows if not r.kept} == {60: 7, 61: 30}
+    assert len(rows) == 62
+
+
 def test_repeated_passages_equal_brute_force(docs, odd_texts):
     data = {i * 3: (t or "").encode() for i, t in enumerate(odd_texts)}
     seen = Counter(d[i : i + 400] for d in data.values() for i in range(len(d) - 399))
