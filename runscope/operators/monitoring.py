@@ -15,6 +15,15 @@ def _linked_polls(polls: DataFrame) -> DataFrame:
     return neighbours(polls.select("host", "poll_ts").distinct(), ["host"], ["poll_ts"], ["poll_ts"])
 
 
+def _scripts_at(detected: DataFrame, poll_ts: str, *more: str) -> DataFrame:
+    """The scripts seen at each poll, its time named ``poll_ts``, to be joined by a shuffle.
+
+    They grow with the process snapshots, and their size is guessed from compressed
+    files, so a join left to itself may send them whole to every executor.
+    """
+    return detected.select("host", "script", F.col("poll_ts").alias(poll_ts), *more).hint("merge")
+
+
 def script_restarts(polls: DataFrame, detected: DataFrame) -> DataFrame:
     """Every process that each script has run as, with its first and last sighting.
 
@@ -26,7 +35,7 @@ def script_restarts(polls: DataFrame, detected: DataFrame) -> DataFrame:
     )
     before = _linked_polls(polls).select("host", F.col("poll_ts").alias("first_seen_at"), "prev_poll_ts")
     # A process can't be seen before its first sighting, so whatever ran then was another one.
-    other = detected.select("host", "script", F.col("poll_ts").alias("prev_poll_ts"), F.lit(True).alias("seen_before"))
+    other = _scripts_at(detected.withColumn("seen_before", F.lit(True)), "prev_poll_ts", "seen_before")
     return (
         processes.join(before, ["host", "first_seen_at"], "left")
         .join(other, ["host", "script", "prev_poll_ts"], "left")
@@ -49,10 +58,9 @@ def monitoring_gaps(polls: DataFrame, detected: DataFrame, max_gap_seconds: floa
         )
         .where(F.col("gap_seconds") > max_gap_seconds)
     )
-    before = gaps.join(detected.select("host", "script", F.col("poll_ts").alias("gap_start")), ["host", "gap_start"])
-    after = detected.select("host", "script", F.col("poll_ts").alias("gap_end"))
+    before = gaps.join(_scripts_at(detected, "gap_start"), ["host", "gap_start"])
     lost = (
-        before.join(after, ["host", "script", "gap_end"], "left_anti")
+        before.join(_scripts_at(detected, "gap_end"), ["host", "script", "gap_end"], "left_anti")
         .groupBy("host", "gap_start")
         .agg(F.count(F.lit(1)).alias("scripts_lost"))
     )

@@ -38,6 +38,19 @@ def test_gaps_count_the_scripts_lost_in_them(spark):
     assert found == {(_t(60), _t(121)): (61.0, 1), (_t(121), _t(300)): (179.0, 0)}
 
 
+def test_seen_scripts_are_never_sent_whole_to_every_task(spark):
+    """Rows given as values have a small known size, which alone would have them broadcast."""
+    polls = _polls(spark, 0, 60, 121)
+    seen = spark.sql(
+        "select * from values ('h', timestamp_ntz'2025-03-02 00:00:00', 'a', 1L), ('h', timestamp_ntz'2025-03-02 00:01:01', 'b', 3L) as t(host, poll_ts, script, pid)"
+    )
+    found = mo.monitoring_gaps(polls, seen)
+    assert [r.scripts_lost for r in found.collect()] == [1]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan
+    assert not [line for line in plan.splitlines() if "Broadcast" in line and ("LeftAnti" in line or "Inner" in line)]
+
+
 def test_incidents_go_on_past_midnight(spark):
     rows = [("h", "a", 0, 100), ("i", "a", 20, 90), ("i", "b", 40, None), ("h", "c", 60, 70), ("h", "c", 81, 82), ("h", "c", 86500, 86501)]
     outages = spark.createDataFrame(
