@@ -115,8 +115,8 @@ def relatives(sketches: np.ndarray) -> np.ndarray:
 
 
 def _tie_relatives(table: pa.Table) -> pa.Table:
-    """One tie from each document to the first of its relatives in a bucket, for any number of buckets."""
-    table = table.sort_by("bucket")
+    """One tie from each document to the lowest id of its relatives in a bucket, for any number of buckets."""
+    table = table.sort_by([("bucket", "ascending"), ("id", "ascending")])
     ids, buckets = table["id"].to_numpy(), table["bucket"].to_numpy()
     sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, MINIMA)
     cuts = np.flatnonzero(np.concatenate([[True], buckets[1:] != buckets[:-1], [True]]))
@@ -125,6 +125,19 @@ def _tie_relatives(table: pa.Table) -> pa.Table:
     return pa.table({"a": ids[tied], "b": ids[first[tied]]})
 
 
+def thinned_ties(ties: DataFrame) -> DataFrame:
+    """Fewer ties ``a, b`` that tie the same documents together.
+
+    A document of a large family has another lowest relative in each of its
+    buckets.  It keeps the tie to the lowest of all, and the others are tied to
+    that one too, where those of many documents coincide.
+    """
+    lows = F.collect_set("b").alias("lows")  # one for each band at most
+    low = F.array_min("lows")
+    star = F.transform("lows", lambda b: F.struct(F.when(b == low, F.col("a")).otherwise(b).alias("a"), low.alias("b")))
+    return ties.groupBy("a").agg(lows).select(F.inline(star)).distinct()
+
+
 def _confirm(words: int, least_percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,7 +237,7 @@ def near_documents(
         .groupBy(F.shiftright("bucket", 52))  # many small buckets at a time
         .applyInArrow(_tie_relatives, "a long, b long")
     )
-    families = connected_components(ties).withColumnRenamed("component", "family")
+    families = connected_components(thinned_ties(ties)).withColumnRenamed("component", "family")
     placed = materialize(families.join(grouped.select("id", "group").distinct(), "id").select("id", "family", "group"))
     split = (
         placed.groupBy("family", "group").count().groupBy("family")

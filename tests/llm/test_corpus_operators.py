@@ -125,6 +125,16 @@ def test_chains_of_loosely_alike_texts_make_no_family(spark, monkeypatch):
     assert len(rows) == 62
 
 
+def test_ties_of_a_large_family_grow_with_its_documents_only(spark):
+    # Each document meets 30 others, each of them as the lowest relative in a bucket.
+    ties = [(i, b) for i in range(30, 300) for b in range(30)]
+    thinned = near_texts.thinned_ties(spark.createDataFrame(ties, "a long, b long"))
+    assert thinned.count() == 299
+    assert {r.component for r in near_texts.connected_components(thinned).collect()} == {0}
+    apart = spark.createDataFrame([(5, 1), (5, 3), (9, 7)], "a long, b long")
+    assert {tuple(r) for r in near_texts.thinned_ties(apart).collect()} == {(5, 1), (3, 1), (9, 7)}
+
+
 def test_repeated_passages_equal_brute_force(docs, odd_texts):
     data = {i * 3: (t or "").encode() for i, t in enumerate(odd_texts)}
     seen = Counter(d[i : i + 400] for d in data.values() for i in range(len(d) - 399))
