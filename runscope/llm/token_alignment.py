@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -23,8 +24,14 @@ from runscope.llm.distinct_words import PairMerges, WordNumbers, byte_letters, c
 from runscope.llm.text_bytes import limit_batches, text_slices
 from runscope.operators.joins import broadcast_if_small
 
-#: Distinct words whose alignment a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Distinct words whose alignment a task remembers before it starts afresh; 100,000 take about 40 MB.
+REMEMBERED_WORDS = 250_000
+
+#: Documents whose tokens leave a task at a time; they take several times the memory of their texts.
+ALIGNED_ROWS = 250
+
+#: Equal ends that are compared one by one before longer stretches are probed.
+SHORT_RUN = 16
 
 #: Id pairs that may be sent to every executor; a pair takes about 40 bytes there.  More are joined by a shuffle.
 BROADCAST_PAIRS = 2_000_000
@@ -54,23 +61,35 @@ def shared_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
 
     While tokens correspond one to one, both lists run along a diagonal: the
     shift between their indices stays.  Such stretches are jumped over as a
-    whole.  After them the list that is behind steps on until both meet again,
+    whole once they prove long.  After them the list that is behind steps on until both meet again,
     which sets a new shift.
     """
-    runs = []
+    begins, shifts, lengths = [], [], []
     i = j = 0
     while i < len(a) and j < len(b):
         if a[i] == b[j]:
-            length = equal_run(a, b, i, j)
-            runs.append((i, j, length))
-            i, j = i + length, j + length
+            begin, near = i, min(i + SHORT_RUN, len(a), len(b) - j + i)
+            while i < near and a[i] == b[j]:
+                i, j = i + 1, j + 1
+            if i == begin + SHORT_RUN:
+                more = equal_run(a, b, i, j)
+                i, j = i + more, j + more
+            begins.append(begin)
+            shifts.append(j - i)
+            lengths.append(i - begin)
         elif a[i] < b[j]:
             i += 1
         else:
             j += 1
-    begins_a, begins_b, lengths = np.array(runs, np.int64).reshape(-1, 3).T
-    within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    return np.repeat(begins_a, lengths) + within, np.repeat(begins_b, lengths) + within
+    begins, shifts, lengths = (np.array(x, np.int64) for x in (begins, shifts, lengths))
+    at = np.arange(lengths.sum()) + np.repeat(begins - np.cumsum(lengths) + lengths, lengths)
+    return at, at + np.repeat(shifts, lengths)
+
+
+def _flat(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids one after another, and the length of each."""
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    return np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()), sizes
 
 
 class ByteTokenizer:
@@ -104,14 +123,14 @@ class ByteTokenizer:
             self.library.encode_special_tokens = True
         ascii_only = np.fromiter(map(str.isascii, words), bool, len(words))
         ids, plain_sizes = self.encoder.encode_words([w for w in words if w.isascii()])
-        found = [e.ids for e in self.library.encode_batch([w for w in words if not w.isascii()], add_special_tokens=False)]
+        found = [e.ids for e in self.library.encode_batch_fast([w for w in words if not w.isascii()], add_special_tokens=False)]
+        other_ids, other_sizes = _flat(found)
         sizes = np.zeros(len(words), np.int64)
-        sizes[ascii_only], sizes[~ascii_only] = plain_sizes, list(map(len, found))
+        sizes[ascii_only], sizes[~ascii_only] = plain_sizes, other_sizes
         starts = np.zeros(len(words), np.int64)
         starts[ascii_only] = np.cumsum(plain_sizes) - plain_sizes
-        starts[~ascii_only] = len(ids) + np.cumsum([0, *map(len, found)])[:-1]
-        ids = np.concatenate([ids, np.fromiter((n for f in found for n in f), np.int32)])
-        return copy_runs(ids, starts, sizes), sizes, np.ones(len(words), bool)
+        starts[~ascii_only] = len(ids) + np.cumsum(other_sizes) - other_sizes
+        return copy_runs(np.concatenate([ids, other_ids]), starts, sizes), sizes, np.ones(len(words), bool)
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in vars(self).items() if k != "library"}
@@ -129,8 +148,10 @@ class PieceTokenizer:
 
         self.library = sentencepiece.SentencePieceProcessor(model_proto=self.model)
         pieces = self.library.id_to_piece(list(range(self.library.get_piece_size())))
-        self.bytes = [bytes([int(p[3:5], 16)]) if self.library.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.lengths = np.array(list(map(len, self.bytes)), np.int64)
+        pieces = [bytes([int(p[3:5], 16)]) if self.library.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.lengths = np.array(list(map(len, pieces)), np.int64)
+        self.bytes = np.frombuffer(b"".join(pieces), np.uint8)
+        self.starts = np.cumsum(self.lengths) - self.lengths
         self.space = self.library.piece_to_id("▁")
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,11 +159,23 @@ class PieceTokenizer:
 
         It adds none to an empty text, so the lone space at the end of a text is its piece by itself.
         """
-        ids = self.library.encode([w[1:] for w in words], num_threads=1)
-        ids = [[self.space] if w == " " else i for i, w in zip(ids, words)]
-        whole = [b"".join(map(self.bytes.__getitem__, i)) == w.encode() for i, w in zip(ids, words)]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((n for i in ids for n in i), np.int32, sizes.sum()), sizes, np.array(whole, bool)
+        found = self.library.encode([w[1:] for w in words], num_threads=1)
+        if " " in words:
+            found[words.index(" ")] = [self.space]
+        ids, sizes = _flat(found)
+        return ids, sizes, self._whole(ids, sizes, [w.encode() for w in words])
+
+    def _whole(self, ids: np.ndarray, sizes: np.ndarray, words: list[bytes]) -> np.ndarray:
+        """Which words are the bytes of their pieces."""
+        wanted = np.fromiter(map(len, words), np.int64, len(words))
+        upto = np.concatenate([[0], np.cumsum(self.lengths[ids])])
+        whole = np.diff(upto[np.concatenate([[0], np.cumsum(sizes)])]) == wanted
+        kept = ids[np.repeat(whole, sizes)]
+        made = copy_runs(self.bytes, self.starts[kept], self.lengths[kept])
+        given = np.frombuffer(b"".join(words), np.uint8)[np.repeat(whole, wanted)]
+        other = np.repeat(np.flatnonzero(whole), wanted[whole])[made != given]
+        whole[other] = False
+        return whole
 
     def __getstate__(self) -> dict:
         return {"model": self.model}
@@ -159,7 +192,10 @@ class AlignedWords:
         b.load()
         self.a, self.b = a, b
         n_ids = max(len(a.lengths), len(b.lengths))
-        self.signed_ids = np.array([[f"{i}{sign}" for i in range(n_ids)] for sign in ",|;"], object)
+        signed = [f"{i}{sign}".encode() for sign in ",|;" for i in range(n_ids)]
+        self.signed_ids = np.frombuffer(b"".join(signed), np.uint8)
+        self.signed_sizes = np.array(list(map(len, signed))).reshape(3, n_ids)
+        self.signed_starts = (np.cumsum(self.signed_sizes) - self.signed_sizes.ravel()).reshape(3, n_ids)
         self.numbers = WordNumbers(_SPACE, REMEMBERED_WORDS)
 
     def _learn(self, words: list[str], again: bool) -> None:
@@ -167,7 +203,8 @@ class AlignedWords:
             self.whole = np.zeros(0, bool)
             self.counts = np.zeros((0, 3), np.int64)
             self.starts = self.sizes = self.pairs = np.zeros(0, np.int64)
-            self.groups: list[str] = []
+            self.groups = np.zeros(0, np.uint8)
+            self.group_starts = self.group_sizes = np.zeros(0, np.int64)
         if not words:
             return
         ids_a, sizes_a, whole_a = self.a.encode_words(words)
@@ -183,11 +220,15 @@ class AlignedWords:
         signs_a, signs_b = np.zeros(len(ids_a), np.int64), np.zeros(len(ids_b), np.int64)
         signs_a[cut_a], signs_b[cut_b] = 1, 2
         order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
-        parts = self.signed_ids[np.concatenate([signs_a, signs_b])[order], np.concatenate([ids_a, ids_b])[order]].tolist()
-        ends = np.concatenate([[0], np.cumsum(sizes_a + sizes_b)]).tolist()
-        self.groups += ["".join(parts[x:y]) for x, y in zip(ends, ends[1:])]
+        parts = np.concatenate([signs_a, signs_b])[order], np.concatenate([ids_a, ids_b])[order]
+        text = copy_runs(self.signed_ids, self.signed_starts[parts], self.signed_sizes[parts])
+        upto_part = np.concatenate([[0], np.cumsum(self.signed_sizes[parts])])
+        begins = upto_part[np.concatenate([[0], np.cumsum(sizes_a + sizes_b)])]
+        self.group_starts = np.concatenate([self.group_starts, begins[:-1] + len(self.groups)])
+        self.group_sizes = np.concatenate([self.group_sizes, np.diff(begins)])
+        self.groups = np.concatenate([self.groups, text])
         # Between two neighbouring ends of either side lie the bytes that one pair of tokens shares.
-        ends = np.union1d(ends_a, ends_b)
+        ends = np.sort(np.concatenate([ends_a, np.delete(ends_b, cut_b)]))
         pairs = ids_a[np.searchsorted(ends_a, ends)].astype(np.int64) << 32 | ids_b[np.searchsorted(ends_b, ends)]
         links = sizes_a + sizes_b - np.diff(upto)
         self.starts = np.concatenate([self.starts, np.cumsum(links) - links + len(self.pairs)])
@@ -211,8 +252,8 @@ class AlignedWords:
                     yield (0, 0, 0), self.pairs[:0], ""
                     continue
                 words = at[a:b]
-                groups = "".join(map(self.groups.__getitem__, words.tolist()))
-                yield tuple(numbers), copy_runs(self.pairs, self.starts[words], self.sizes[words]), groups[:-1]
+                groups = copy_runs(self.groups, self.group_starts[words], self.group_sizes[words])[:-1]
+                yield tuple(numbers), copy_runs(self.pairs, self.starts[words], self.sizes[words]), groups.tobytes().decode()
 
 
 def aligned_tokens(docs: DataFrame, a: ByteTokenizer, b: PieceTokenizer, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -230,7 +271,7 @@ def aligned_tokens(docs: DataFrame, a: ByteTokenizer, b: PieceTokenizer, id_col:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = AlignedWords(a, b)
-        for batch in batches:
+        for batch in (b.slice(start, ALIGNED_ROWS) for b in batches for start in range(0, len(b), ALIGNED_ROWS)):
             numbers, groups, pairs, times = [], [], [], []
             for sizes, linked, text in words.align(batch.column(1)):
                 distinct, n = np.unique(linked, return_counts=True)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 import os
 import random
+import tracemalloc
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from runscope.llm import token_alignment
@@ -131,6 +133,18 @@ def test_last_space_and_new_letters_align_as_in_the_libraries(spark, tokenizers)
         assert (row.n_a, row.n_b, row.n_groups, row.groups) == (len(a), len(b), len(cuts), ";".join(groups))
 
 
+def test_alignment_remembers_words_in_little_memory(tokenizers):
+    words = token_alignment.AlignedWords(*tokenizers)
+    list(words.align(pa.array(["warm up"])))
+    texts = pa.array([" ".join(f"word{n}x{n * 7919 % 1000003}" for n in range(k, k + 1000)) for k in range(0, 30_000, 1000)])
+    tracemalloc.start()
+    for _ in words.align(texts):
+        pass
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 400 * 30_000
+
+
 def test_shared_ends_jump_over_equal_stretches():
     rng = random.Random(1)
     for _ in range(200):
