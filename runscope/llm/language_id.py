@@ -129,10 +129,12 @@ def train_language_id(docs: DataFrame, max_texts: int = TRAINING_TEXTS, epochs:
         .select("lang", "text", "h")
         .mapInArrow(_training_rows, "lang string, buckets binary, shares binary, h bigint")
         .toArrow()
-        .sort_by("h")
     )
-    names, target = np.unique(table["lang"].to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
-    rows = [(np.frombuffer(b, np.uint16).astype(np.int64), np.frombuffer(s, np.float32)) for b, s in zip(table["buckets"].to_pylist(), table["shares"].to_pylist())]
+    by_hash = np.argsort(table["h"].to_numpy(), kind="stable")
+    names, target = np.unique(table["lang"].to_numpy(zero_copy_only=False).astype(str)[by_hash], return_inverse=True)
+    # Views of the table, not copies: the process that trains goes on to plan other jobs.
+    rows = [(np.frombuffer(b.as_buffer(), np.uint16), np.frombuffer(s.as_buffer(), np.float32)) for b, s in zip(table["buckets"], table["shares"])]
+    rows = [rows[i] for i in by_hash]
     rng = np.random.default_rng(seed)
     embeddings = rng.normal(0, 0.1, (1 << _BITS, _WIDTH)).astype(np.float32)
     softmax = rng.normal(0, 0.1, (_WIDTH, len(names))).astype(np.float32)

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,6 +92,8 @@ class ToxicityModel:
 
 
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label and features of each text, and those of its copy with swapped terms where that differs."""
+
     def packed(texts: pa.Array) -> list[bytes]:
         out = []
         for first, end, data, offsets in text_slices(texts):
@@ -101,8 +104,11 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     for batch in batches:
         texts = batch.column(1)
-        swapped = pa.array([swap_identity_terms(t) for t in texts.to_pylist()], pa.string())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed(texts)), pa.array(packed(swapped))], ["toxic", "own", "swapped"])
+        swapped = [swap_identity_terms(t) for t in texts.to_pylist()]
+        changed = pc.not_equal(texts, pa.array(swapped, pa.string()))
+        copies = iter(packed(pa.array(swapped, pa.string()).filter(changed)))
+        others = pa.array([next(copies) if c else None for c in changed.to_pylist()], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed(texts), pa.binary()), others], ["toxic", "own", "swapped"])
 
 
 def train_toxicity(
@@ -135,37 +141,41 @@ def train_toxicity(
     if not len(toxic):
         return ToxicityModel(weights, 0.0)
 
-    def unpack(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        values = column.to_pylist()
-        return np.repeat(np.arange(len(values)), [len(v) // 4 for v in values]), np.frombuffer(b"".join(values), np.int32)
-
-    text, feature = unpack(rows["own"])
-    other_text, other_feature = unpack(rows["swapped"])
-    chosen_features = _telling_features(text, feature, toxic)
+    chosen_features = _telling_features(rows["own"], toxic)
     place = np.full(1 << _BITS, -1)
     place[chosen_features] = np.arange(len(chosen_features))
 
-    def keep(t: np.ndarray, f: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        known = place[f] >= 0
-        return t[known], place[f[known]]
+    def known(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """Text number and place of each chosen feature."""
+        found = [place[f[place[f] >= 0]] for f in map(_features_of, column)]
+        return np.repeat(np.arange(len(found)), list(map(len, found))), np.concatenate(found)
 
-    fitted, bias = _fit(keep(text, feature), keep(other_text, other_feature), toxic, len(chosen_features), fairness, rounds)
+    changed = rows["swapped"].is_valid().to_numpy()
+    fitted, bias = _fit(known(rows["own"]), known(rows["swapped"]), changed, toxic, len(chosen_features), fairness, rounds)
     weights[chosen_features] = fitted
     return ToxicityModel(weights, bias)
 
 
-def _telling_features(text: np.ndarray, feature: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _features_of(packed: pa.BinaryScalar) -> np.ndarray:
+    """The features of one text, where they lie in the table; none for a null."""
+    return np.frombuffer(packed.as_buffer(), np.int32) if packed.is_valid else np.zeros(0, np.int32)
+
+
+def _telling_features(own: pa.ChunkedArray, toxic: np.ndarray) -> np.ndarray:
     """Features whose share of toxic texts differs from their share of others by over five standard errors."""
     n1, n0 = max(1, toxic.sum()), max(1, len(toxic) - toxic.sum())
-    in1 = np.bincount(feature, toxic[text], minlength=1 << _BITS)
-    both = np.bincount(feature, minlength=1 << _BITS)
+    in1, both = np.zeros(1 << _BITS), np.zeros(1 << _BITS, np.int64)
+    for packed, label in zip(own, toxic):  # a text has each of its features once
+        features = _features_of(packed)
+        both[features] += 1
+        in1[features] += label
     share = both / len(toxic)
     error = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / n1 + 1 / n0))
     return np.flatnonzero((np.abs(in1 / n1 - (both - in1) / n0) > 5 * error) & (both >= 4))
 
 
-def _fit(own, swapped, toxic: np.ndarray, width: int, fairness: float, rounds: int) -> tuple[np.ndarray, float]:
-    """Logistic regression by Adam, with the penalty on differences between own and swapped scores."""
+def _fit(own, swapped, changed: np.ndarray, toxic: np.ndarray, width: int, fairness: float, rounds: int) -> tuple[np.ndarray, float]:
+    """Logistic regression by Adam, with the penalty on differences between own and swapped scores of changed texts."""
     n = len(toxic)
     weights = np.zeros(width + 1)
     weights[-1] = np.log((toxic.mean() + 1e-3) / (1 - toxic.mean() + 1e-3))
@@ -173,7 +183,7 @@ def _fit(own, swapped, toxic: np.ndarray, width: int, fairness: float, rounds: i
     for i in range(1, rounds + 1):
         raw = np.bincount(own[0], weights[own[1]], minlength=n)
         error = 1 / (1 + np.exp(-np.clip(raw + weights[-1], -30, 30))) - toxic
-        apart = 2 * fairness * (raw - np.bincount(swapped[0], weights[swapped[1]], minlength=n))
+        apart = 2 * fairness * np.where(changed, raw - np.bincount(swapped[0], weights[swapped[1]], minlength=n), 0)
         slope = np.bincount(own[1], (error + apart)[own[0]], minlength=width) - np.bincount(swapped[1], apart[swapped[0]], minlength=width)
         slope = np.append(slope / n + 1e-4 * weights[:-1], error.mean())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2

@@ -9,6 +9,7 @@ from collections import Counter
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -272,6 +273,15 @@ def test_toxicity_learns_the_insult_and_not_the_group(spark, labelled):
     assert asked.select(nothing.score(F.col("text")).alias("s")).first().s == 0.5
 
 
+def test_training_gets_swapped_copies_of_changed_texts_only():
+    # Made-up neutral sentences.
+    texts = pa.RecordBatch.from_pydict({"toxic": [0, 0, 1], "text": ["a plain text", "the women left", "another one"]})
+    (rows,) = toxicity._training_rows(iter([texts]))
+    assert rows["own"].null_count == 0 and rows["swapped"].is_valid().to_pylist() == [False, True, False]
+    (men,) = toxicity._training_rows(iter([pa.RecordBatch.from_pydict({"toxic": [0], "text": ["the men left"]})]))
+    assert rows["swapped"][1] == men["own"][0]
+
+
 def test_language_id_on_held_out_texts(spark, labelled):
     model = language_id.train_language_id(labelled.where("doc_id % 3 > 0"))
     found = labelled.where("doc_id % 3 = 0").select("lang", model.identify(F.col("text")).alias("f"))
