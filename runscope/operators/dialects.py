@@ -96,24 +96,20 @@ def dialect(name_or_dialect) -> Dialect:
     return DIALECTS[name_or_dialect]
 
 
-def _any_marker(lower_line: Column, markers: tuple[str, ...]) -> Column:
+def any_marker(lower_line: Column, markers: tuple[str, ...]) -> Column:
     return reduce(lambda a, b: a | b, [lower_line.contains(m) for m in markers])
 
 
 def is_start(line: Column, d: Dialect) -> Column:
-    return _any_marker(F.lower(line), d.start_markers)
+    return any_marker(F.lower(line), d.start_markers)
 
 
 def is_end(line: Column, d: Dialect) -> Column:
-    return _any_marker(F.lower(line), d.end_markers)
+    return any_marker(F.lower(line), d.end_markers)
 
 
 def is_abort(line: Column, d: Dialect) -> Column:
-    return _any_marker(F.lower(line), d.abort_markers)
-
-
-def is_terminal(line: Column, d: Dialect) -> Column:
-    return _any_marker(F.lower(line), d.end_markers + d.abort_markers)
+    return any_marker(F.lower(line), d.abort_markers)
 
 
 def method_of(line: Column, d: Dialect) -> Column:

@@ -29,9 +29,8 @@ from runscope.operators.dialects import (
     TRACE,
     Dialect,
     dialect as as_dialect,
+    any_marker,
     is_end,
-    is_start,
-    is_terminal,
     method_of,
     serial_of,
     tag_line,
@@ -52,6 +51,17 @@ def _first_non_null(values: Column) -> Column:
     return F.get(F.filter(values, lambda x: x.isNotNull()), 0)
 
 
+def _lower(lines: str) -> Column:
+    """Every line in lower case, once for all the markers that are looked for in it."""
+    return F.transform(lines, F.lower).alias("low")
+
+
+def _head(marker: str | None) -> Column:
+    """The lines up to ``stop`` that hold ``marker`` in lower case; all of them for None."""
+    head = F.slice("lines", 1, F.col("stop"))
+    return head if marker is None else F.filter(head, lambda l, i: F.get(F.col("low"), i).contains(marker))
+
+
 def _settle(df: DataFrame, *cols: Column) -> DataFrame:
     """Select ``cols`` through a one-row generator.
 
@@ -72,16 +82,15 @@ def summarise_traces(files: DataFrame, dialect=TRACE, keep: tuple[str, ...] = ()
     d: Dialect = as_dialect(dialect)
     staged = files.select(
         "path", "instrument", "filename", *keep, text_lines(F.col("content")).alias("lines")
-    ).select(
-        "*",
-        F.size("lines").alias("n"),
-        F.array_position(F.transform("lines", lambda l: is_start(l, d)), True).cast("int").alias("s"),
+    ).select("*", F.size("lines").alias("n"), _lower("lines"))
+    staged = staged.select(
+        "*", F.array_position(F.transform("low", lambda l: any_marker(l, d.start_markers)), True).cast("int").alias("s")
     )
     staged = staged.select(
         "*",
         F.when(F.col("s") > 0, d.ts(F.get("lines", F.col("s") - 1))).alias("s_ts"),
         F.array_position(
-            F.transform("lines", lambda l, i: (i + 1 > F.col("s")) & is_terminal(l, d)), True
+            F.transform("low", lambda l, i: (i + 1 > F.col("s")) & any_marker(l, d.end_markers + d.abort_markers)), True
         ).cast("int").alias("e"),
     )
     no_start = (F.col("s") == 0) | F.col("s_ts").isNull()
@@ -91,10 +100,7 @@ def summarise_traces(files: DataFrame, dialect=TRACE, keep: tuple[str, ...] = ()
     ).otherwise(F.col("n"))
     lookback = F.col("e") - d.end_lookback
     staged = staged.select("*", stop.alias("stop"))
-    head = F.slice("lines", 1, F.col("stop"))
-    serial = F.get(
-        F.filter(F.transform(head, lambda l: serial_of(l, d)), lambda x: x.isNotNull() & (x != "0000")), 0
-    )
+    serial = F.get(F.filter(F.transform(_head(d.serial_line_marker), lambda l: serial_of(l, d)), lambda x: x != "0000"), 0)
     status = (
         F.when(no_start, "No Start Found")
         .when(closed & is_end(F.get("lines", F.col("e") - 1), d), "Complete")
@@ -115,7 +121,7 @@ def summarise_traces(files: DataFrame, dialect=TRACE, keep: tuple[str, ...] = ()
         end_time.alias("end_time"),
         status.alias("status"),
         F.when(serial.isNull(), "Sim").when(serial == "", "undefined").otherwise("Live").alias("sim_mode"),
-        _first_non_null(F.transform(head, lambda l: method_of(l, d))).alias("method"),
+        _first_non_null(F.transform(_head(d.method_line_marker), lambda l: method_of(l, d))).alias("method"),
         *[F.col(c) for c in keep],
         *([F.when(~no_start, F.slice("lines", F.col("s"), F.col("stop") - F.col("s") + 1)).alias("run_lines")] if with_lines else []),
     )
@@ -126,13 +132,13 @@ def sessionise_runs(files: DataFrame, dialect=SESSION) -> DataFrame:
     d: Dialect = as_dialect(dialect)
     staged = files.select(
         "path", "instrument", text_lines(F.col("content")).alias("lines")
-    ).select("*", F.size("lines").alias("n"))
+    ).select("*", F.size("lines").alias("n"), _lower("lines"))
     staged = staged.select(
         "*",
-        F.transform("lines", lambda l: is_terminal(l, d)).alias("term"),
+        F.transform("low", lambda l: any_marker(l, d.end_markers + d.abort_markers)).alias("term"),
         F.when(
             F.col("n") > 0,
-            F.filter(F.sequence(F.lit(1), F.col("n")), lambda i: is_start(F.get(F.col("lines"), i - 1), d)),
+            F.filter(F.sequence(F.lit(1), F.col("n")), lambda i: any_marker(F.get(F.col("low"), i - 1), d.start_markers)),
         )
         .otherwise(F.array().cast("array<int>"))
         .alias("starts"),
