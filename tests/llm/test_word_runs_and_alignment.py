@@ -67,6 +67,15 @@ def test_collapsed_texts_keep_one_period(spark, docs, odd_texts):
     assert collapse_periodic_runs(repeated.limit(0)).count() == 0
 
 
+def test_collapsed_texts_of_repeated_and_odd_rows(spark):
+    """Rows that share an id, or have none, each keep their own text; words stay whole whatever white space parts them."""
+    texts = [" é\t漢字 \n" * 20, "\x0b🙂\u00a0x\r\n y ", None, "", " \f ", "é 漢字 " * 20 + "end", "é"]
+    rows = [(7, t) for t in texts] + [(None, t) for t in texts]
+    found = collapse_periodic_runs(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    expected = [("é 漢字", 40), ("🙂\u00a0x y", 2), ("", 0), ("", 0), ("", 0), ("é 漢字 end", 41), ("é", 1)]
+    assert [(r.doc_id, r.collapsed, r.n_words) for r in found] == [(i, *e) for i in (7, None) for e in expected]
+
+
 @pytest.fixture(scope="module")
 def tokenizers():
     folder = os.environ["TOKENIZER_DIR"]
